@@ -38,7 +38,7 @@ def ensure_schema(spark: SparkSession, schema: str) -> None:
 
 
 def table_exists(spark: SparkSession, schema: str, name: str) -> bool:
-    return spark.catalog.tableExists(name, schema)
+    return spark.catalog.tableExists(f"{quote(schema)}.{quote(name)}")
 
 
 def _schema_location(spark: SparkSession, schema: str) -> str:
