@@ -80,13 +80,14 @@ def project_mart(facts: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def latest_facts(raw: DataFrame, vocabularies: Mapping[str, Sequence[str]] | None = None,
-                 on_error: str = "raise") -> DataFrame:
+                 on_error: str = "raise", keep: Sequence[str] = ()) -> DataFrame:
     """Facts from the most recently synced row of each key, cleaned as the models are, with
-    ``_synced_at`` kept at the end. The key is canonicalised before choosing, so the choice is
-    made among every spelling of one engagement."""
-    standardized = standardize(raw, on_error, keep=[S.SYNC_STAMP])
+    ``_synced_at`` and the ``keep`` columns at the end. The key is canonicalised before
+    choosing, so the choice is made among every spelling of one engagement."""
+    extra = [S.SYNC_STAMP, *keep]
+    standardized = standardize(raw, on_error, keep=extra)
     latest = latest_row_per_key(standardized, S.KEY, S.SYNC_STAMP, S.SOURCE_COLUMNS)
-    return clean(latest, vocabularies, on_error=on_error, keep=[S.SYNC_STAMP])
+    return clean(latest, vocabularies, on_error=on_error, keep=extra)
 
 
 def first_arrivals(raw: DataFrame, on_error: str = "raise") -> DataFrame:
