@@ -15,6 +15,7 @@ from tidymart.functions.categories import repair_category
 from tidymart.functions.dates import parse_mixed_date
 from tidymart.functions.numbers import cast_int, parse_amount, parse_count
 from tidymart.functions.text import normalize_customer_name, title_case
+from tidymart.jobs import duckdb_rules as R
 from tidymart.operators.profile import labelled_counts
 from tidymart.sources import tables
 
@@ -136,3 +137,45 @@ def parse_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.col(f"__null{i}").cast("bigint").alias("n_raw_null"),
                      F.col(f"__lost{i}").cast("bigint").alias("n_lost")) for i, c in enumerate(_PARSED)]
     return df.agg(*aggs).select(F.explode(F.array(*rows)).alias("__r")).select("__r.*")
+
+
+# --- Reference SQL (DuckDB) for the jobs above ------------------------------------------------
+
+_KEEP = "project_id, engagement_id, _synced_at"
+NORMALIZE_CASE_SQL = (f"SELECT {_KEEP}, lower(customer_name) AS customer_name, {R.title('service')} AS service "
+                      "FROM engagement_metrics")
+NORMALIZE_CUSTOMER_NAMES_SQL = (f"SELECT {_KEEP}, customer_name AS customer_name_raw, "
+                                f"{R.customer_name('lower(customer_name)')} AS customer_name FROM engagement_metrics")
+PARSE_ENGAGEMENT_DATES_SQL = (f"SELECT {_KEEP}, engagement_date AS engagement_date_raw, "
+                              f"{R.date('engagement_date')} AS engagement_date FROM engagement_metrics")
+PARSE_EMPLOYEE_COUNTS_SQL = (f"SELECT {_KEEP}, employee_count AS employee_count_raw, "
+                             f"{R.count('employee_count')} AS employee_count FROM engagement_metrics")
+PARSE_MONEY_AMOUNTS_SQL = (f"SELECT {_KEEP}, " + ", ".join(f"{R.money(c)} AS {c}" for c in S.MONEY_COLUMNS)
+                           + " FROM engagement_metrics")
+CUSTOMER_ID_STRICT_CAST_SQL = (f"SELECT {_KEEP}, customer_id AS customer_id_raw, "
+                               f"{R.integer('customer_id')} AS customer_id FROM engagement_metrics")
+
+_RAW_CATEGORY = {c: (R.title(c) if c == "service" else c) for c in S.CATEGORY_COLUMNS}
+_REPAIRED = ", ".join(f"{R.repair_from_table(_RAW_CATEGORY[c], S.CATEGORY_VOCABULARY_OF[c])} AS {c}"
+                      for c in S.CATEGORY_COLUMNS)
+REPAIR_CATEGORIES_SQL = f"SELECT {_KEEP}, {_REPAIRED} FROM engagement_metrics"
+OUT_OF_VOCABULARY_VALUES_SQL = f"WITH r AS ({REPAIR_CATEGORIES_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n_rows FROM r WHERE {c} IS NOT NULL "
+    f"AND NOT {R.in_vocabulary(c, S.CATEGORY_VOCABULARY_OF[c])} GROUP BY {c}" for c in S.CATEGORY_COLUMNS)
+CATEGORY_REPAIR_THRESHOLD_SWEEP_SQL = (
+    "WITH b AS (SELECT unnest([1, 2, 3, 4]) AS max_distance), v AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, '{S.CATEGORY_VOCABULARY_OF[c]}' AS vocabulary, "
+                         f"{_RAW_CATEGORY[c]} AS value FROM engagement_metrics" for c in S.CATEGORY_COLUMNS)
+    + "), r AS (SELECT b.max_distance, v.column_name, v.vocabulary, v.value, coalesce((SELECT c.category "
+    "FROM category_vocabulary c WHERE c.vocabulary = v.vocabulary AND levenshtein(v.value, c.category) < b.max_distance "
+    "ORDER BY c.position LIMIT 1), v.value) AS fixed FROM b, v) "
+    "SELECT CAST(max_distance AS INTEGER) AS max_distance, column_name, count(value) AS n_values, "
+    "count(*) FILTER (WHERE fixed <> value) AS n_changed, count(*) FILTER (WHERE fixed IS NOT NULL AND fixed NOT IN "
+    "(SELECT category FROM category_vocabulary c WHERE c.vocabulary = r.vocabulary)) AS n_unrepaired "
+    "FROM r GROUP BY ALL")
+_CLEANED_RULES = {"customer_name": R.customer_name("lower(customer_name)"), "engagement_date": R.date("engagement_date"),
+                  "employee_count": R.count("employee_count"), **{c: R.money(c) for c in S.MONEY_COLUMNS}}
+PARSE_LOSS_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_raw_null, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {rule} IS NULL) AS n_lost FROM engagement_metrics"
+    for c, rule in _CLEANED_RULES.items())

@@ -9,6 +9,7 @@ from tidymart import schemas as S
 from tidymart.operators.checks import grade, run_checks
 from tidymart.operators.relational import preview
 from tidymart.operators.dedupe import latest_row_per_key as keep_latest
+from tidymart.jobs import duckdb_rules as R
 from tidymart.plans import engagement as E
 from tidymart.sources import tables
 
@@ -61,3 +62,20 @@ def latest_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def facts_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` facts in key order, for a quick look."""
     return preview(cleaned_engagements(spark, data_dir), n, S.KEY)
+
+
+# --- Reference SQL (DuckDB) for the jobs above ------------------------------------------------
+
+STAGED_ENGAGEMENTS_SQL = R.staged()
+CLEANED_ENGAGEMENTS_SQL = R.cleaned()
+PROJECT_ENGAGEMENT_MART_SQL = R.mart(R.cleaned())
+STAGING_CHECK_SUITE_SQL = f"WITH staged AS ({R.staged()}) " + R.check_rows("staged", R.staging_checks("staged"))
+CLEANED_CHECK_SUITE_SQL = f"WITH cleaned AS ({R.cleaned()}) " + R.check_rows("cleaned", R.typed_checks("cleaned"))
+MART_CHECK_SUITE_SQL = f"WITH mart AS ({R.mart(R.cleaned())}) " + R.check_rows("mart", R.typed_checks("mart"))
+CUSTOMER_ID_NULL_GRADING_SQL = (
+    f"WITH staged AS ({R.staged()}) SELECT CAST(n AS BIGINT) AS failures, "
+    "CASE WHEN n > 5000 THEN 'error' WHEN n > 1000 THEN 'warn' ELSE 'pass' END AS status "
+    "FROM (SELECT count(*) AS n FROM staged WHERE customer_id IS NULL)")
+LATEST_ROW_PER_KEY_SQL = R.first_per_key("engagement_metrics", S.SOURCE_COLUMNS, "_synced_at DESC NULLS LAST")
+FACTS_PREVIEW_SQL = (f"SELECT * FROM ({R.cleaned()}) "
+                     "ORDER BY project_id ASC NULLS LAST, engagement_id ASC NULLS LAST LIMIT 5")
