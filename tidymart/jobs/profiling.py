@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tidymart import schemas as S
 from tidymart.functions.dates import date_shape, parse_mixed_date
 from tidymart.functions.text import title_case
+from tidymart.jobs import duckdb_rules as D
 from tidymart.jobs import models
 from tidymart.operators import profile as P
 from tidymart.operators import relational as R
@@ -213,3 +214,110 @@ def model_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
                            T.StructField("actual_type", T.StringType()), T.StructField("ok", T.BooleanType())])
     return spark.createDataFrame(rows, schema)
 
+
+
+# --- Reference SQL (DuckDB) for the jobs above ------------------------------------------------
+
+UNIQUE_KEY_VIOLATIONS_SQL = (
+    "SELECT project_id, engagement_id, count(*) AS n_rows FROM engagement_metrics "
+    "WHERE project_id IS NOT NULL OR engagement_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1")
+_WHITE = r"[\t\n\x0B\f\r\x{85}\p{Z}]+"
+NULL_COUNTS_BY_COLUMN_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    f"count(*) FILTER (WHERE {c} = '') AS n_empty, count(*) FILTER (WHERE regexp_full_match({c}, '{_WHITE}')) AS n_blank "
+    "FROM engagement_metrics" for c in S.SOURCE_COLUMNS)
+_EXPECTED = ", ".join(f"'{c}'" for c in S.SOURCE_COLUMNS)
+REQUIRED_COLUMNS_CHECK_SQL = (
+    "WITH t AS (SELECT unnest(['engagement_metrics', 'engagement_metrics_resync']) AS table_name), "
+    f"e AS (SELECT unnest([{_EXPECTED}]) AS column_name), "
+    "p AS (SELECT table_name, lower(column_name) AS column_name FROM information_schema.columns "
+    "WHERE table_name IN ('engagement_metrics', 'engagement_metrics_resync')) "
+    "SELECT t.table_name, e.column_name, true AS in_expected, "
+    "EXISTS (SELECT 1 FROM p WHERE p.table_name = t.table_name AND p.column_name = e.column_name) AS in_table "
+    "FROM t, e UNION ALL SELECT table_name, column_name, false, true FROM p "
+    "WHERE column_name NOT IN (SELECT column_name FROM e)")
+KEY_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{','.join(ks)}' AS key_columns, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_keys, "
+    f"count(*) FILTER (WHERE n > 1) AS n_duplicate_keys FROM (SELECT {', '.join(ks)}, count(*) AS n "
+    "FROM engagement_metrics GROUP BY ALL)" for ks in CANDIDATE_KEYS)
+_DIFFERS = ", ".join(
+    f"CASE WHEN min({c}) <> max({c}) OR (count({c}) > 0 AND count({c}) < count(*)) THEN '{c}' END"
+    for c in S.SOURCE_COLUMNS)
+DUPLICATE_CONFLICTS_SQL = (
+    "SELECT project_id, engagement_id, n_rows, CASE WHEN len(d) = 0 THEN 'exact' ELSE 'conflict' END AS kind, "
+    "d AS differing FROM (SELECT project_id, engagement_id, count(*) AS n_rows, "
+    f"list_filter([{_DIFFERS}], lambda x: x IS NOT NULL) AS d FROM engagement_metrics GROUP BY ALL "
+    "HAVING count(*) > 1)")
+_DATE_LABEL = ("CASE WHEN engagement_date IS NULL THEN 'null' " + " ".join(
+    f"WHEN regexp_full_match(engagement_date, '{shape}') THEN '{name}'"
+    for name, shape in [("MM/DD/YYYY", r"[0-9]{2}/[0-9]{2}/[0-9]{4}"), ("YYYY/MM/DD", r"[0-9]{4}/[0-9]{2}/[0-9]{2}"),
+                        ("YYYY-MM-DD", r"[0-9]{4}-[0-9]{2}-[0-9]{2}"), ("DD-MM-YYYY", r"[0-9]{2}-[0-9]{2}-[0-9]{4}"),
+                        ("DD.MM.YYYY", r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}"), ("YYYY.MM.DD", r"[0-9]{4}\.[0-9]{2}\.[0-9]{2}"),
+                        ("MM/DD/YY", r"[0-9]{2}/[0-9]{2}/[0-9]{2}")]) + " ELSE 'other' END")
+_COUNT_LABEL = ("CASE WHEN employee_count IS NULL THEN 'null' WHEN regexp_full_match(employee_count, '[0-9]+') "
+                "THEN 'digits' WHEN employee_count = 'fifty' THEN 'fifty' WHEN employee_count = 'hundred' "
+                "THEN 'hundred' ELSE 'other' END")
+
+
+def _money_label(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN 'null' WHEN contains({c}, '$') THEN 'dollar' WHEN contains({c}, 'USD') "
+            f"THEN 'usd' WHEN contains({c}, 'k') THEN 'k' ELSE 'plain' END")
+
+
+FORMAT_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {label} AS format, count(*) AS n_rows FROM engagement_metrics GROUP BY 2"
+    for c, label in [("engagement_date", _DATE_LABEL), ("employee_count", _COUNT_LABEL)]
+    + [(m, _money_label(m)) for m in S.MONEY_COLUMNS])
+_RAW_CATEGORY = {c: (D.title(c) if c == "service" else c) for c in S.CATEGORY_COLUMNS}
+CATEGORY_DISTANCE_PROFILE_SQL = (
+    "WITH v AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, '{S.CATEGORY_VOCABULARY_OF[c]}' AS vocabulary, {_RAW_CATEGORY[c]} AS value "
+        "FROM engagement_metrics" for c in S.CATEGORY_COLUMNS)
+    + "), n AS (SELECT column_name, vocabulary, value, count(*) AS n_rows FROM v WHERE value IS NOT NULL GROUP BY ALL) "
+    "SELECT n.column_name, n.value, arg_min(c.category, levenshtein(n.value, c.category) * 1000 + c.position) AS nearest, "
+    "CAST(min(levenshtein(n.value, c.category)) AS INTEGER) AS distance, any_value(n.n_rows) AS n_rows "
+    "FROM n JOIN category_vocabulary c ON c.vocabulary = n.vocabulary GROUP BY n.column_name, n.value")
+CATEGORY_COUNTS_SQL = f"WITH f AS ({D.cleaned()}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n_rows FROM f GROUP BY {c}" for c in S.CATEGORY_COLUMNS)
+ORPHAN_KEYS_SQL = (
+    f"WITH f AS (SELECT DISTINCT {D.uuid('project_id')} AS p FROM engagement_metrics), "
+    "d AS (SELECT DISTINCT project_id AS p FROM dim_project) "
+    "SELECT p AS project_id, 'fact_only' AS side FROM f WHERE p IS NOT NULL AND p NOT IN (SELECT p FROM d WHERE p IS NOT NULL) "
+    "UNION ALL SELECT p, 'dim_only' FROM d WHERE p IS NOT NULL AND p NOT IN (SELECT p FROM f WHERE p IS NOT NULL)")
+JOIN_MATCH_RATE_SQL = (
+    f"WITH f AS ({D.cleaned()}) "
+    "SELECT 'project_id' AS key_columns, count(*) AS n_rows, count(*) FILTER (WHERE EXISTS "
+    "(SELECT 1 FROM dim_project d WHERE d.project_id = f.project_id)) AS n_matched FROM f "
+    "UNION ALL SELECT 'project_id,customer_id', count(*), count(*) FILTER (WHERE EXISTS (SELECT 1 FROM dim_project d "
+    "WHERE d.project_id = f.project_id AND d.customer_id = f.customer_id)) FROM f")
+DATE_ORDER_VIOLATIONS_SQL = (
+    f"SELECT f.project_id, f.engagement_id, d.id AS dim_project_id, f.engagement_date, d.date_project_ended "
+    f"FROM ({D.cleaned()}) f JOIN dim_project d ON f.project_id = d.project_id "
+    "WHERE CAST(f.engagement_date AS TIMESTAMP) > d.date_project_ended")
+ENGAGEMENT_KEY_LOOKUP_SQL = (
+    "WITH p AS (SELECT project_id FROM engagement_metrics WHERE project_id IS NOT NULL GROUP BY 1 "
+    "ORDER BY count(*) DESC, project_id LIMIT 2), "
+    "m AS (SELECT * FROM engagement_metrics WHERE project_id IN (SELECT project_id FROM p) AND engagement_id IS NOT NULL), "
+    "r AS (SELECT engagement_id FROM (SELECT project_id, engagement_id FROM m GROUP BY ALL HAVING count(*) > 1) "
+    "GROUP BY 1 ORDER BY 1 LIMIT 2), "
+    "e AS (SELECT engagement_id FROM r UNION SELECT engagement_id FROM (SELECT DISTINCT engagement_id FROM m "
+    "ORDER BY 1 LIMIT 2) WHERE (SELECT count(*) FROM r) < 2), "
+    "e2 AS (SELECT engagement_id FROM e ORDER BY 1 LIMIT 2) "
+    f"SELECT {D.landing_columns()} FROM engagement_metrics WHERE project_id IN (SELECT project_id FROM p) "
+    "AND engagement_id IN (SELECT engagement_id FROM e2)")
+DIM_PROJECT_DUPLICATE_KEYS_SQL = (
+    "SELECT project_id, count(*) AS n_rows, list_sort(list(id)) AS ids FROM dim_project "
+    "WHERE project_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1")
+_SRC = D.cols(S.SOURCE_COLUMNS)
+RESYNC_CHANGE_REPORT_SQL = (
+    f"WITH t AS (SELECT {_SRC}, 1 AS o, 0 AS n FROM engagement_metrics UNION ALL "
+    f"SELECT {_SRC}, 0, 1 FROM engagement_metrics_resync), "
+    f"r AS (SELECT {_SRC}, sum(o) AS so, sum(n) AS sn FROM t GROUP BY ALL) "
+    "SELECT project_id, engagement_id, CASE WHEN sum(so) = 0 THEN 'inserted' WHEN sum(sn) = 0 THEN 'deleted' "
+    "ELSE 'updated' END AS change, CAST(sum(so) AS BIGINT) AS n_old, CAST(sum(sn) AS BIGINT) AS n_new FROM r "
+    "GROUP BY project_id, engagement_id HAVING count(*) FILTER (WHERE so <> sn) > 0")
+SYNC_LAG_DISTRIBUTION_SQL = (
+    f"SELECT CASE WHEN lag IS NULL THEN 'unknown' WHEN lag < 0 THEN 'negative' WHEN lag <= 1 THEN '0-1' "
+    "WHEN lag <= 7 THEN '2-7' WHEN lag <= 30 THEN '8-30' WHEN lag <= 90 THEN '31-90' ELSE '91+' END AS lag_bucket, "
+    f"count(*) AS n_rows FROM (SELECT date_diff('day', {D.date('engagement_date')}, "
+    "CAST(timezone('UTC', _synced_at) AS DATE)) AS lag FROM engagement_metrics) GROUP BY 1")

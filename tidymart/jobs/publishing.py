@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidymart.operators.checks import run_checks
+from tidymart.jobs import duckdb_rules as D
 from tidymart.plans import engagement as E
 from tidymart.plans import pipeline
 from tidymart.sources import publish as P
@@ -33,3 +34,25 @@ def engagement_end_to_end(spark: SparkSession, data_dir: str, env: str = "dev")
 def publish_layer_views(spark: SparkSession, data_dir: str, env: str = "dev") -> DataFrame:
     """Publish every relation under its layer's schema; report row counts read by name."""
     return pipeline.publish_layers(spark, tables.landing(spark, data_dir), tables.projects(spark, data_dir), env)
+
+
+# --- Reference SQL (DuckDB) for the jobs above ------------------------------------------------
+
+ENGAGEMENT_FACTS_SQL = D.cleaned()
+_MODEL_CHECKS = [("staged", 1, "staged", D.staging_checks("staged")), ("cleaned", 2, "cleaned", D.typed_checks("cleaned")),
+                 ("facts", 3, "cleaned", D.typed_checks("cleaned")), ("mart", 4, "mart", D.typed_checks("mart"))]
+ENGAGEMENT_END_TO_END_SQL = (
+    f"WITH staged AS ({D.staged()}), cleaned AS ({D.cleaned()}), mart AS ({D.mart(D.cleaned())}), c AS ("
+    + " UNION ALL ".join(f"SELECT '{model}' AS model, {order} AS step, * FROM ({D.check_rows(rel, checks)})"
+                         for model, order, rel, checks in _MODEL_CHECKS)
+    + "), stop AS (SELECT coalesce(min(step), 99) AS step FROM c WHERE status = 'error') "
+    "SELECT model, check_name, CASE WHEN c.step > stop.step THEN NULL ELSE failures END AS failures, "
+    "CASE WHEN c.step > stop.step THEN 'skipped' ELSE status END AS status FROM c, stop")
+PUBLISH_LAYER_VIEWS_SQL = (
+    f"WITH staged AS ({D.staged()}), cleaned AS ({D.cleaned()}), mart AS ({D.mart(D.cleaned())}) "
+    "SELECT 'stg_clients__engagement_metrics' AS relation, 'dev_staging' AS schema_name, 'view' AS kind, "
+    "(SELECT count(*) FROM staged) AS n_rows UNION ALL "
+    "SELECT 'int_engagement_metrics', 'dev_intermediate', 'view', (SELECT count(*) FROM cleaned) UNION ALL "
+    "SELECT 'fct_engagement_metrics', 'dev_marts', 'table', (SELECT count(*) FROM cleaned) UNION ALL "
+    "SELECT 'project_engagement', 'dev_marts', 'table', (SELECT count(*) FROM mart) UNION ALL "
+    "SELECT 'dim_project', 'dev_marts', 'table', (SELECT count(*) FROM dim_project)")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymart import schemas as S
+from tidymart.jobs import duckdb_rules as D
 from tidymart.plans import engagement as E
 from tidymart.sources import tables
 
@@ -89,3 +90,28 @@ def team_workload(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count_distinct("project_id").cast("bigint").alias("n_projects"),
                  F.sum("__n").cast("bigint").alias("n_engagements"),
                  F.when(F.sum("__nrev") > 0, F.sum("__rev")).cast(S.SUM_TYPE).alias("revenue_sum")))
+
+
+# --- Reference SQL (DuckDB) for the jobs above ------------------------------------------------
+
+_FACTS = f"WITH f AS ({D.latest_facts()}) "
+REVENUE_BY_SERVICE_MONTH_SQL = _FACTS + (
+    "SELECT service, CAST(date_trunc('month', engagement_date) AS DATE) AS month, count(*) AS n_engagements, "
+    "CAST(sum(revenue) AS DECIMAL(22,2)) AS revenue_sum, count(*) FILTER (WHERE revenue IS NULL) AS n_revenue_null "
+    "FROM f GROUP BY ALL")
+CUSTOMER_REVENUE_SUMMARY_SQL = _FACTS + (
+    "SELECT customer_id, count(*) AS n_engagements, count(DISTINCT project_id) AS n_projects, "
+    "CAST(sum(revenue) AS DECIMAL(22,2)) AS revenue_sum, min(engagement_date) AS first_engagement_date, "
+    "max(engagement_date) AS last_engagement_date, count(DISTINCT customer_name) AS n_names FROM f GROUP BY ALL")
+PROJECT_ENGAGEMENT_ROLLUP_SQL = _FACTS + (
+    "SELECT d.id AS dim_project_id, d.project_id, d.status, d.team, count(f.project_id) AS n_engagements, "
+    "CAST(sum(f.revenue) AS DECIMAL(22,2)) AS revenue_sum, min(f.engagement_date) AS first_engagement_date, "
+    "max(f.engagement_date) AS last_engagement_date FROM dim_project d LEFT JOIN f ON f.project_id = d.project_id "
+    "GROUP BY d.id, d.project_id, d.status, d.team")
+CUSTOMER_ID_MISMATCH_SQL = _FACTS + (
+    "SELECT f.project_id, f.engagement_id, d.id AS dim_project_id, f.customer_id, d.customer_id AS dim_customer_id "
+    "FROM f JOIN dim_project d ON f.project_id = d.project_id WHERE f.customer_id <> d.customer_id")
+TEAM_WORKLOAD_SQL = _FACTS + (
+    "SELECT d.team_id, d.team, count(DISTINCT f.project_id) AS n_projects, count(*) AS n_engagements, "
+    "CAST(sum(f.revenue) AS DECIMAL(22,2)) AS revenue_sum FROM f JOIN dim_project d ON f.project_id = d.project_id "
+    "GROUP BY d.team_id, d.team")
