@@ -155,7 +155,7 @@ def cleaned(source: str = "engagement_metrics") -> str:
 def latest_facts(source: str = "engagement_metrics", extra: tuple[str, ...] = ()) -> str:
     """Cleaned facts from the most recently synced row of each key, with _synced_at."""
     standard = standardized(source, True, ("_synced_at",) + extra)
-    latest = first_per_key(f"({standard})", NON_KEY, "_synced_at DESC NULLS LAST")
+    latest = first_per_key(f"({standard})", NON_KEY + list(extra), "_synced_at DESC NULLS LAST")
     return cleaned_select(f"({latest})", True, ("_synced_at",) + extra)
 
 

@@ -83,10 +83,11 @@ def latest_facts(raw: DataFrame, vocabularies: Mapping[str, Sequence[str]] | Non
                  on_error: str = "raise", keep: Sequence[str] = ()) -> DataFrame:
     """Facts from the most recently synced row of each key, cleaned as the models are, with
     ``_synced_at`` and the ``keep`` columns at the end. The key is canonicalised before
-    choosing, so the choice is made among every spelling of one engagement."""
+    choosing, so the choice is made among every spelling of one engagement. Ties on the stamp go
+    to the row that sorts first on the source columns, then on the ``keep`` columns."""
     extra = [S.SYNC_STAMP, *keep]
     standardized = standardize(raw, on_error, keep=extra)
-    latest = latest_row_per_key(standardized, S.KEY, S.SYNC_STAMP, S.SOURCE_COLUMNS)
+    latest = latest_row_per_key(standardized, S.KEY, S.SYNC_STAMP, [*S.SOURCE_COLUMNS, *keep])
     return clean(latest, vocabularies, on_error=on_error, keep=extra)
 
 

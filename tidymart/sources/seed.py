@@ -33,6 +33,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], multi_
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
             .option("nullValue", _NULL_MARKER).option("multiLine", multi_line).option("mode", mode)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 
