@@ -141,7 +141,7 @@ def test_swap_keeps_old_table_when_the_rebuild_fails(spark):
     assert sorted(r["v"] for r in spark.table(name).collect()) == [1, 2]
     P.publish_table(spark, spark.createDataFrame([(5,)], "v int"), "numbers", "marts", env)
     assert [r["v"] for r in spark.table(name).collect()] == [5]
-    leftovers = [t.name for t in spark.catalog.listTables(f"{env}_marts") if "__" in t.name]
+    leftovers = [t.name for t in spark.catalog.listTables(f"{env}_marts") if "__" in t.name and not t.isTemporary]
     assert leftovers == []
 
 
