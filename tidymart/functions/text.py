@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidymart.functions._util import as_column, fail_or_null
+from tidymart.functions._util import as_column, check_on_error
 
 _HEX32 = r"[0-9A-Fa-f]{32}"
 _HEX_HYPHENATED = r"[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}"
 # A UUID: 32 hex digits, bare or hyphenated 8-4-4-4-12, any case, optionally inside one pair of braces.
 UUID_PATTERN = rf"\A(?:\{{(?:{_HEX32}|{_HEX_HYPHENATED})\}}|{_HEX32}|{_HEX_HYPHENATED})\z"
+# The canonical spelling: lower-case hex, hyphenated 8-4-4-4-12.
+CANONICAL_UUID_PATTERN = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def is_uuid(col: str | Column) -> Column:
@@ -26,10 +28,25 @@ def canonical_uuid(col: str | Column, on_error: str = "raise") -> Column:
     """
     c = as_column(col)
     digits = F.lower(F.regexp_replace(c, r"[{}\-]", ""))
-    canonical = F.regexp_replace(
+    rebuilt = F.regexp_replace(
         digits, r"\A(.{8})(.{4})(.{4})(.{4})(.{12})\z", "$1-$2-$3-$4-$5")
-    return fail_or_null(c.isNotNull() & ~is_uuid(c), canonical,
-                        F.concat(F.lit("invalid UUID: "), c), on_error)
+    return _uuid_case(c, rebuilt, on_error)
+
+
+def validated_uuid(col: str | Column, on_error: str = "raise") -> Column:
+    """The text unchanged when it is a UUID in an accepted spelling; otherwise an error (or NULL)."""
+    c = as_column(col)
+    return _uuid_case(c, c, on_error)
+
+
+def _uuid_case(c: Column, accepted: Column, on_error: str) -> Column:
+    """``c`` when already canonical (one pattern match, the common case), ``accepted`` for another
+    accepted spelling, else an error or NULL."""
+    check_on_error(on_error)
+    result = F.when(c.rlike(CANONICAL_UUID_PATTERN), c).when(is_uuid(c), accepted)
+    if on_error == "raise":
+        result = result.when(c.isNotNull(), F.raise_error(F.concat(F.lit("invalid UUID: "), c)))
+    return result
 
 
 _WORD = r"[\p{L}\p{Nd}]"

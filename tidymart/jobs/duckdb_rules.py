@@ -130,8 +130,25 @@ def first_per_key(relation: str, columns: list[str], lead: str | None = None) ->
 NON_KEY = [c for c in S.SOURCE_COLUMNS if c not in S.KEY]
 
 
+def keyed(source: str = "engagement_metrics", strict: bool = True, extra: tuple[str, ...] = ()) -> str:
+    """SELECT of canonical keys, validated project_ref and the other source columns raw."""
+    ref = (f"(CASE WHEN project_ref IS NULL OR regexp_full_match(project_ref, '{_UUID}') THEN project_ref "
+           f"ELSE {_fail(strict, 'invalid UUID', 'project_ref')} END)")
+    exprs = [f"{uuid(c, strict)} AS {c}" if c in S.KEY else (f"{ref} AS {c}" if c == "project_ref" else c)
+             for c in S.SOURCE_COLUMNS]
+    return f"SELECT {', '.join(exprs + list(extra))} FROM {source}"
+
+
+def finish(relation: str, strict: bool = True, extra: tuple[str, ...] = ()) -> str:
+    """SELECT of the rest of the staging projection over ``keyed`` rows."""
+    fixes = {"customer_name": "lower(customer_name)", "service": title("service"),
+             "project_ref": uuid("project_ref", strict)}
+    exprs = [f"{fixes[c]} AS {c}" if c in fixes else c for c in S.SOURCE_COLUMNS]
+    return f"SELECT {', '.join(exprs + list(extra))} FROM {relation}"
+
+
 def staged(source: str = "engagement_metrics", strict: bool = True) -> str:
-    return first_per_key(f"({standardized(source, strict)})", NON_KEY)
+    return finish(f"({first_per_key(f'({keyed(source, strict)})', NON_KEY)})", strict)
 
 
 def cleaned_select(relation: str, strict: bool = True, extra: tuple[str, ...] = ()) -> str:
@@ -154,9 +171,9 @@ def cleaned(source: str = "engagement_metrics") -> str:
 
 def latest_facts(source: str = "engagement_metrics", extra: tuple[str, ...] = ()) -> str:
     """Cleaned facts from the most recently synced row of each key, with _synced_at."""
-    standard = standardized(source, True, ("_synced_at",) + extra)
-    latest = first_per_key(f"({standard})", NON_KEY + list(extra), "_synced_at DESC NULLS LAST")
-    return cleaned_select(f"({latest})", True, ("_synced_at",) + extra)
+    carried = ("_synced_at",) + extra
+    latest = first_per_key(f"({keyed(source, True, carried)})", NON_KEY + list(extra), "_synced_at DESC NULLS LAST")
+    return cleaned_select(f"({finish(f'({latest})', True, carried)})", True, carried)
 
 
 _RENAMES = {"id": "dim_project_id", "customer_id": "dim_customer_id", "service": "dim_service",

@@ -1,7 +1,7 @@
 """Profiling operators: keys, duplicates, value shapes, missing values, category distances.
 
-Each operator reads its input once and aggregates with partial (map-side) aggregation, so only
-per-partition partial counts cross the network, however skewed the values are.
+The operators aggregate with partial (map-side) aggregation, so only per-partition partial counts
+cross the network, however skewed the values are.
 """
 
 from __future__ import annotations
@@ -47,10 +47,23 @@ def key_profile(df: DataFrame, key_sets: Sequence[Sequence[str]]) -> DataFrame:
                  F.count_if(F.col("n") > 1).cast("bigint").alias("n_duplicate_keys")))
 
 
+def _rows_of_repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key (NULL equal to NULL) is held by two or more rows. Keys are counted with
+    a hash aggregation on the key columns alone; the rows are then picked by a semi-join."""
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).drop("__n")
+    cond = None
+    for k in keys:
+        term = df[k].eqNullSafe(repeated[k])
+        cond = term if cond is None else cond & term
+    return df.join(repeated, cond, "left_semi")
+
+
 def duplicate_conflicts(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Each key held by two or more rows, with n_rows, kind ('exact' or 'conflict') and
     ``differing``: the columns, in the given order, whose values are not all the same (NULL and a
-    value count as different). One grouping pass; min/max equality tests sameness exactly."""
+    value count as different). min/max equality tests sameness exactly; that text aggregation is
+    sort-based, so it runs only on the rows of repeated keys, found first by a cheap key count."""
+    df = _rows_of_repeated_keys(df.select(*dict.fromkeys([*keys, *columns])), keys)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for i, c in enumerate(columns):
         col = F.col(c)

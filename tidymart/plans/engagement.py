@@ -16,7 +16,7 @@ from tidymart import schemas as S
 from tidymart.functions.categories import repair_category
 from tidymart.functions.dates import parse_mixed_date
 from tidymart.functions.numbers import cast_int, parse_amount, parse_count
-from tidymart.functions.text import canonical_uuid, normalize_customer_name, title_case
+from tidymart.functions.text import canonical_uuid, normalize_customer_name, title_case, validated_uuid
 from tidymart.operators import checks as C
 from tidymart.operators.dedupe import dedupe_by_key, first_row_per_key, latest_row_per_key
 from tidymart.operators.relational import enrich
@@ -40,14 +40,40 @@ def standardize(raw: DataFrame, on_error: str = "raise", keep: Sequence[str] = (
     return raw.select(*exprs, *keep)
 
 
+def keyed(raw: DataFrame, on_error: str = "raise", keep: Sequence[str] = ()) -> DataFrame:
+    """The part of the staging projection that deduplication needs: canonical project_id and
+    engagement_id, and project_ref validated (so a bad value in any row is caught); the other
+    source columns raw. ``keep`` names extra columns to carry after the 17."""
+    exprs = []
+    for c in S.SOURCE_COLUMNS:
+        if c in S.KEY:
+            e = canonical_uuid(c, on_error)
+        elif c == "project_ref":
+            e = validated_uuid(c, on_error)
+        else:
+            e = F.col(c)
+        exprs.append(e.alias(c))
+    return raw.select(*exprs, *keep)
+
+
+def finish_staging(df: DataFrame, on_error: str = "raise") -> DataFrame:
+    """The rest of the staging projection on ``keyed`` rows: lower-cased customer_name,
+    title-cased service and canonical project_ref; other columns pass through."""
+    fixes = {"customer_name": F.lower(F.col("customer_name")), "service": title_case("service"),
+             "project_ref": canonical_uuid("project_ref", on_error)}
+    return df.select(*[fixes[c].alias(c) if c in fixes else F.col(c) for c in df.columns])
+
+
 def stage(raw: DataFrame, on_error: str = "raise") -> DataFrame:
-    """Staged engagements: ``standardize``, then one whole row per (project_id, engagement_id).
+    """Staged engagements: one whole row per (project_id, engagement_id), with canonical UUIDs in
+    project_id, engagement_id and project_ref, lower-cased customer_name and title-cased service.
 
     Keys are canonicalised before deduplicating, so spellings of one UUID meet. Among rows of one
-    key the survivor is the one that sorts first on the other columns, which makes the result
-    repeatable for any input order.
+    key the survivor is the one that sorts first on the other source columns as received, which
+    makes the result repeatable for any input order. Only the keys are computed before the
+    shuffle; the rest of the projection runs on the surviving rows.
     """
-    return dedupe_by_key(standardize(raw, on_error), S.KEY)
+    return finish_staging(dedupe_by_key(keyed(raw, on_error), S.KEY), on_error)
 
 
 def clean(staged: DataFrame, vocabularies: Mapping[str, Sequence[str]] | None = None,
@@ -84,17 +110,16 @@ def latest_facts(raw: DataFrame, vocabularies: Mapping[str, Sequence[str]] | Non
     """Facts from the most recently synced row of each key, cleaned as the models are, with
     ``_synced_at`` and the ``keep`` columns at the end. The key is canonicalised before
     choosing, so the choice is made among every spelling of one engagement. Ties on the stamp go
-    to the row that sorts first on the source columns, then on the ``keep`` columns."""
+    to the row that sorts first on the source columns as received, then on the ``keep`` columns."""
     extra = [S.SYNC_STAMP, *keep]
-    standardized = standardize(raw, on_error, keep=extra)
-    latest = latest_row_per_key(standardized, S.KEY, S.SYNC_STAMP, [*S.SOURCE_COLUMNS, *keep])
-    return clean(latest, vocabularies, on_error=on_error, keep=extra)
+    latest = latest_row_per_key(keyed(raw, on_error, keep=extra), S.KEY, S.SYNC_STAMP, [*S.SOURCE_COLUMNS, *keep])
+    return clean(finish_staging(latest, on_error), vocabularies, on_error=on_error, keep=extra)
 
 
 def first_arrivals(raw: DataFrame, on_error: str = "raise") -> DataFrame:
     """Staged rows keeping the first-synced copy of each key, with ``_synced_at``."""
-    standardized = standardize(raw, on_error, keep=[S.SYNC_STAMP])
-    return first_row_per_key(standardized, S.KEY, S.SYNC_STAMP, S.SOURCE_COLUMNS)
+    first = first_row_per_key(keyed(raw, on_error, keep=[S.SYNC_STAMP]), S.KEY, S.SYNC_STAMP, S.SOURCE_COLUMNS)
+    return finish_staging(first, on_error)
 
 
 # --- Checks of each model -------------------------------------------------------------------

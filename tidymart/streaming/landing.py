@@ -21,7 +21,7 @@ from tidymart import schemas as S
 from tidymart.functions.categories import repair_category
 from tidymart.functions.dates import date_shape
 from tidymart.functions.text import title_case
-from tidymart.operators.dedupe import first_row_per_key, latest_row_per_key
+from tidymart.operators.dedupe import latest_row_per_key
 from tidymart.plans import engagement as E
 
 
@@ -67,16 +67,18 @@ def _start(frame: DataFrame, writer, checkpoint: str, available_now: bool, mode:
 def start_staged_dedupe(stream: DataFrame, output: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Stage the landing stream, keeping the first-synced copy of each engagement key (ties to
-    the row that sorts first on the 17 source columns); later copies never replace it."""
-    staged = E.standardize(stream, keep=[S.SYNC_STAMP])
-    kept = keep_per_key(staged, S.KEY, S.SYNC_STAMP, latest=False, ties=S.SOURCE_COLUMNS)
-    return _start(kept, _batch_writer(output), checkpoint, available_now)
+    the row that sorts first on the 17 source columns as received); later copies never replace
+    it. Keys are canonicalised before the state lookup; the rest of staging follows it."""
+    kept = keep_per_key(E.keyed(stream, keep=[S.SYNC_STAMP]), S.KEY, S.SYNC_STAMP, latest=False,
+                        ties=S.SOURCE_COLUMNS)
+    return _start(E.finish_staging(kept), _batch_writer(output), checkpoint, available_now)
 
 
 def read_staged(spark: SparkSession, output: str) -> DataFrame:
-    """The staged table written by ``start_staged_dedupe``."""
-    rows = spark.read.parquet(output).drop("batch_id")
-    return first_row_per_key(rows, S.KEY, S.SYNC_STAMP, S.SOURCE_COLUMNS)
+    """The staged table written by ``start_staged_dedupe``: each key's last written row (a key
+    is written again only if an earlier-stamped copy arrives late)."""
+    rows = spark.read.parquet(output)
+    return latest_row_per_key(rows, S.KEY, "batch_id", tie_columns=[]).drop("batch_id")
 
 
 def start_fact_upsert(stream: DataFrame, output: str, checkpoint: str,
@@ -84,9 +86,9 @@ def start_fact_upsert(stream: DataFrame, output: str, checkpoint: str,
     """Maintain facts from the landing stream: each key's most recently synced row, cleaned by
     the model rules (strict, so a bad value fails the stream). A late row with an older stamp
     does not change the key's state and is never written."""
-    staged = E.standardize(stream, keep=[S.SYNC_STAMP])
-    latest = keep_per_key(staged, S.KEY, S.SYNC_STAMP, latest=True, ties=S.SOURCE_COLUMNS)
-    return _start(latest, _batch_writer(output, _to_facts), checkpoint, available_now)
+    latest = keep_per_key(E.keyed(stream, keep=[S.SYNC_STAMP]), S.KEY, S.SYNC_STAMP, latest=True,
+                          ties=S.SOURCE_COLUMNS)
+    return _start(E.finish_staging(latest), _batch_writer(output, _to_facts), checkpoint, available_now)
 
 
 def _to_facts(batch: DataFrame) -> DataFrame:
@@ -104,9 +106,9 @@ def start_daily_revenue(stream: DataFrame, output: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keep each key's first-arriving row (as ``start_staged_dedupe``), cleaned, so that daily
     counts and revenue follow; a row arriving months late lands on its own day."""
-    staged = E.standardize(stream, keep=[S.SYNC_STAMP])
-    kept = keep_per_key(staged, S.KEY, S.SYNC_STAMP, latest=False, ties=S.SOURCE_COLUMNS)
-    return _start(kept, _batch_writer(output, _to_days), checkpoint, available_now)
+    kept = keep_per_key(E.keyed(stream, keep=[S.SYNC_STAMP]), S.KEY, S.SYNC_STAMP, latest=False,
+                        ties=S.SOURCE_COLUMNS)
+    return _start(E.finish_staging(kept), _batch_writer(output, _to_days), checkpoint, available_now)
 
 
 def _to_days(batch: DataFrame) -> DataFrame:
