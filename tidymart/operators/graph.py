@@ -2,8 +2,9 @@
 
 Min-label propagation with pointer jumping, all in DataFrame joins and aggregations: every node
 starts labelled with itself; each round it takes the smallest label among itself and its
-neighbours, then the label of its label (which halves the remaining path lengths). Rounds stop
-when no label changes. A node's final label is the smallest node in its component. No group is
+neighbours, then the label of its label (which halves the remaining path lengths). Each row
+carries its previous label, so the round's output alone tells whether anything changed; rounds
+stop when nothing did. A node's final label is the smallest node in its component. No group is
 ever collected into one task: a component holding a third of all nodes is just many rows that
 share one label value. When the session names a checkpoint folder, each round's labels are
 written there and read back, so the plan does not grow round after round.
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_ROUNDS = 100
+# Pointer jumps per round (more jumps cost a self-join each and did not cut rounds on id-name chains).
+JUMPS_PER_ROUND = 1
 
 
 class _Rounds:
@@ -57,16 +60,18 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     links = rounds.cut(links)
 
     for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        smallest = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (smallest.alias("s").join(smallest.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-                  .select(F.col("s.node").alias("node"),
-                          F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")))
+        offered = links.join(labels.withColumnRenamed("node", "a"), "a").select(
+            F.col("b").alias("node"), "label", F.lit(None).cast("string").alias("old"))
+        candidates = labels.select("node", "label", F.col("label").alias("old")).unionByName(offered)
+        jumped = candidates.groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        for _ in range(JUMPS_PER_ROUND):
+            jumped = (jumped.alias("s").join(jumped.alias("t"), F.col("s.label") == F.col("t.node"), "left")
+                      .select(F.col("s.node").alias("node"),
+                              F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
+                              F.col("s.old").alias("old")))
         jumped = rounds.cut(jumped)
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
