@@ -194,3 +194,27 @@ def test_full_refresh_drift_and_cursor(spark):
     rows, again = landing.incremental_append(spark, src, schema, "inc", "_synced_at", t0)
     assert rows.count() == 0 and again == cursor
     assert spark.table(P.quote(schema, "inc")).count() == 2
+
+
+def test_pipeline_from_raw_files(spark, scratch):
+    env = f"t{uuid.uuid4().hex[:6]}"
+    from tidymart.jobs import publishing
+    extracts = f"{scratch}/extracts"
+    _write(extracts, "e1.csv", [HEADER, _line(GOOD[0]), _line(GOOD[1]), _line(GOOD[0])])
+    dim_columns = [f.name for f in S.DIM_PROJECT_SCHEMA.fields]
+    # A made-up project row for the test, matching the first extract row's project.
+    project = {c: "" for c in dim_columns}
+    project.update({"id": "d" * 32, "project_id": "a" * 32, "customer_id": "42", "product_id": "1",
+                    "project_service_id": "2", "team_id": "e" * 32, "cpm_id": "f" * 32, "dim_cpm_id": "f" * 32,
+                    "rate": "1.5", "is_critical_delivery": "true", "date_project_created": "2024-01-01 00:00:00"})
+    for c in dim_columns:
+        if project[c] == "" and S.DIM_PROJECT_SCHEMA[c].dataType != T.StringType():
+            project[c] = None
+    _write(scratch, "dim.csv", [",".join(dim_columns), _line([project[c] for c in dim_columns])])
+    report = publishing.engagement_pipeline_from_files(spark, extracts, f"{scratch}/dim.csv", env)
+    rows = {(r["model"], r["check_name"]): (r["failures"], r["status"]) for r in report.collect()}
+    assert len(rows) == 32
+    assert rows[("staged", "unique_key")] == (0, "pass")
+    assert rows[("mart", "not_null:project_id")] == (0, "pass")
+    mart = spark.table(P.quote(f"{env}_marts", "project_engagement")).collect()
+    assert len(mart) == 1 and mart[0]["dim_project_id"] == "dddddddd-dddd-dddd-dddd-dddddddddddd"

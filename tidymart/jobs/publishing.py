@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidymart import schemas as S
+from tidymart.jobs import ingest
 from tidymart.operators.checks import run_checks
 from tidymart.jobs import duckdb_rules as D
 from tidymart.plans import engagement as E
@@ -31,6 +33,21 @@ def engagement_end_to_end(spark: SparkSession, data_dir: str, env: str = "dev")
     return spark.table(name)
 
 
+def engagement_pipeline_from_files(spark: SparkSession, extract_folder: str, seed_path: str,
+                                   env: str = "dev", strict: bool = True) -> DataFrame:
+    """The whole job from raw files: load the CSV extracts in ``extract_folder`` into the landing
+    table (strict: any malformed line fails the load; otherwise malformed lines go to quarantine),
+    load the project seed at ``seed_path`` into the dimension table, then build, check and
+    publish the four models. Returns the 32-row check report."""
+    if strict:
+        landed = ingest.load_csv_extracts(spark, extract_folder, env)
+    else:
+        landed = ingest.quarantine_csv_extracts(spark, extract_folder, env).where("status = 'ok'")
+    projects = ingest.load_project_seed(spark, seed_path, env)
+    report = pipeline.run_pipeline(spark, landed.select(*S.SOURCE_COLUMNS), projects, env)
+    return spark.table(P.publish_table(spark, report, "engagement_check_report", None, env))
+
+
 def publish_layer_views(spark: SparkSession, data_dir: str, env: str = "dev") -> DataFrame:
     """Publish every relation under its layer's schema; report row counts read by name."""
     return pipeline.publish_layers(spark, tables.landing(spark, data_dir), tables.projects(spark, data_dir), env)
