@@ -63,6 +63,13 @@ def test_title_case(spark):
                   ("  customer  service ", "  Customer  Service "), ("one-TIME", "One-Time"),
                   ("éCOLE", "École"), (None, None)], TF.title_case)
     check(spark, [("ux/ui", "Ux/Ui")], lambda c: TF.title_case(TF.title_case(c)))
+    # One character maps to one character: sharp s has no single upper-case letter.
+    check(spark, [("ßAD", "ßad"), ("straße", "Straße"), ("İSTANBUL", "İstanbul")], TF.title_case)
+
+
+def test_lower_text_is_one_to_one(spark):
+    check(spark, [("İSTANBUL", "istanbul"), ("ÜBER", "über"), ("Customer_1", "customer_1"), (None, None)],
+          TF.lower_text)
 
 
 def test_normalize_customer_name(spark):

@@ -15,10 +15,10 @@ from tidymart.functions.numbers import (
     parse_amount_thousands,
     parse_count,
 )
-from tidymart.functions.text import canonical_uuid, is_uuid, normalize_customer_name, title_case
+from tidymart.functions.text import canonical_uuid, is_uuid, lower_text, normalize_customer_name, title_case
 
 __all__ = [
-    "canonical_uuid", "is_uuid", "title_case", "normalize_customer_name",
+    "canonical_uuid", "is_uuid", "lower_text", "title_case", "normalize_customer_name",
     "parse_mixed_date", "date_shape", "parse_count", "parse_amount", "parse_amount_thousands",
     "cast_int", "repair_category", "nearest_category", "csv_line_fields", "csv_line_problem",
 ]

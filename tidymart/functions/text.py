@@ -53,8 +53,21 @@ _WORD = r"[\p{L}\p{Nd}]"
 _WORDS_AND_GAPS = rf"{_WORD}+|[^\p{{L}}\p{{Nd}}]+"
 
 
+def lower_text(col: str | Column) -> Column:
+    """Lower-case text one character to one character. The only character whose full lower-case
+    mapping has two characters, capital I with dot above, takes its single-character mapping."""
+    return F.lower(F.translate(as_column(col), "\u0130", "i"))
+
+
+def _upper_char(ch: Column) -> Column:
+    """Upper-case one character, keeping it when its upper case would be several characters
+    (such as sharp s), as a one-to-one mapping does."""
+    up = F.upper(ch)
+    return F.when(F.length(up) == 1, up).otherwise(ch)
+
+
 def _capitalize(token: Column) -> Column:
-    return F.concat(F.upper(F.substring(token, 1, 1)), F.lower(F.substring(token, 2, 1 << 30)))
+    return F.concat(_upper_char(F.substring(token, 1, 1)), lower_text(F.substring(token, 2, 1 << 30)))
 
 
 def title_case(col: str | Column) -> Column:

@@ -14,7 +14,7 @@ from tidymart import schemas as S
 from tidymart.functions.categories import repair_category
 from tidymart.functions.dates import parse_mixed_date
 from tidymart.functions.numbers import cast_int, parse_amount, parse_count
-from tidymart.functions.text import normalize_customer_name, title_case
+from tidymart.functions.text import lower_text, normalize_customer_name, title_case
 from tidymart.jobs import duckdb_rules as R
 from tidymart.operators.profile import labelled_counts
 from tidymart.sources import tables
@@ -29,14 +29,14 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """customer_name lower-cased and service title-cased on every landing row."""
     return _landing(spark, data_dir).select(
-        *_IDS, F.lower("customer_name").alias("customer_name"), title_case("service").alias("service"))
+        *_IDS, lower_text("customer_name").alias("customer_name"), title_case("service").alias("service"))
 
 
 def normalize_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer names rewritten as ``customer_<digits>`` (NULL when no digits are found)."""
     return _landing(spark, data_dir).select(
         *_IDS, F.col("customer_name").alias("customer_name_raw"),
-        normalize_customer_name(F.lower("customer_name")).alias("customer_name"))
+        normalize_customer_name(lower_text("customer_name")).alias("customer_name"))
 
 
 def parse_engagement_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def parse_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Strict rules apply, so a value that is an error fails the job instead."""
     df = _landing(spark, data_dir)
     cleaned = {
-        "customer_name": normalize_customer_name(F.lower("customer_name")),
+        "customer_name": normalize_customer_name(lower_text("customer_name")),
         "engagement_date": parse_mixed_date("engagement_date"),
         "employee_count": parse_count("employee_count"),
         **{c: parse_amount(c) for c in S.MONEY_COLUMNS},

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidymart import schemas as S
 from tidymart.functions.numbers import cast_int
-from tidymart.functions.text import normalize_customer_name
+from tidymart.functions.text import lower_text, normalize_customer_name
 from tidymart.operators.graph import component_sizes, connected_components
 from tidymart.plans import engagement as E
 from tidymart.sources import tables
@@ -19,7 +19,7 @@ def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFram
     'name:customer_<digits>' and the component is named by its smallest node."""
     rows = tables.landing(spark, data_dir).select(
         F.concat(F.lit("id:"), cast_int("customer_id").cast("string")).alias("id_node"),
-        F.concat(F.lit("name:"), normalize_customer_name(F.lower("customer_name"))).alias("name_node"))
+        F.concat(F.lit("name:"), normalize_customer_name(lower_text("customer_name"))).alias("name_node"))
     edges = (rows.where(F.col("id_node").isNotNull() & F.col("name_node").isNotNull())
              .select(F.col("id_node").alias("src"), F.col("name_node").alias("dst")).distinct())
     nodes = rows.select(F.col("id_node").alias("node")).unionByName(rows.select(F.col("name_node").alias("node")))

@@ -16,7 +16,7 @@ from tidymart import schemas as S
 from tidymart.functions.categories import repair_category
 from tidymart.functions.dates import parse_mixed_date
 from tidymart.functions.numbers import cast_int, parse_amount, parse_count
-from tidymart.functions.text import canonical_uuid, normalize_customer_name, title_case, validated_uuid
+from tidymart.functions.text import canonical_uuid, lower_text, normalize_customer_name, title_case, validated_uuid
 from tidymart.operators import checks as C
 from tidymart.operators.dedupe import dedupe_by_key, first_row_per_key, latest_row_per_key
 from tidymart.operators.relational import enrich
@@ -31,7 +31,7 @@ def standardize(raw: DataFrame, on_error: str = "raise", keep: Sequence[str] = (
         if c in S.UUID_COLUMNS:
             e = canonical_uuid(c, on_error)
         elif c == "customer_name":
-            e = F.lower(F.col(c))
+            e = lower_text(c)
         elif c == "service":
             e = title_case(c)
         else:
@@ -59,7 +59,7 @@ def keyed(raw: DataFrame, on_error: str = "raise", keep: Sequence[str] = ()) ->
 def finish_staging(df: DataFrame, on_error: str = "raise") -> DataFrame:
     """The rest of the staging projection on ``keyed`` rows: lower-cased customer_name,
     title-cased service and canonical project_ref; other columns pass through."""
-    fixes = {"customer_name": F.lower(F.col("customer_name")), "service": title_case("service"),
+    fixes = {"customer_name": lower_text("customer_name"), "service": title_case("service"),
              "project_ref": canonical_uuid("project_ref", on_error)}
     return df.select(*[fixes[c].alias(c) if c in fixes else F.col(c) for c in df.columns])
 
