@@ -58,20 +58,32 @@ def _batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None
     return write
 
 
-def _start(frame: DataFrame, writer, checkpoint: str, available_now: bool, mode: str = "update") -> StreamingQuery:
+def _start(frame: DataFrame, writer, checkpoint: str, available_now: bool, state_partitions: int | None,
+           mode: str = "update") -> StreamingQuery:
+    """Start the query. ``state_partitions`` sets how many state-store partitions a new query
+    gets (Spark takes the shuffle partition count at first start and keeps it in the checkpoint,
+    so it must be sized to the expected state, not to one batch)."""
     query = frame.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", checkpoint)
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="10 seconds")
-    return query.start()
-
-
-def start_staged_dedupe(stream: DataFrame, output: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+    if state_partitions is None:
+        return query.start()
+    spark = frame.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return query.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def start_staged_dedupe(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Stage the landing stream, keeping the first-synced copy of each engagement key (ties to
     the row that sorts first on the 17 source columns as received); later copies never replace
     it. Keys are canonicalised before the state lookup; the rest of staging follows it."""
     kept = keep_per_key(E.keyed(stream, keep=[S.SYNC_STAMP]), S.KEY, S.SYNC_STAMP, latest=False,
                         ties=S.SOURCE_COLUMNS)
-    return _start(E.finish_staging(kept), _batch_writer(output), checkpoint, available_now)
+    return _start(E.finish_staging(kept), _batch_writer(output), checkpoint, available_now, state_partitions)
 
 
 def read_staged(spark: SparkSession, output: str) -> DataFrame:
@@ -81,14 +93,14 @@ def read_staged(spark: SparkSession, output: str) -> DataFrame:
     return latest_row_per_key(rows, S.KEY, "batch_id", tie_columns=[]).drop("batch_id")
 
 
-def start_fact_upsert(stream: DataFrame, output: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+def start_fact_upsert(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Maintain facts from the landing stream: each key's most recently synced row, cleaned by
     the model rules (strict, so a bad value fails the stream). A late row with an older stamp
     does not change the key's state and is never written."""
     latest = keep_per_key(E.keyed(stream, keep=[S.SYNC_STAMP]), S.KEY, S.SYNC_STAMP, latest=True,
                           ties=S.SOURCE_COLUMNS)
-    return _start(E.finish_staging(latest), _batch_writer(output, _to_facts), checkpoint, available_now)
+    return _start(E.finish_staging(latest), _batch_writer(output, _to_facts), checkpoint, available_now, state_partitions)
 
 
 def _to_facts(batch: DataFrame) -> DataFrame:
@@ -102,13 +114,13 @@ def read_facts(spark: SparkSession, output: str) -> DataFrame:
     return newest.select(*S.CLEANED_COLUMNS, S.SYNC_STAMP)
 
 
-def start_daily_revenue(stream: DataFrame, output: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+def start_daily_revenue(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Keep each key's first-arriving row (as ``start_staged_dedupe``), cleaned, so that daily
     counts and revenue follow; a row arriving months late lands on its own day."""
     kept = keep_per_key(E.keyed(stream, keep=[S.SYNC_STAMP]), S.KEY, S.SYNC_STAMP, latest=False,
                         ties=S.SOURCE_COLUMNS)
-    return _start(E.finish_staging(kept), _batch_writer(output, _to_days), checkpoint, available_now)
+    return _start(E.finish_staging(kept), _batch_writer(output, _to_days), checkpoint, available_now, state_partitions)
 
 
 def _to_days(batch: DataFrame) -> DataFrame:
@@ -125,7 +137,8 @@ def read_daily_revenue(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_quality_monitor(stream: DataFrame, vocabularies: Mapping[str, Sequence[str]], output: str,
-                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                          checkpoint: str, available_now: bool = True,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Count per sync batch (rows sharing a ``_synced_at``): rows, NULL customer ids, dates of no
     known shape, and category values left outside their vocabulary after repair. Late rows for
     an earlier sync update that sync's line."""
@@ -139,7 +152,7 @@ def start_quality_monitor(stream: DataFrame, vocabularies: Mapping[str, Sequence
         F.count_if(F.col("customer_id").isNull()).cast("bigint").alias("n_null_customer_id"),
         F.count_if(date_shape("engagement_date") == F.lit("other")).cast("bigint").alias("n_unknown_date"),
         F.sum(unrepaired).cast("bigint").alias("n_unrepaired"))
-    return _start(counts, _batch_writer(output), checkpoint, available_now)
+    return _start(counts, _batch_writer(output), checkpoint, available_now, state_partitions)
 
 
 def read_quality_monitor(spark: SparkSession, output: str) -> DataFrame:
