@@ -235,3 +235,15 @@ def test_anomaly_scores_follow_exact_medians(spark, medium_dir):
     assert len(rows) == scores.select("project_id", "engagement_id").distinct().count()
     assert all(r["score"] is None or r["score"] >= 0 for r in rows)
     assert all(r["flagged"] == (r["score"] is not None and r["score"] > quality.FLAG_ABOVE) for r in rows)
+
+
+def test_extract_quarantine_summary_matches_python(spark, medium_dir):
+    lines = tables.read_table(spark, medium_dir, "engagement_csv").where(F.col("line_number") > 1).collect()
+    expected = defaultdict(lambda: [0, 0, 0, 0, 0])
+    index = {None: 1, "too_few_fields": 2, "too_many_fields": 3, "bad_quoting": 4}
+    for line in lines:
+        counts = expected[line["file_name"]]
+        counts[0] += 1
+        counts[index[py_fields(line["line"])[1]]] += 1
+    got = {r["file_name"]: list(r)[1:] for r in extracts.extract_quarantine_summary(spark, medium_dir).collect()}
+    assert got == {k: v for k, v in expected.items()}
