@@ -1,13 +1,17 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation with pointer jumping, all in DataFrame joins and aggregations: every node
-starts labelled with itself; each round it takes the smallest label among itself and its
-neighbours, then the label of its label (which halves the remaining path lengths). Each row
-carries its previous label, so the round's output alone tells whether anything changed; rounds
-stop when nothing did. A node's final label is the smallest node in its component. No group is
-ever collected into one task: a component holding a third of all nodes is just many rows that
-share one label value. When the session names a checkpoint folder, each round's labels are
-written there and read back, so the plan does not grow round after round.
+Alternating large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce
+and Beyond", 2014), each a grouping and a join on the edge list:
+
+* large-star: every node links each of its larger neighbours to the smallest of itself and its
+  neighbours;
+* small-star: every node links itself and each of its smaller neighbours to the smallest of them.
+
+The edge set keeps the connectivity of the graph and converges to one star per component,
+centred on the component's smallest node, in O(log^2 n) rounds. No group is ever collected into
+one task: a component holding a third of all nodes is just many edges to one centre. When the
+session names a checkpoint folder, each round's edges are written there and read back, so the
+plan does not grow round after round.
 """
 
 from __future__ import annotations
@@ -18,8 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_ROUNDS = 100
-# Pointer jumps per round (more jumps cost a self-join each and did not cut rounds on id-name chains).
-JUMPS_PER_ROUND = 1
 
 
 class _Rounds:
@@ -42,38 +44,58 @@ class _Rounds:
         return self.spark.read.parquet(path)
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Adjacency (u, v) in both directions from pairs (hi, lo)."""
+    return (pairs.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
+            .unionByName(pairs.select(F.col("lo").alias("u"), F.col("hi").alias("v"))))
+
+
+def _large_star(pairs: DataFrame) -> DataFrame:
+    adjacency = _both_ways(pairs)
+    smallest = adjacency.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return (adjacency.where(F.col("v") > F.col("u")).join(smallest, "u")
+            .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    smallest = pairs.groupBy("hi").agg(F.min("lo").alias("m"))
+    spokes = (pairs.join(smallest, "hi").where(F.col("lo") != F.col("m"))
+              .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+    return spokes.unionByName(smallest.select("hi", F.col("m").alias("lo"))).distinct()
+
+
+def _is_stars(pairs: DataFrame) -> bool:
+    """True when every node is either a centre (only larger neighbours) or a leaf with exactly
+    one neighbour, its centre."""
+    degree = pairs.groupBy("hi").agg(F.count(F.lit(1)).alias("n"))
+    if degree.where(F.col("n") > 1).limit(1).count():
+        return False
+    return pairs.join(degree.select(F.col("hi").alias("lo")), "lo").limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``edges`` has columns (src, dst); ``nodes`` (column ``node``) adds nodes without edges.
-    Returns (node, component). Raises if the labels have not settled after ``max_rounds``.
+    Returns (node, component). Raises if the edges have not settled after ``max_rounds``.
     """
-    links = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-    links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    all_nodes = links.select(F.col("a").alias("node"))
-    if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node").where(F.col("node").isNotNull()))
     rounds = _Rounds(edges.sparkSession)
-    labels = rounds.cut(all_nodes.groupBy("node").agg(F.min("node").alias("label")))
-    links = rounds.cut(links)
-
+    a, b = F.col("src"), F.col("dst")
+    pairs = rounds.cut(edges.where(a.isNotNull() & b.isNotNull() & (a != b))
+                       .select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct())
     for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "label", F.lit(None).cast("string").alias("old"))
-        candidates = labels.select("node", "label", F.col("label").alias("old")).unionByName(offered)
-        jumped = candidates.groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        for _ in range(JUMPS_PER_ROUND):
-            jumped = (jumped.alias("s").join(jumped.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-                      .select(F.col("s.node").alias("node"),
-                              F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
-                              F.col("s.old").alias("old")))
-        jumped = rounds.cut(jumped)
-        labels = jumped.select("node", "label")
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        if _is_stars(pairs):
+            break
+        pairs = rounds.cut(_small_star(_large_star(pairs)))
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    labelled = (pairs.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+                .unionByName(pairs.select(F.col("lo").alias("node"), F.col("lo").alias("component"))))
+    if nodes is not None:
+        alone = nodes.select("node").where(F.col("node").isNotNull())
+        labelled = labelled.unionByName(alone.select("node", F.col("node").alias("component")))
+    return labelled.groupBy("node").agg(F.min("component").alias("component"))
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
