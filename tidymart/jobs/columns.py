@@ -83,37 +83,67 @@ def _outside(value: Column, categories: list[str]) -> Column:
     return value.isNotNull() & ~value.isin(categories)
 
 
+def _category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(column_name, value, n_rows) over the five category columns as repair sees them. Repair
+    rules depend only on the value, so the jobs below repair each distinct value once instead of
+    every row; the counting is a partial aggregation."""
+    df = _landing(spark, data_dir)
+    return labelled_counts(df, _category_inputs(df))
+
+
+def _repair_by_column(value: Column, vocab: dict[str, list[str]], max_distance: int) -> Column:
+    """Repair ``value`` against the vocabulary of the row's ``column_name``."""
+    fixed = None
+    for c in S.CATEGORY_COLUMNS:
+        hit = F.col("column_name") == F.lit(c)
+        repaired = repair_category(value, vocab[c], max_distance)
+        fixed = F.when(hit, repaired) if fixed is None else fixed.when(hit, repaired)
+    return fixed
+
+
+def _outside_by_column(value: Column, vocab: dict[str, list[str]]) -> Column:
+    outside = None
+    for c in S.CATEGORY_COLUMNS:
+        hit = F.col("column_name") == F.lit(c)
+        outside = F.when(hit, _outside(value, vocab[c])) if outside is None else outside.when(hit, _outside(value, vocab[c]))
+    return outside
+
+
 def out_of_vocabulary_values(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
     """Category values still outside their vocabulary after repair, per column, with row counts."""
     vocab = S.column_vocabularies(tables.vocabularies(spark, data_dir))
-    df = _landing(spark, data_dir)
-    inputs = _category_inputs(df)
-    repaired = {c: repair_category(inputs[c], vocab[c], max_distance) for c in S.CATEGORY_COLUMNS}
-    counts = labelled_counts(df, {c: F.when(_outside(e, vocab[c]), e) for c, e in repaired.items()})
-    return counts.where(F.col("value").isNotNull())
+    counts = _category_value_counts(spark, data_dir).where(F.col("value").isNotNull())
+    fixed = counts.select("column_name", _repair_by_column(F.col("value"), vocab, max_distance).alias("value"), "n_rows")
+    return (fixed.where(_outside_by_column(F.col("value"), vocab))
+            .groupBy("column_name", "value").agg(F.sum("n_rows").cast("bigint").alias("n_rows")))
 
 
 def category_repair_threshold_sweep(spark: SparkSession, data_dir: str,
                                     bounds: tuple[int, ...] = (1, 2, 3, 4)) -> DataFrame:
     """For each edit-distance bound and category column: values present, values repair
-    changes, and values left outside the vocabulary. All bounds are counted in one scan."""
+    changes, and values left outside the vocabulary. Distinct values are counted first (a
+    partial aggregation), so repairs run once per distinct value and bound, not once per row."""
     vocab = S.column_vocabularies(tables.vocabularies(spark, data_dir))
-    df = _landing(spark, data_dir)
-    inputs = _category_inputs(df)
-    aggs, rows = [], []
-    for bound in bounds:
-        for c in S.CATEGORY_COLUMNS:
-            value = inputs[c]
-            fixed = repair_category(value, vocab[c], bound)
-            tag = f"{c}_{bound}"
-            aggs += [F.count_if(value.isNotNull() & (fixed != value)).alias(f"__chg_{tag}"),
-                     F.count_if(_outside(fixed, vocab[c])).alias(f"__out_{tag}")]
-            rows.append(F.struct(F.lit(bound).alias("max_distance"), F.lit(c).alias("column_name"),
-                                 F.col(f"__n_{c}").cast("bigint").alias("n_values"),
-                                 F.col(f"__chg_{tag}").cast("bigint").alias("n_changed"),
-                                 F.col(f"__out_{tag}").cast("bigint").alias("n_unrepaired")))
-    aggs += [F.count_if(inputs[c].isNotNull()).alias(f"__n_{c}") for c in S.CATEGORY_COLUMNS]
-    return df.agg(*aggs).select(F.explode(F.array(*rows)).alias("__r")).select("__r.*")
+    counts = _category_value_counts(spark, data_dir).where(F.col("value").isNotNull())
+    swept = counts.select("column_name", "value", "n_rows",
+                          F.explode(F.array(*[F.lit(b) for b in bounds])).alias("max_distance"))
+    fixed = None
+    for b in bounds:
+        hit = F.col("max_distance") == F.lit(b)
+        repaired = _repair_by_column(F.col("value"), vocab, b)
+        fixed = F.when(hit, repaired) if fixed is None else fixed.when(hit, repaired)
+    swept = swept.withColumn("fixed", fixed)
+    n = F.col("n_rows")
+    sums = (swept.groupBy(F.col("max_distance").cast("int").alias("max_distance"), "column_name")
+            .agg(F.sum(n).alias("n_values"),
+                 F.sum(F.when(F.col("fixed") != F.col("value"), n).otherwise(0)).alias("n_changed"),
+                 F.sum(F.when(_outside_by_column(F.col("fixed"), vocab), n).otherwise(0)).alias("n_unrepaired")))
+    # Every bound and column gets a line, also when a column holds no values at all.
+    grid = spark.createDataFrame([(b, c) for b in bounds for c in S.CATEGORY_COLUMNS],
+                                 "max_distance int, column_name string")
+    return grid.join(sums, ["max_distance", "column_name"], "left").select(
+        "max_distance", "column_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_values", "n_changed", "n_unrepaired")])
 
 
 _PARSED = ["customer_name", "engagement_date", "employee_count", "revenue", "revenue_usd", "client_revenue"]
