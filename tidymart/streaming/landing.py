@@ -23,6 +23,7 @@ from tidymart.functions.dates import date_shape
 from tidymart.functions.text import title_case
 from tidymart.operators.dedupe import latest_row_per_key
 from tidymart.plans import engagement as E
+from tidymart.sources import publish as P
 
 
 def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -114,6 +115,14 @@ def read_facts(spark: SparkSession, output: str) -> DataFrame:
     return newest.select(*S.CLEANED_COLUMNS, S.SYNC_STAMP)
 
 
+def compact_facts(spark: SparkSession, output: str, name: str, layer: str | None = "marts",
+                  env: str = "dev") -> str:
+    """Publish the fact table maintained by ``start_fact_upsert`` as a stored catalog table (one
+    row per key), replacing the previous version by a swap; returns the table name. Run it when
+    the stream stops or on a schedule: the stream itself only appends per-batch changes."""
+    return P.publish_table(spark, read_facts(spark, output), name, layer, env)
+
+
 def start_daily_revenue(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Keep each key's first-arriving row (as ``start_staged_dedupe``), cleaned, so that daily
