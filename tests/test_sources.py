@@ -218,3 +218,16 @@ def test_pipeline_from_raw_files(spark, scratch):
     assert rows[("mart", "not_null:project_id")] == (0, "pass")
     mart = spark.table(P.quote(f"{env}_marts", "project_engagement")).collect()
     assert len(mart) == 1 and mart[0]["dim_project_id"] == "dddddddd-dddd-dddd-dddd-dddddddddddd"
+
+
+def test_pipeline_stops_after_a_staged_error(spark):
+    env = f"t{uuid.uuid4().hex[:6]}"
+    rows = [dict(zip(S.SOURCE_COLUMNS, GOOD[0])), {**dict(zip(S.SOURCE_COLUMNS, GOOD[0])), "project_id": None}]
+    landing_df = spark.createDataFrame([tuple(r[c] for c in S.SOURCE_COLUMNS) for r in rows], S.SOURCE_SCHEMA)
+    projects = spark.createDataFrame([], S.DIM_PROJECT_SCHEMA)
+    report = {(r["model"], r["check_name"]): (r["failures"], r["status"]) for r in
+              pipeline.run_pipeline(spark, landing_df, projects, env).collect()}
+    assert report[("staged", "not_null:project_id")] == (1, "error")
+    assert {v for k, v in report.items() if k[0] != "staged"} == {(None, "skipped")}
+    assert not P.table_exists(spark, f"{env}_marts", pipeline.FACT_TABLE)
+    assert [t.name for t in spark.catalog.listTables(f"{env}_marts") if not t.isTemporary] == []

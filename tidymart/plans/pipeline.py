@@ -2,8 +2,9 @@
 
 The staged and cleaned models are views; the fact table and the mart are stored tables. Stored
 tables are written under a side name and checked there, and only swapped in when no check is at
-'error' (warnings do not block). The cleaned model's checks are evaluated on the fact side table,
-which holds exactly the cleaned rows, so the cleaning runs once for both.
+'error' (warnings do not block). The staged and cleaned models' checks are evaluated on the fact
+side table, which holds exactly the cleaned rows (and the staged keys and customer-id NULLs), so
+deduplication and cleaning run once for all of them.
 """
 
 from __future__ import annotations
@@ -71,16 +72,21 @@ def run_pipeline(spark: SparkSession, landing: DataFrame, projects: DataFrame, e
     staging_checks, typed_checks = E.staging_checks(), E.typed_checks(vocabularies)
 
     view = P.publish_view(spark, E.stage(landing), STAGED_VIEW, "staging", env)
-    if not report.add("staged", run_checks(spark.table(view), staging_checks)):
-        for model in ("cleaned", "facts", "mart"):
-            report.skip(model, typed_checks)
-        return report.to_df(spark)
-
     cleaned_view = P.publish_view(spark, E.clean(spark.table(view), vocabularies), CLEANED_VIEW,
                                   "intermediate", env)
     fact_schema = P.schema_name("marts", env)
+    # One deduplication pass serves every model: the cleaned rows are written once as the fact
+    # side copy, and the staged checks read it too, since cleaning keeps the staged keys and the
+    # NULLs of customer_id unchanged (a value that does not cast fails the job instead).
     fact_side = P.write_side_table(spark, spark.table(cleaned_view), fact_schema, FACT_TABLE)
-    fact_checks = run_checks(spark.table(fact_side.qualified_side), typed_checks).collect()
+    side = spark.table(fact_side.qualified_side)
+    if not report.add("staged", run_checks(side, staging_checks)):
+        P.discard(spark, fact_side)
+        for model in ("cleaned", "facts", "mart"):
+            report.skip(model, typed_checks)
+        return report.to_df(spark)
+
+    fact_checks = run_checks(side, typed_checks).collect()
     if not report.add("cleaned", fact_checks):
         P.discard(spark, fact_side)
         for model in ("facts", "mart"):
