@@ -231,3 +231,12 @@ def test_pipeline_stops_after_a_staged_error(spark):
     assert {v for k, v in report.items() if k[0] != "staged"} == {(None, "skipped")}
     assert not P.table_exists(spark, f"{env}_marts", pipeline.FACT_TABLE)
     assert [t.name for t in spark.catalog.listTables(f"{env}_marts") if not t.isTemporary] == []
+
+
+def test_sql_view_shows_the_table_after_a_swap(spark):
+    env = f"t{uuid.uuid4().hex[:6]}"
+    table = P.publish_table(spark, spark.createDataFrame([(1,), (2,)], "v int"), "numbers", "marts", env)
+    view = P.publish_sql_view(spark, f"SELECT v * 10 AS v FROM {table}", "tens", "marts", env)
+    assert sorted(r["v"] for r in spark.table(view).collect()) == [10, 20]
+    P.publish_table(spark, spark.createDataFrame([(3,)], "v int"), "numbers", "marts", env)
+    assert [r["v"] for r in spark.table(view).collect()] == [30]
