@@ -240,3 +240,15 @@ def test_sql_view_shows_the_table_after_a_swap(spark):
     assert sorted(r["v"] for r in spark.table(view).collect()) == [10, 20]
     P.publish_table(spark, spark.createDataFrame([(3,)], "v int"), "numbers", "marts", env)
     assert [r["v"] for r in spark.table(view).collect()] == [30]
+
+
+def test_read_csv_fails_fast_and_keeps_empty_text(spark, scratch):
+    from tidymart.sources.csv_files import read_csv
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "abc"])
+    _write(scratch, "ok.csv", ["a,b,c", '1,"x, y",3', ',"",z'])
+    assert [tuple(r) for r in read_csv(spark, f"{scratch}/ok.csv", schema).collect()] == \
+        [("1", "x, y", "3"), (None, "", "z")]
+    _write(scratch, "bad.csv", ["a,b,c", "1,2"])
+    with pytest.raises(Exception):
+        read_csv(spark, f"{scratch}/bad.csv", schema).collect()
+    assert [tuple(r) for r in read_csv(spark, f"{scratch}/bad.csv", schema, strict=False).collect()] == [("1", "2", None)]

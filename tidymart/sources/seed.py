@@ -16,25 +16,7 @@ from pyspark.sql import types as T
 
 from tidymart.functions._util import fail_or_null
 from tidymart.functions.text import canonical_uuid
-
-# A character that never appears in the data, used as the reader's NULL marker so that
-# unquoted empty fields (NULL) and quoted empty fields (empty text) stay apart.
-_NULL_MARKER = "\u0000"
-
-
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the header line of the CSV file(s) at ``path``."""
-    return spark.read.option("header", True).option("enforceSchema", False).csv(path).columns
-
-
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = False,
-                  mode: str = "FAILFAST") -> DataFrame:
-    """The CSV file(s) at ``path`` as text columns named by ``columns`` (the header order)."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
-            .option("nullValue", _NULL_MARKER).option("multiLine", multi_line).option("mode", mode)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+from tidymart.sources.csv_files import csv_header, read_csv_text
 
 
 def cast_strict(col: Column, dtype: T.DataType, name: str, on_error: str = "raise") -> Column:
