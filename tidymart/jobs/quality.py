@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidymart import schemas as S
 from tidymart.functions.numbers import cast_int
+from tidymart.jobs import duckdb_rules as D
 from tidymart.functions.text import lower_text, normalize_customer_name
 from tidymart.operators.graph import component_sizes, connected_components
 from tidymart.plans import engagement as E
@@ -116,3 +117,18 @@ def revenue_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         *S.KEY, "customer_id", "service", "revenue",
         F.col("service_score"), F.col("customer_id_score").alias("customer_score"), F.col("project_id_score").alias("project_score"),
         score.alias("score"), F.coalesce(score > F.lit(FLAG_ABOVE), F.lit(False)).alias("flagged"))
+
+
+# --- Reference SQL (DuckDB) --------------------------------------------------------------------
+
+# Components by recursive reachability: quadratic in component size, so only a check on small
+# tables, where it states the result exactly.
+CUSTOMER_IDENTITY_RESOLUTION_SQL = (
+    f"WITH RECURSIVE r AS (SELECT 'id:' || CAST({D.integer('customer_id')} AS VARCHAR) AS i, "
+    f"'name:' || {D.customer_name('lower(customer_name)')} AS n FROM engagement_metrics), "
+    "nodes AS (SELECT i AS node FROM r WHERE i IS NOT NULL UNION SELECT n FROM r WHERE n IS NOT NULL), "
+    "edges AS (SELECT i AS a, n AS b FROM r WHERE i IS NOT NULL AND n IS NOT NULL "
+    "UNION SELECT n, i FROM r WHERE i IS NOT NULL AND n IS NOT NULL), "
+    "reach(node, other) AS (SELECT node, node FROM nodes UNION "
+    "SELECT reach.node, edges.b FROM reach JOIN edges ON edges.a = reach.other) "
+    "SELECT node, min(other) AS component, count(*) AS component_size FROM reach GROUP BY node")
