@@ -229,3 +229,44 @@ def typed_checks(relation: str) -> list[tuple[str, str, int | None, int]]:
 
 def landing_columns() -> str:
     return cols(S.SOURCE_COLUMNS + [S.SYNC_STAMP])
+
+
+# --- CSV extract lines -------------------------------------------------------------------------
+
+_FIELD_AT_START = r'^("(?:[^"]|"")*"|[^,"]*)'
+
+
+def csv_lines(table: str = "engagement_csv") -> str:
+    """Data lines of the extracts split into fields by a recursive tokenizer: (file_name,
+    line_number, line, reason, vals), vals holding the unquoted fields (NULL for unquoted empty)."""
+    tokens = (
+        f"tok AS (SELECT file_name, line_number, line, line AS rest, []::VARCHAR[] AS fields, 0 AS state "
+        f"FROM {table} WHERE line_number > 1 UNION ALL "
+        "SELECT file_name, line_number, line, substr(rest, length(f) + 2), list_append(fields, f), "
+        "CASE WHEN substr(rest, length(f) + 1, 1) = ',' THEN 0 WHEN length(rest) = length(f) THEN 1 ELSE 2 END "
+        f"FROM (SELECT *, regexp_extract(rest, '{_FIELD_AT_START}', 1) AS f FROM tok WHERE state = 0))")
+    unquote = ("lambda f: CASE WHEN starts_with(f, '\"') THEN replace(substr(f, 2, length(f) - 2), '\"\"', '\"') "
+               "WHEN f = '' THEN NULL ELSE f END")
+    parsed = (
+        "SELECT file_name, line_number, line, CASE WHEN state = 2 THEN 'bad_quoting' "
+        "WHEN len(fields) < 17 THEN 'too_few_fields' WHEN len(fields) > 17 THEN 'too_many_fields' END AS reason, "
+        f"list_transform(fields, {unquote}) AS vals FROM tok WHERE state <> 0")
+    return tokens, parsed
+
+
+def csv_rows(table: str = "engagement_csv") -> str:
+    """WITH RECURSIVE prefix defining ``parsed`` (all data lines) and ``ok_rows`` (good lines as
+    file_name, line_number and the 17 source columns)."""
+    tokens, parsed = csv_lines(table)
+    fields = ", ".join(f"vals[{i + 1}] AS {c}" for i, c in enumerate(S.SOURCE_COLUMNS))
+    return (f"WITH RECURSIVE {tokens}, parsed AS ({parsed}), "
+            f"ok_rows AS (SELECT file_name, line_number, {fields} FROM parsed WHERE reason IS NULL) ")
+
+
+def amount_thousands(x: str) -> str:
+    t = f"trim({x})"
+    number = r"-?[0-9]+(\.[0-9]+)?"
+    valid = rf"regexp_full_match({t}, '\$?{number}|{number} *USD|{number}k')"
+    value = f"TRY_CAST(regexp_extract({t}, '{number}', 0) AS DECIMAL(28,16))"
+    scale = f"CASE WHEN ends_with({t}, 'k') THEN 1000 ELSE 1 END"
+    return f"(CASE WHEN {valid} THEN TRY_CAST({value} * {scale} AS DECIMAL(12,2)) END)"

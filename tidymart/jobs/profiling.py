@@ -321,3 +321,14 @@ SYNC_LAG_DISTRIBUTION_SQL = (
     "WHEN lag <= 7 THEN '2-7' WHEN lag <= 30 THEN '8-30' WHEN lag <= 90 THEN '31-90' ELSE '91+' END AS lag_bucket, "
     f"count(*) AS n_rows FROM (SELECT date_diff('day', {D.date('engagement_date')}, "
     "CAST(timezone('UTC', _synced_at) AS DATE)) AS lag FROM engagement_metrics) GROUP BY 1")
+
+
+def _declared_rows() -> str:
+    declared = {"staged": S.STAGED_SCHEMA, "cleaned": S.CLEANED_SCHEMA, "facts": S.FACT_SCHEMA, "mart": S.mart_schema()}
+    return ", ".join(f"('{model}', '{f.name}', {i}, '{f.dataType.simpleString()}', '{f.dataType.simpleString()}', true)"
+                     for model, schema in declared.items() for i, f in enumerate(schema.fields, start=1))
+
+
+# Correct models have exactly their declared columns, in order, with their declared types.
+MODEL_SCHEMA_CHECK_SQL = ("SELECT model, column_name, CAST(position AS INTEGER) AS position, expected_type, actual_type, ok "
+                          f"FROM (VALUES {_declared_rows()}) t(model, column_name, position, expected_type, actual_type, ok)")
