@@ -10,6 +10,7 @@ from tidymart.functions.numbers import cast_int
 from tidymart.jobs import duckdb_rules as D
 from tidymart.functions.text import lower_text, normalize_customer_name
 from tidymart.operators.graph import component_sizes, connected_components
+from tidymart.operators.materialize import materialize
 from tidymart.plans import engagement as E
 from tidymart.sources import tables
 
@@ -60,6 +61,9 @@ def near_duplicate_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
         "comments_key", F.lower(F.trim(F.regexp_replace("comments", r"\s+", " "))))
     facts = facts.withColumn("__node", F.concat_ws("/", F.coalesce("project_id", F.lit("")),
                                                    F.coalesce("engagement_id", F.lit(""))))
+    # Every blocking key and the final lookup read the facts; compute them once.
+    facts = materialize(facts.select("__node", *S.KEY, *{c for cols in NEAR_DUPLICATE_KEYS.values() for c in cols}),
+                        "near-duplicate-facts")
     edges = None
     for name, cols in NEAR_DUPLICATE_KEYS.items():
         block = _key_text(cols)
@@ -103,7 +107,9 @@ def revenue_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     the engagement's group, when the group has at least five amounts and a non-zero spread.
     ``score`` is the largest level score; ``flagged`` marks scores above 3.5.
     """
-    facts = E.latest_facts(tables.landing(spark, data_dir)).select(*S.KEY, "customer_id", "service", "revenue")
+    # Each level reads the facts three times; compute the narrow projection once.
+    facts = materialize(E.latest_facts(tables.landing(spark, data_dir))
+                        .select(*S.KEY, "customer_id", "service", "revenue"), "anomaly-facts")
     scored = facts
     for level in SCORE_LEVELS:
         stats = _robust_scores(facts, level)

@@ -16,32 +16,23 @@ plan does not grow round after round.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidymart.operators.materialize import materialize
+
 MAX_ROUNDS = 100
 
 
 class _Rounds:
-    """Writes each round's table under a fresh folder of the session's checkpoint directory and
-    reads it back, which cuts the plan's lineage; without a checkpoint directory the plan is
-    kept (and recomputed from its inputs when an executor is lost)."""
+    """Writes each round's edges under the session's checkpoint directory and reads them back
+    (see ``operators.materialize``); without one the plan is kept."""
 
     def __init__(self, spark):
-        base = spark.sparkContext.getCheckpointDir()
         self.spark = spark
-        self.folder = f"{base.rstrip('/')}/components-{uuid.uuid4().hex}" if base else None
-        self.count = 0
 
     def cut(self, df: DataFrame) -> DataFrame:
-        if self.folder is None:
-            return df
-        self.count += 1
-        path = f"{self.folder}/{self.count}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return materialize(df, "components")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
