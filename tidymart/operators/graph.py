@@ -57,11 +57,13 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 
 def _is_stars(pairs: DataFrame) -> bool:
     """True when every node is either a centre (only larger neighbours) or a leaf with exactly
-    one neighbour, its centre."""
-    degree = pairs.groupBy("hi").agg(F.count(F.lit(1)).alias("n"))
-    if degree.where(F.col("n") > 1).limit(1).count():
-        return False
-    return pairs.join(degree.select(F.col("hi").alias("lo")), "lo").limit(1).count() == 0
+    one neighbour, its centre. One aggregation: per node, edges where it is the larger end and
+    edges where it is the smaller end."""
+    ends = pairs.select(F.explode(F.array(
+        F.struct(F.col("hi").alias("node"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo")),
+        F.struct(F.col("lo").alias("node"), F.lit(0).alias("as_hi"), F.lit(1).alias("as_lo")))).alias("e"))
+    per_node = ends.groupBy("e.node").agg(F.sum("e.as_hi").alias("hi"), F.sum("e.as_lo").alias("lo"))
+    return per_node.where((F.col("hi") > 1) | ((F.col("hi") > 0) & (F.col("lo") > 0))).limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
