@@ -160,3 +160,12 @@ def test_labelled_counts(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), (None, 3)], "x string, y int")
     out = rows_of(P.labelled_counts(df, {"x": F.col("x")}))
     assert out == [("x", None, 1), ("x", "a", 2)]
+
+
+def test_materialize_writes_once_under_the_checkpoint_folder(spark):
+    from tidymart.operators.materialize import materialize
+    df = spark.range(5).withColumn("sq", F.col("id") * F.col("id"))
+    kept = materialize(df, "squares")
+    assert sorted(r["sq"] for r in kept.collect()) == [0, 1, 4, 9, 16]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "squares-" in plan and "Range" not in plan
