@@ -169,3 +169,12 @@ def test_materialize_writes_once_under_the_checkpoint_folder(spark):
     assert sorted(r["sq"] for r in kept.collect()) == [0, 1, 4, 9, 16]
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "squares-" in plan and "Range" not in plan
+
+
+def test_dedupe_and_latest_are_idempotent(spark):
+    df = spark.createDataFrame([("k", "b", 2), ("k", "a", 2), ("j", None, 1), ("j", None, 1), (None, "x", 3)],
+                               "k string, v string, t int")
+    once = dedupe_by_key(df, ["k"])
+    assert rows_of(dedupe_by_key(once, ["k"])) == rows_of(once)
+    latest = latest_row_per_key(df, ["k"], "t")
+    assert rows_of(latest_row_per_key(latest, ["k"], "t")) == rows_of(latest)
