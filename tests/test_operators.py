@@ -178,3 +178,10 @@ def test_dedupe_and_latest_are_idempotent(spark):
     assert rows_of(dedupe_by_key(once, ["k"])) == rows_of(once)
     latest = latest_row_per_key(df, ["k"], "t")
     assert rows_of(latest_row_per_key(latest, ["k"], "t")) == rows_of(latest)
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch):
+    from tidymart.__main__ import available_jobs, main
+    assert {"project_engagement_mart", "engagement_end_to_end", "key_profile"} <= set(available_jobs())
+    main(["key_profile", small_dir, "--output", f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").count() == 3
