@@ -247,3 +247,12 @@ def test_extract_quarantine_summary_matches_python(spark, medium_dir):
         counts[index[py_fields(line["line"])[1]]] += 1
     got = {r["file_name"]: list(r)[1:] for r in extracts.extract_quarantine_summary(spark, medium_dir).collect()}
     assert got == {k: v for k, v in expected.items()}
+
+
+def test_key_lookup_with_explicit_lists(spark, small_dir):
+    rows = tables.landing(spark, small_dir).select("project_id", "engagement_id").collect()
+    projects = sorted({r["project_id"] for r in rows if r["project_id"]})[:3]
+    engagements = sorted({r["engagement_id"] for r in rows if r["project_id"] in projects})[:4]
+    expected = sum(1 for r in rows if r["project_id"] in projects and r["engagement_id"] in engagements)
+    got = profiling.engagement_key_lookup(spark, small_dir, projects, engagements)
+    assert got.count() == expected > 0 and len(got.columns) == 18
