@@ -252,3 +252,12 @@ def test_read_csv_fails_fast_and_keeps_empty_text(spark, scratch):
     with pytest.raises(Exception):
         read_csv(spark, f"{scratch}/bad.csv", schema).collect()
     assert [tuple(r) for r in read_csv(spark, f"{scratch}/bad.csv", schema, strict=False).collect()] == [("1", "2", None)]
+
+
+def test_schema_drift_reports_dropped_columns(spark):
+    schema = f"t{uuid.uuid4().hex[:6]}"
+    landing.full_refresh(spark, spark.createDataFrame([("a", 1, "x")], "k string, v int, old string"), schema, "land")
+    drift = landing.full_refresh(spark, spark.createDataFrame([("b", 2)], "k string, v int"), schema, "land",
+                                 propagate_drift=True)
+    assert drift.dropped == ("old",) and drift.added == ()
+    assert spark.table(P.quote(schema, "land")).columns == ["k", "v"]
