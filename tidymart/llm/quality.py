@@ -40,9 +40,10 @@ def statistics(text: bytes | None) -> list[float]:
         return [0.0] * len(STATISTICS)
     lines = text.split(b"\n")
     letters = len(text) - text.count(b" ")
-    shares = [(len(text) - len(text.translate(None, chars))) / letters for chars in CLASSES.values()]
-    return [log1p(len(text)), log1p(len(found)), letters / len(found), len(set(found)) / len(found) ** 0.9,
-            len(set(lines)) / len(lines), log1p(len(text) / len(lines)), text.count(b". ") / len(found), *shares]
+    # The constants below keep single marks in short texts from looking like a habit.
+    shares = [(len(text) - len(text.translate(None, chars))) / (letters + 20) for chars in CLASSES.values()]
+    return [log1p(len(text)), log1p(len(found)), (letters + 20) / (len(found) + 4), (len(set(found)) + 4) / (len(found) + 4) ** 0.9,
+            len(set(lines)) / len(lines), log1p(len(text) / len(lines)), text.count(b". ") / (len(found) + 4), *shares]
 
 
 def text_statistics(text: Column) -> Column:
