@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidymart.llm.texts import slices
 from tidymart.llm.tokens import encode, load_tokenizer
 
 SENTENCE_PENALTY = 8  # a cut at a sentence end weighs as much as so many padding tokens
@@ -110,7 +111,7 @@ def pack(docs: DataFrame, tokenizer: str, *, id_column: str = "doc_id", text_col
             return out
 
         id_kind = None
-        for batch in batches:
+        for batch in slices(batches):
             id_kind = batch.schema.field("id").type
             found = [encode(encoder, text) for text in batch.column("text").to_pylist()]
             if found:

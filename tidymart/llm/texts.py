@@ -29,6 +29,16 @@ def words(text: bytes | None, table: bytes = ALNUM_WORDS) -> list[bytes]:
     return text.translate(table).split() if text else []
 
 
+SLICE_ROWS = 512  # texts handled at once in Python, which bounds the memory of its objects
+
+
+def slices(batches: Iterator) -> Iterator:
+    """Arrow arrays or record batches in slices of at most SLICE_ROWS rows."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+
+
 def map_texts(text: Column, returns: str, prepare: Callable[[], Callable[[list], Iterable]]) -> Column:
     """Apply a Python function to the values of ``text``, given as UTF-8 bytes or None.
 
@@ -41,7 +51,7 @@ def map_texts(text: Column, returns: str, prepare: Callable[[], Callable[[list],
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
-        for batch in batches:
+        for batch in slices(batches):
             found = list(function(batch.to_pylist()))
             if pa.types.is_struct(arrow_type):
                 columns = zip(*found) if found else [()] * arrow_type.num_fields
