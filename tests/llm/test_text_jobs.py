@@ -12,7 +12,7 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from tidymart.llm import queries
+from tidymart.llm import queries, token_shards
 from tidymart.sources.tables import read_table
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -179,24 +179,20 @@ def test_article_texts(spark, tables_root):
         assert (got[page.page_id].text, got[page.page_id].n_chars) == (text, len(text))
 
 
-def test_training_shards_hold_every_token_in_the_order_of_the_index(spark, data_dir, scratch):
-    from tidymart.llm import token_shards
-
-    docs = read_table(spark, data_dir, "documents")
-    index = token_shards.write_training_shards(docs, queries.tokenizer(), f"{scratch}/shards", key=1, length=256, shard_records=100)
-    entries = {r.slot: r for r in index.collect()}
-    assert sorted(entries) == list(range(len(entries)))
-    read = {r.slot: r.tokens for r in token_shards.read_training_shards(spark, f"{scratch}/shards", length=256, shard_records=100).collect()}
-    assert sorted(read) == sorted(entries)
+def test_training_shards_hold_every_token(spark, data_dir, scratch):
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    index = token_shards.write_training_shards(docs, queries.tokenizer(), f"{scratch}/shards", key=1, length=256, shard_places=300)
+    read = {r.slot: r for r in token_shards.read_training_shards(spark, f"{scratch}/shards", length=256).collect()}
+    assert sorted(read) == list(range(len(read))) and len({r.shard for r in read.values()}) > 3
+    assert {tuple(r) for r in index.collect()} == {tuple(r)[:-1] for r in read.values()}
     encoder = token_shards.load_tokenizer(queries.tokenizer())
-    tokens = sum(len(encoder.encode_ordinary(d.text or "")) + 1 for d in docs.collect())
-    assert sum(r.n_tokens for r in entries.values()) == tokens
-    texts = {d.doc_id: d.text or "" for d in docs.collect()}
-    for slot, row in entries.items():
-        text = encoder.decode(np.frombuffer(read[slot], "<u2")[:row.n_tokens].tolist()).strip("�")
-        assert text.split("!")[0] in texts[row.doc_ids[0]] + "!"
-    late = token_shards.read_training_shards(spark, f"{scratch}/shards", start=150, length=256, shard_records=100)
-    assert {r.slot for r in late.collect()} == {s for s in entries if s >= 150}
+    ids = {d.doc_id: encoder.encode_ordinary(d.text or "") + [0] for d in docs.collect()}
+    assert sum(r.n_tokens for r in read.values()) == sum(map(len, ids.values()))
+    for row in read.values():
+        expected = ids[row.doc_id][row.start:row.start + row.n_tokens]
+        assert expected and np.frombuffer(row.tokens, "<u2")[:len(expected)].tolist() == expected
+    late = token_shards.read_training_shards(spark, f"{scratch}/shards", start=150, length=256)
+    assert {r.slot for r in late.collect()} == {slot for slot in read if slot >= 150}
 
 
 def test_pipeline_stages_keep_clean_documents(spark, data_dir):
