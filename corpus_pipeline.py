@@ -21,8 +21,7 @@ from tidymart.sources.tables import read_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     statistics = quality.text_statistics(F.col("text"))
-    known = docs.join(read_table(spark, data_dir, "labels").select("doc_id").distinct(), "doc_id", "left_semi")
-    model = train_quality(spark, data_dir, known.select(F.col("doc_id").alias("id"), statistics.alias("statistics")))
+    model = train_quality(spark, data_dir, docs.select(F.col("doc_id").alias("id"), statistics.alias("statistics")))
     return docs.where(model.score(statistics) >= 0.5)
 
 

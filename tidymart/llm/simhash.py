@@ -131,7 +131,7 @@ def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_col
                                                   digest.alias("digest")).alias("row_key"),
                                          simhash(F.col(text_column), shingle_words).alias("fingerprint")), "signatures")
     kept = (signatures.join(fingerprint_groups(signatures, max_distance), "fingerprint")
-            .groupBy("root").agg(F.min("row_key").alias("kept")).select("kept.id", "kept.digest"))
-    keyed = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("row_id"), digest.alias("row_digest"))
-    return (keyed.join(kept, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_digest") == F.col("digest")))
-            .dropDuplicates(["row_id", "row_digest"]).select("row.*"))
+            .groupBy("root").agg(F.min("row_key").alias("kept")).select(F.struct("kept.id", "kept.digest").alias("key")))
+    # One key column, so that joining and removing repeated rows share one shuffle.
+    keyed = docs.select(F.struct("*").alias("row"), F.struct(F.col(id_column).alias("id"), digest.alias("digest")).alias("key"))
+    return keyed.join(kept, "key").dropDuplicates(["key"]).select("row.*")
