@@ -111,3 +111,34 @@ def test_stream_csv_ingest_reads_each_file_once(spark, scratch):
                  XS.read_ingested(spark, f"{scratch}/landing", f"{scratch}/quarantine").collect())
     assert out == [("e1.csv", 2, "ok", None), ("e1.csv", 3, "quarantined", "too_few_fields"),
                    ("e2.csv", 2, "ok", None), ("e2.csv", 3, "ok", None)]
+
+
+def _age(folder, days):
+    """Date every file in ``folder`` so many days back."""
+    import pathlib
+    import time
+    for path in pathlib.Path(folder).rglob("*"):
+        if path.is_file():
+            os.utime(path, (time.time() - days * 86400,) * 2)
+
+
+def test_streams_read_files_that_are_older_than_those_before(spark, scratch):
+    first, late = _landing_rows()
+    spark.createDataFrame(first, S.LANDING_SCHEMA).write.parquet(f"{scratch}/rows/part=1")
+    LS.start_fact_upsert(LS.landing_stream(spark, f"{scratch}/rows"), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    spark.createDataFrame(late, S.LANDING_SCHEMA).write.parquet(f"{scratch}/rows/part=2")
+    _age(f"{scratch}/rows/part=2", 30)
+    LS.start_fact_upsert(LS.landing_stream(spark, f"{scratch}/rows"), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    everything = spark.createDataFrame(first + late, S.LANDING_SCHEMA)
+    assert sorted(map(tuple, LS.read_facts(spark, f"{scratch}/out").collect())) == sorted(map(tuple, E.latest_facts(everything).collect()))
+
+    lines = [",".join(S.SOURCE_COLUMNS), ",".join(["a" * 32] * 2 + ["1"] * 15)]
+    for name, days in (("new", 0), ("old", 30)):
+        os.makedirs(f"{scratch}/files", exist_ok=True)
+        with open(f"{scratch}/files/{name}.csv", "w") as file:
+            file.write("\n".join(lines) + "\n")
+        if days:
+            import time
+            os.utime(f"{scratch}/files/{name}.csv", (time.time() - days * 86400,) * 2)
+        XS.start_csv_ingest(spark, f"{scratch}/files", f"{scratch}/l", f"{scratch}/q", f"{scratch}/ck2").awaitTermination()
+    assert sorted(r["file_name"] for r in spark.read.parquet(f"{scratch}/l").collect()) == ["new.csv", "old.csv"]

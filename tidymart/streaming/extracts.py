@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidymart import schemas as S
 from tidymart.sources.csv_extract import number_lines, parse_lines
+from tidymart.streaming.landing import ANY_AGE
 
 
 def start_csv_ingest(spark: SparkSession, folder: str, landing: str, quarantine: str, checkpoint: str,
@@ -22,7 +23,7 @@ def start_csv_ingest(spark: SparkSession, folder: str, landing: str, quarantine:
     """Watch ``folder`` for ``*.csv`` extracts; good rows go to ``landing``, malformed lines
     (with their text and reason) to ``quarantine``, and, when ``summary`` is given, one line per
     file with its counts of good and malformed lines by reason (a file is read in one batch)."""
-    stream = (spark.readStream.format("text").option("pathGlobFilter", "*.csv")
+    stream = (spark.readStream.format("text").option("pathGlobFilter", "*.csv").option("maxFileAge", ANY_AGE)
               .option("maxFilesPerTrigger", str(max_files_per_trigger)).load(folder)
               .select(F.col("_metadata.file_path").alias("__path"), F.col("_metadata.file_name").alias("file_name"),
                       F.col("_metadata.file_block_start").alias("__block"), F.col("value").alias("line")))

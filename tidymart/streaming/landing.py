@@ -26,9 +26,14 @@ from tidymart.plans import engagement as E
 from tidymart.sources import publish as P
 
 
+# Without this, the file source passes over files a week older than the newest one it has seen.
+ANY_AGE = "36500d"
+
+
 def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing rows arriving as Parquet files in ``folder``, read as a stream."""
-    reader = spark.readStream.schema(S.LANDING_SCHEMA)
+    """The landing rows arriving as Parquet files in ``folder``, read as a stream. A file counts
+    however old it is when it arrives."""
+    reader = spark.readStream.schema(S.LANDING_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -81,7 +86,7 @@ def start_staged_dedupe(stream: DataFrame, output: str, checkpoint: str, availab
                         state_partitions: int | None = None) -> StreamingQuery:
     """Stage the landing stream, keeping the first-synced copy of each engagement key (ties to
     the row that sorts first on the 17 source columns as received); later copies never replace
-    it. Keys are canonicalised before the state lookup; the rest of staging follows it."""
+    it, though a batch that brings one writes the kept row again. Keys are canonicalised before the state lookup; the rest of staging follows it."""
     kept = keep_per_key(E.keyed(stream, keep=[S.SYNC_STAMP]), S.KEY, S.SYNC_STAMP, latest=False,
                         ties=S.SOURCE_COLUMNS)
     return _start(E.finish_staging(kept), _batch_writer(output), checkpoint, available_now, state_partitions)
@@ -89,7 +94,7 @@ def start_staged_dedupe(stream: DataFrame, output: str, checkpoint: str, availab
 
 def read_staged(spark: SparkSession, output: str) -> DataFrame:
     """The staged table written by ``start_staged_dedupe``: each key's last written row (a key
-    is written again only if an earlier-stamped copy arrives late)."""
+    is written again whenever a batch brings another copy of it)."""
     rows = spark.read.parquet(output)
     return latest_row_per_key(rows, S.KEY, "batch_id", tie_columns=[]).drop("batch_id")
 
