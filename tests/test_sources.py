@@ -261,3 +261,37 @@ def test_schema_drift_reports_dropped_columns(spark):
                                  propagate_drift=True)
     assert drift.dropped == ("old",) and drift.added == ()
     assert spark.table(P.quote(schema, "land")).columns == ["k", "v"]
+
+
+def test_cursor_sync_repeats_a_stopped_run_without_doubling_rows(spark, monkeypatch):
+    schema, t0 = f"t{uuid.uuid4().hex[:6]}", dt.datetime(2024, 7, 1)
+    rows = [(str(n), t0 + dt.timedelta(hours=n)) for n in range(1, 5)]
+    source = lambda n: spark.createDataFrame(rows[:n], "k string, _synced_at timestamp")
+    landing.incremental_append(spark, source(2), schema, "inc", "_synced_at", t0)
+    with monkeypatch.context() as stopped:  # ends after the rows are written, before the cursor is
+        stopped.setattr(landing.P, "swap_in", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            landing.incremental_append(spark, source(3), schema, "inc", "_synced_at", t0)
+    landing.incremental_append(spark, source(4), schema, "inc", "_synced_at", t0)
+    assert sorted(r["k"] for r in spark.table(P.quote(schema, "inc")).collect()) == ["1", "2", "3", "4"]
+    assert landing.stored_cursor(spark, schema, "inc") == rows[3][1]
+
+
+def test_a_swap_that_stopped_between_its_renames_is_recovered(spark):
+    schema = f"t{uuid.uuid4().hex[:6]}"
+    P.swap_in(spark, P.write_side_table(spark, spark.createDataFrame([(1,)], "v int"), schema, "kept"))
+    spark.sql(f"ALTER TABLE {P.quote(schema, 'kept')} RENAME TO {P.quote(schema, 'kept__old_abc')}")
+    side = P.write_side_table(spark, spark.createDataFrame([(2, "x")], "v int, w string"), schema, "kept")
+    assert [r["v"] for r in spark.table(P.quote(schema, "kept")).collect()] == [1]
+    P.swap_in(spark, side)
+    assert [tuple(r) for r in spark.table(P.quote(schema, "kept")).collect()] == [(2, "x")]
+    assert [t.name for t in spark.catalog.listTables(schema) if not t.isTemporary] == ["kept"]
+
+
+def test_pipeline_reports_a_staged_error_beside_a_value_that_cannot_be_cast(spark):
+    good = dict(zip(S.SOURCE_COLUMNS, GOOD[0]))
+    rows = [good, {**good, "project_id": None, "customer_id": "N/A"}]
+    feed = spark.createDataFrame([tuple(r[c] for c in S.SOURCE_COLUMNS) for r in rows], S.SOURCE_SCHEMA)
+    report = pipeline.run_pipeline(spark, feed, spark.createDataFrame([], S.DIM_PROJECT_SCHEMA), f"t{uuid.uuid4().hex[:6]}").collect()
+    assert len(report) == 32 and sum(r["status"] == "skipped" for r in report) == 27
+    assert {r["check_name"] for r in report if r["status"] == "error"} == {"not_null:project_id"}

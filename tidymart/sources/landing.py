@@ -71,19 +71,25 @@ def stored_cursor(spark: SparkSession, schema: str, name: str) -> datetime | Non
 
 def incremental_append(spark: SparkSession, source: DataFrame, schema: str, name: str,
                        cursor_column: str, default_cursor: datetime) -> tuple[DataFrame, datetime]:
-    """Append source rows whose ``cursor_column`` is strictly later than the saved cursor (or
-    ``default_cursor`` on a first run) to ``schema.name``, then save the new cursor: the
-    greatest value appended, or the old cursor when nothing is new. The cursor is saved only
-    after the rows are written, so a failed run is simply repeated. Returns the appended rows
-    and the new cursor."""
+    """Append the source rows that are newer than the last sync to ``schema.name``.
+
+    The upper bound is fixed first, so rows that reach a live source while the sync runs wait for
+    the next one: it copies ``cursor < cursor_column <= bound``, then saves the bound as the new
+    cursor. A run that stops between the two is simply repeated: rows that already are in the
+    target move the starting point, so none is copied twice. Returns the appended rows and the
+    new cursor (the old one when nothing is new)."""
     start = stored_cursor(spark, schema, name) or default_cursor
-    rows = source.where(F.col(cursor_column) > F.lit(start))
-    if P.table_exists(spark, schema, name):
+    exists = P.table_exists(spark, schema, name)
+    if exists:
+        reached = spark.table(P.quote(schema, name)).agg(F.max(cursor_column)).first()[0]
+        start = max(start, reached) if reached else start
+    newer = source.where(F.col(cursor_column) > F.lit(start))
+    bound = newer.agg(F.max(cursor_column)).first()[0] or start
+    rows = newer.where(F.col(cursor_column) <= F.lit(bound))
+    if exists:
         rows.write.insertInto(P.quote(schema, name))
     else:
         P.swap_in(spark, P.write_side_table(spark, rows, schema, name))
-    newest = rows.agg(F.max(cursor_column).alias("m")).collect()[0]["m"]
-    cursor = newest if newest is not None else start
-    state = spark.createDataFrame([(cursor,)], T.StructType([T.StructField("cursor", T.TimestampType())]))
+    state = spark.createDataFrame([(bound,)], T.StructType([T.StructField("cursor", T.TimestampType())]))
     P.swap_in(spark, P.write_side_table(spark, state, schema, name + CURSOR_SUFFIX))
-    return rows, cursor
+    return rows, bound

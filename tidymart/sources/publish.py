@@ -66,6 +66,7 @@ def write_side_table(spark: SparkSession, df: DataFrame, schema: str, name: str)
     """Write ``df`` completely under a side name at a fresh location; nothing visible changes.
     If the write fails, the side name is removed again and the error is raised."""
     ensure_schema(spark, schema)
+    recover(spark, schema, name)
     run = uuid.uuid4().hex[:12]
     side = SideTable(schema, name, f"{name}__build_{run}",
                      f"{_schema_location(spark, schema)}/{name}/v-{run}")
@@ -77,6 +78,16 @@ def write_side_table(spark: SparkSession, df: DataFrame, schema: str, name: str)
     return side
 
 
+def recover(spark: SparkSession, schema: str, name: str) -> None:
+    """Finish a swap by renames that stopped halfway: with the target gone, the table that was
+    moved aside takes its name again."""
+    if table_exists(spark, schema, name):
+        return
+    aside = [t.name for t in spark.catalog.listTables(quote(schema), f"{name}__old_*") if not t.isTemporary]
+    if aside:
+        spark.sql(f"ALTER TABLE {quote(schema, aside[0])} RENAME TO {quote(schema, name)}")
+
+
 def discard(spark: SparkSession, side: SideTable) -> None:
     """Forget a side table that will not be published (its files are left in place)."""
     spark.sql(f"DROP TABLE IF EXISTS {side.qualified_side}")
