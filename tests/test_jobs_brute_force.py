@@ -170,28 +170,18 @@ def test_identity_resolution_matches_union_find(spark, medium_dir):
     assert got == expected
 
 
-def test_near_duplicates_match_python_blocking(spark, tables_root):
-    odd = f"{tables_root}/odd"
+def test_near_duplicates_are_the_copies_put_in(spark, medium_dir):
     from tidymart.plans import engagement as E
-    facts = E.latest_facts(tables.landing(spark, odd)).collect()
-    nodes, pairs = set(), set()
-    for f in facts:
-        node = f"{f['project_id'] or ''}/{f['engagement_id'] or ''}"
-        nodes.add(node)
-        values = {**f.asDict(), "comments_key": None if f["comments"] is None else
-                  re.sub(r"\s+", " ", f["comments"]).strip(" ").lower()}
-        for name, cols in quality.NEAR_DUPLICATE_KEYS.items():
-            if all(values[c] is not None for c in cols):
-                pairs.add((node, name + ":" + "|".join(str(values[c]) for c in cols)))
-    blocks = {b for _, b in pairs}
-    comp = components(pairs, nodes | blocks)
-    clusters = defaultdict(set)
-    for n in nodes:
-        clusters[comp[n][0]].add(n)
-    expected = {n: (min(ms), len(ms)) for ms in clusters.values() if len(ms) > 1 for n in ms}
-    got = {f"{r['project_id'] or ''}/{r['engagement_id'] or ''}": (r["cluster_id"], r["cluster_size"]) for r in
-           quality.near_duplicate_engagements(spark, odd).collect()}
-    assert expected and got == expected
+    facts = E.latest_facts(tables.landing(spark, medium_dir)).dropna(
+        subset=["customer_id", "engagement_date", "revenue", "client_revenue", "comments"]).cache()
+    assert quality.near_duplicate_clusters(facts).count() == 0
+    # Copies made up for the test: new engagement ids, and either the text or the date and an amount changed.
+    chosen = facts.orderBy("engagement_id").limit(10)
+    renamed = chosen.withColumn("engagement_id", F.concat(F.lit("copy-"), "engagement_id")).withColumn("comments", F.lit("typed in again"))
+    moved = (chosen.withColumn("engagement_id", F.concat(F.lit("moved-"), "engagement_id"))
+             .withColumn("engagement_date", F.date_add("engagement_date", 3)).withColumn("client_revenue", F.lit(1).cast("decimal(12,2)")))
+    found = quality.near_duplicate_clusters(facts.unionByName(renamed).unionByName(moved)).collect()
+    assert len(found) == 30 and {r["cluster_size"] for r in found} == {3} and len({r["cluster_id"] for r in found}) == 10
 
 
 def test_approx_distinct_within_five_percent(spark, medium_dir):
@@ -229,12 +219,17 @@ def test_model_schemas_are_as_declared(spark, small_dir):
     assert all(r["ok"] for r in profiling.model_schema_check(spark, small_dir).collect())
 
 
-def test_anomaly_scores_follow_exact_medians(spark, medium_dir):
-    scores = quality.revenue_anomaly_scores(spark, medium_dir)
-    rows = scores.collect()
-    assert len(rows) == scores.select("project_id", "engagement_id").distinct().count()
-    assert all(r["score"] is None or r["score"] >= 0 for r in rows)
-    assert all(r["flagged"] == (r["score"] is not None and r["score"] > quality.FLAG_ABOVE) for r in rows)
+def test_anomaly_scores_find_the_amounts_put_in(spark, medium_dir):
+    from tidymart.plans import engagement as E
+    facts = E.latest_facts(tables.landing(spark, medium_dir)).cache()
+    chosen = {r["engagement_id"] for r in facts.where("revenue > 5000").orderBy("engagement_id").limit(8).collect()}
+    # Amounts made up for the test: a few engagements at a hundred-thousandth of their revenue.
+    spoilt = facts.withColumn("revenue", F.when(F.col("engagement_id").isin(chosen), F.lit("-900.00").cast("decimal(12,2)")).otherwise(F.col("revenue")))
+    rows = quality.score_revenue(spoilt, tables.projects(spark, medium_dir)).collect()
+    assert len(rows) == facts.count()
+    assert all((r["score"] is None) == (r["revenue"] is None) for r in rows)
+    flagged = {r["engagement_id"] for r in rows if r["flagged"]}
+    assert chosen <= flagged and len(flagged) < 0.02 * len(rows)
 
 
 def test_extract_quarantine_summary_matches_python(spark, medium_dir):

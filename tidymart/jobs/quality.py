@@ -37,39 +37,35 @@ def _key_text(cols: list[str]) -> Column:
     return F.when(complete, F.sha2(F.concat_ws("\u001f", *parts), 256))
 
 
-# Blocking keys for near duplicates: engagements agreeing on every field of one set are linked.
-# Each set leaves out some fields, so a copy that differs only in the left-out fields still meets.
+# Engagements that agree on every field of one set are copies. Each set names the customer and two
+# things that hardly ever agree by chance, so a copy is found whichever other fields were changed.
 NEAR_DUPLICATE_KEYS = {
-    "customer_date_amounts": ["customer_id", "engagement_date", "revenue", "revenue_usd", "client_revenue"],
-    "customer_date_comments": ["customer_id", "engagement_date", "comments_key"],
-    "date_amounts_categories": ["engagement_date", "revenue", "service", "sub_service", "engagement_type",
-                                "employee_count"],
+    "date_amounts": ["customer_id", "engagement_date", "revenue", "client_revenue"],
+    "text_revenue": ["customer_id", "comments_key", "revenue"],
+    "text_client_revenue": ["customer_id", "comments_key", "client_revenue"],
 }
 
 
 def near_duplicate_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusters of engagements with different keys whose cleaned contents are nearly the same.
-
-    Engagements (latest row per key, cleaned) are linked through blocking keys: each key hashes a
-    set of cleaned fields and is only formed when all of them are set. Clusters are the connected
-    components of the engagement-to-blocking-key graph, so no pairs are ever listed; blocking keys
-    held by a single engagement are dropped first, as they can link nothing. Output: one
-    row per engagement in a cluster of two or more: project_id, engagement_id, cluster_id (the
-    cluster's smallest engagement key), cluster_size.
+    """Clusters of landing engagements with different keys and nearly the same contents."""
+    return near_duplicate_clusters(E.latest_facts(tables.landing(spark, data_dir)))
+
+
+def near_duplicate_clusters(facts: DataFrame) -> DataFrame:
+    """One row per engagement that has re-keyed copies: project_id, engagement_id, cluster_id (the
+    cluster's smallest engagement key) and cluster_size.
+
+    A key hashes a set of cleaned fields and is only formed when all of them are set. Clusters are
+    the connected components of the graph of engagements and keys, so no pairs are ever listed;
+    keys held by a single engagement are dropped first, as they can link nothing.
     """
-    facts = E.latest_facts(tables.landing(spark, data_dir)).withColumn(
-        "comments_key", F.lower(F.trim(F.regexp_replace("comments", r"\s+", " "))))
+    facts = facts.withColumn("comments_key", F.lower(F.trim(F.regexp_replace("comments", r"\s+", " "))))
     facts = facts.withColumn("__node", F.concat_ws("/", F.coalesce("project_id", F.lit("")),
                                                    F.coalesce("engagement_id", F.lit(""))))
-    # Every blocking key and the final lookup read the facts; compute them once.
-    facts = materialize(facts.select("__node", *S.KEY, *{c for cols in NEAR_DUPLICATE_KEYS.values() for c in cols}),
-                        "near-duplicate-facts")
-    edges = None
-    for name, cols in NEAR_DUPLICATE_KEYS.items():
-        block = _key_text(cols)
-        part = facts.select(F.col("__node").alias("src"), F.concat(F.lit(f"{name}:"), block).alias("dst")) \
-            .where(block.isNotNull())
-        edges = part if edges is None else edges.unionByName(part)
+    # The keys and the final lookup all read the facts; compute them once.
+    blocks = F.array(*[F.concat(F.lit(f"{name}:"), _key_text(cols)) for name, cols in NEAR_DUPLICATE_KEYS.items()])
+    facts = materialize(facts.select("__node", *S.KEY, F.array_compact(blocks).alias("blocks")), "near-duplicate-facts")
+    edges = facts.select(F.col("__node").alias("src"), F.explode("blocks").alias("dst"))
     shared = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select("dst")
     components = connected_components(edges.join(shared, "dst"))
     engagements = components.where(~F.col("node").contains(":"))
@@ -80,49 +76,42 @@ def near_duplicate_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.select(*S.KEY, "cluster_id", "cluster_size")
 
 
-# Robust z-score settings: a scale factor that makes the median absolute deviation comparable to
-# a standard deviation, the least group size worth scoring, and the flagging threshold.
-MAD_SCALE = 1.4826
-MIN_GROUP_SIZE = 5
-FLAG_ABOVE = 3.5
-SCORE_LEVELS = ["service", "customer_id", "project_id"]
+# From the widest group to the closest one; ``product_id`` comes from the project dimension.
+SCORE_LEVELS = ["service", "product_id", "customer_id", "project_id"]
+PRIOR_ROWS = 5  # a group's own amounts outweigh those of the wider group from so many on
+FLAG_ABOVE = 3.5  # standard deviations
 
 
-def _robust_scores(facts: DataFrame, level: str) -> DataFrame:
-    """Per ``level`` group: median revenue, median absolute deviation and group size."""
-    valued = facts.where(F.col("revenue").isNotNull() & F.col(level).isNotNull())
-    medians = valued.groupBy(level).agg(
-        F.percentile_approx(F.col("revenue").cast("double"), 0.5, 10_000).alias(f"{level}__median"),
-        F.count(F.lit(1)).alias(f"{level}__n"))
-    spread = (valued.join(medians, level)
-              .groupBy(level).agg(F.percentile_approx(
-                  F.abs(F.col("revenue").cast("double") - F.col(f"{level}__median")), 0.5, 10_000).alias(f"{level}__mad")))
-    return medians.join(spread, level)
+def revenue_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each landing engagement's revenue is for its service, product, customer and project."""
+    return score_revenue(E.latest_facts(tables.landing(spark, data_dir)), tables.projects(spark, data_dir))
 
 
-def revenue_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each engagement's revenue against its service, customer and project.
+def score_revenue(facts: DataFrame, projects: DataFrame) -> DataFrame:
+    """Score each engagement's revenue against what its groups suggest.
 
-    For each level the score is the robust z-score |revenue - median| / (1.4826 * MAD) within
-    the engagement's group, when the group has at least five amounts and a non-zero spread.
-    ``score`` is the largest level score; ``flagged`` marks scores above 3.5.
+    Amounts are compared as logarithms. The expected one is the mean of the *other* engagements of
+    the service, refined by those of the project's product, the customer and the project; a small
+    group moves it little and a large one much, so every amount gets a score whatever the size of its
+    groups. ``score`` is the distance in standard deviations of all amounts, and ``flagged`` marks
+    scores above 3.5. Engagements without a revenue have no score.
     """
-    # Each level reads the facts three times; compute the narrow projection once.
-    facts = materialize(E.latest_facts(tables.landing(spark, data_dir))
-                        .select(*S.KEY, "customer_id", "service", "revenue"), "anomaly-facts")
-    scored = facts
+    amount = F.signum("revenue") * F.log1p(F.abs(F.col("revenue").cast("double")))
+    products = projects.groupBy("project_id").agg(F.min("product_id").alias("product_id"))
+    # Each level reads the facts once more; compute the narrow projection once.
+    facts = materialize(facts.select(*S.KEY, "customer_id", "service", "revenue", amount.alias("amount"))
+                        .join(products, "project_id", "left"), "anomaly-facts")
+    overall = facts.agg(F.avg("amount").alias("mean"), F.stddev_pop("amount").alias("spread")).first()
+    scored = facts.withColumn("expected", F.lit(overall["mean"]).cast("double"))
     for level in SCORE_LEVELS:
-        stats = _robust_scores(facts, level)
-        scored = scored.join(stats, level, "left")
-        usable = (F.col(f"{level}__n") >= MIN_GROUP_SIZE) & (F.col(f"{level}__mad") > 0)
-        z = F.abs(F.col("revenue").cast("double") - F.col(f"{level}__median")) / (F.lit(MAD_SCALE) * F.col(f"{level}__mad"))
-        scored = scored.withColumn(f"{level}_score", F.when(usable, z))
-    levels = [F.col(f"{lv}_score") for lv in SCORE_LEVELS]
-    score = F.greatest(*levels)
-    return scored.select(
-        *S.KEY, "customer_id", "service", "revenue",
-        F.col("service_score"), F.col("customer_id_score").alias("customer_score"), F.col("project_id_score").alias("project_score"),
-        score.alias("score"), F.coalesce(score > F.lit(FLAG_ABOVE), F.lit(False)).alias("flagged"))
+        sums = (facts.where(F.col("amount").isNotNull() & F.col(level).isNotNull()).groupBy(level)
+                .agg((F.count(F.lit(1)) - 1).alias("others"), F.sum("amount").alias("total")))
+        own = F.coalesce((F.col("total") - F.col("amount") + PRIOR_ROWS * F.col("expected")) / (F.col("others") + PRIOR_ROWS),
+                         F.col("expected"))
+        scored = scored.join(sums, level, "left").withColumn("expected", own).drop("others", "total")
+    score = F.abs(F.col("amount") - F.col("expected")) / F.lit(overall["spread"] or 1.0)
+    return scored.select(*S.KEY, "customer_id", "service", "revenue", F.expm1("expected").alias("expected_revenue"),
+                         score.alias("score"), F.coalesce(score > F.lit(FLAG_ABOVE), F.lit(False)).alias("flagged"))
 
 
 # --- Reference SQL (DuckDB) --------------------------------------------------------------------
