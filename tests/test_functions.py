@@ -158,3 +158,16 @@ def test_nearest_category(spark):
 def test_date_shape(spark):
     check(spark, [("03/04/2024", "MM/DD/YYYY"), ("03/04/24", "MM/DD/YY"), ("2024.03.04", "YYYY.MM.DD"),
                   ("x", "other"), (None, "null")], TF.date_shape)
+
+
+def test_amounts_need_a_column_name():
+    from tidymart.functions.numbers import parse_amount
+    for wrong in ("", "  ", 5):
+        with pytest.raises(ValueError):
+            parse_amount(wrong)
+
+
+def test_capital_sigma_has_one_small_form(spark):
+    from tidymart.functions.text import lower_text
+    row = spark.createDataFrame([("\u039f\u03a3 \u03a3\u0391",)], "t string").select(lower_text("t")).first()
+    assert row[0] == "\u03bf\u03c3 \u03c3\u03b1"

@@ -23,3 +23,10 @@ def fail_or_null(bad: Column, value: Column, message: Column, on_error: str) ->
     if on_error == "null":
         return F.when(bad, F.lit(None)).otherwise(value)
     return F.when(bad, F.raise_error(message)).otherwise(value)
+
+
+def check_column_arg(col) -> None:
+    if isinstance(col, str) and not col.strip():
+        raise ValueError("column name must be a non-empty string")
+    if not isinstance(col, (str, Column)):
+        raise ValueError(f"column must be a name or a Column, got {type(col).__name__}")

@@ -7,14 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidymart.functions._util import as_column
-
-
-def _check_column_arg(col) -> None:
-    if isinstance(col, str) and not col.strip():
-        raise ValueError("column name must be a non-empty string")
-    if not isinstance(col, (str, Column)):
-        raise ValueError(f"column must be a name or a Column, got {type(col).__name__}")
+from tidymart.functions._util import as_column, check_column_arg
 
 
 def repair_category(col: str | Column, categories: Sequence[str], max_distance: int = 2) -> Column:
@@ -25,7 +18,7 @@ def repair_category(col: str | Column, categories: Sequence[str], max_distance:
     exact match can lose to an earlier category within the bound. The bounded form of
     ``levenshtein`` stops counting past the bound, so each comparison stays cheap.
     """
-    _check_column_arg(col)
+    check_column_arg(col)
     c = as_column(col)
     if max_distance < 1 or not categories:
         return c

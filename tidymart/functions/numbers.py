@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidymart.functions._util import as_column, fail_or_null
+from tidymart.functions._util import as_column, check_column_arg, fail_or_null
 
 # Optional sign and ASCII digits, with surrounding white space allowed.
 _INTEGER_TEXT = r"\A\s*([+-]?[0-9]+)\s*\z"
@@ -56,6 +56,7 @@ def parse_amount(col: str | Column, dtype: str = "decimal(12,2)", on_error: str
     """Strip money text by ``strip_money_text`` and cast it to ``dtype``, rounding half away from
     zero. Text that does not cast, or does not fit, is an error (or NULL). No currency is
     converted, and '1.5k' gives 1.50 because the zeros are appended as text."""
+    check_column_arg(col)
     stripped = strip_money_text(col)
     value = stripped.try_cast(dtype)
     return fail_or_null(stripped.isNotNull() & value.isNull(), value,

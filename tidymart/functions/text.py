@@ -55,8 +55,9 @@ _WORDS_AND_GAPS = rf"{_WORD}+|[^\p{{L}}\p{{Nd}}]+"
 
 def lower_text(col: str | Column) -> Column:
     """Lower-case text one character to one character. The only character whose full lower-case
-    mapping has two characters, capital I with dot above, takes its single-character mapping."""
-    return F.lower(F.translate(as_column(col), "\u0130", "i"))
+    mapping has two characters, capital I with dot above, takes its single-character mapping, and
+    a capital sigma becomes the plain small one at the end of a word too."""
+    return F.lower(F.translate(as_column(col), "\u0130\u03a3", "i\u03c3"))
 
 
 def _upper_char(ch: Column) -> Column:

@@ -2,8 +2,7 @@
 
 The rows are written to a fresh folder under the session's checkpoint directory (the shared,
 durable folder the cluster names) and read back, which also cuts the plan's lineage, so a lost
-executor costs a re-read rather than a recomputation. Without a checkpoint directory the
-DataFrame is returned as it is and Spark recomputes it where it is used.
+executor costs a re-read rather than a recomputation. A session without such a folder is an error.
 """
 
 from __future__ import annotations
@@ -12,17 +11,16 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from tidymart.session import checkpoint_dir
 
-def checkpoint_folder(df: DataFrame, label: str) -> str | None:
-    """A fresh folder under the checkpoint directory, or None when the session names none."""
-    base = df.sparkSession.sparkContext.getCheckpointDir()
-    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}" if base else None
+
+def checkpoint_folder(df: DataFrame, label: str) -> str:
+    """A fresh folder under the checkpoint directory."""
+    return f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
     """``df`` written once as Parquet under the checkpoint directory and read back."""
     folder = checkpoint_folder(df, label)
-    if folder is None:
-        return df
     df.write.parquet(folder)
     return df.sparkSession.read.parquet(folder)

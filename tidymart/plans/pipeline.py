@@ -71,21 +71,21 @@ def run_pipeline(spark: SparkSession, landing: DataFrame, projects: DataFrame, e
     report = CheckReport()
     staging_checks, typed_checks = E.staging_checks(), E.typed_checks(vocabularies)
 
-    view = P.publish_view(spark, E.stage(landing), STAGED_VIEW, "staging", env)
-    cleaned_view = P.publish_view(spark, E.clean(spark.table(view), vocabularies), CLEANED_VIEW,
-                                  "intermediate", env)
     fact_schema = P.schema_name("marts", env)
-    # One deduplication pass serves every model: the cleaned rows are written once as the fact
-    # side copy, and the staged checks read it too, since cleaning keeps the staged keys and the
-    # NULLs of customer_id unchanged (a value that does not cast fails the job instead).
-    fact_side = P.write_side_table(spark, spark.table(cleaned_view), fact_schema, FACT_TABLE)
-    side = spark.table(fact_side.qualified_side)
-    if not report.add("staged", run_checks(side, staging_checks)):
-        P.discard(spark, fact_side)
+    P.ensure_schema(spark, fact_schema)
+    view = P.publish_view(spark, E.stage(landing), STAGED_VIEW, "staging", env)
+    # The staged model is judged before anything is cleaned: a value that cannot be cast would
+    # otherwise fail the job instead of being reported.
+    if not report.add("staged", run_checks(spark.table(view), staging_checks)):
         for model in ("cleaned", "facts", "mart"):
             report.skip(model, typed_checks)
         return report.to_df(spark)
 
+    cleaned_view = P.publish_view(spark, E.clean(spark.table(view), vocabularies), CLEANED_VIEW,
+                                  "intermediate", env)
+    # The cleaned rows are written once, as the fact side copy, which serves the later models.
+    fact_side = P.write_side_table(spark, spark.table(cleaned_view), fact_schema, FACT_TABLE)
+    side = spark.table(fact_side.qualified_side)
     fact_checks = run_checks(side, typed_checks).collect()
     if not report.add("cleaned", fact_checks):
         P.discard(spark, fact_side)
