@@ -6,7 +6,7 @@ cleaned by the model rules (``plans.engagement.latest_facts``). Sums are exact d
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidymart import schemas as S
@@ -44,6 +44,26 @@ def customer_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_distinct("customer_name").cast("bigint").alias("n_names")))
 
 
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each starting month come back, and what they bring in, month by month.
+
+    Facts are summed per customer and month first, so everything after that works on one small row
+    for each, however many engagements a customer has. Facts without a customer or date are left out.
+    """
+    month = F.trunc("engagement_date", "month").alias("month")
+    months = (_facts(spark, data_dir).where(F.col("customer_id").isNotNull() & F.col("engagement_date").isNotNull())
+              .groupBy("customer_id", month).agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue")))
+    started = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    cohorts = (started.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_number"))
+               .agg(F.count(F.lit(1)).cast("bigint").alias("n_customers"), F.sum("n").cast("bigint").alias("n_engagements"),
+                    _revenue_sum().alias("revenue_sum")))
+    # Every customer of a cohort has an engagement in its month 0.
+    size = F.max(F.when(F.col("month_number") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "month_number", "cohort_size", "n_customers",
+        (F.col("n_customers") / F.col("cohort_size")).alias("retention"), "n_engagements", "revenue_sum")
+
+
 def project_engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per dimension row: its engagements, revenue and engagement date range.
 
@@ -103,6 +123,15 @@ CUSTOMER_REVENUE_SUMMARY_SQL = _FACTS + (
     "SELECT customer_id, count(*) AS n_engagements, count(DISTINCT project_id) AS n_projects, "
     "CAST(sum(revenue) AS DECIMAL(22,2)) AS revenue_sum, min(engagement_date) AS first_engagement_date, "
     "max(engagement_date) AS last_engagement_date, count(DISTINCT customer_name) AS n_names FROM f GROUP BY ALL")
+CUSTOMER_RETENTION_COHORTS_SQL = _FACTS + (
+    ", k AS (SELECT *, min(engagement_date) OVER (PARTITION BY customer_id) AS first_date FROM f "
+    "WHERE customer_id IS NOT NULL AND engagement_date IS NOT NULL), "
+    "c AS (SELECT *, CAST(date_trunc('month', first_date) AS DATE) AS cohort_month FROM k), "
+    "s AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM c GROUP BY ALL) "
+    "SELECT cohort_month, CAST(date_diff('month', first_date, engagement_date) AS INT) AS month_number, cohort_size, "
+    "count(DISTINCT customer_id) AS n_customers, count(DISTINCT customer_id) / cohort_size AS retention, "
+    "count(*) AS n_engagements, CAST(sum(revenue) AS DECIMAL(22,2)) AS revenue_sum FROM c JOIN s USING (cohort_month) "
+    "GROUP BY cohort_month, month_number, cohort_size")
 PROJECT_ENGAGEMENT_ROLLUP_SQL = _FACTS + (
     "SELECT d.id AS dim_project_id, d.project_id, d.status, d.team, count(f.project_id) AS n_engagements, "
     "CAST(sum(f.revenue) AS DECIMAL(22,2)) AS revenue_sum, min(f.engagement_date) AS first_engagement_date, "
