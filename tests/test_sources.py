@@ -226,7 +226,7 @@ def test_pipeline_stops_after_a_staged_error(spark):
     landing_df = spark.createDataFrame([tuple(r[c] for c in S.SOURCE_COLUMNS) for r in rows], S.SOURCE_SCHEMA)
     projects = spark.createDataFrame([], S.DIM_PROJECT_SCHEMA)
     report = {(r["model"], r["check_name"]): (r["failures"], r["status"]) for r in
-              pipeline.run_pipeline(spark, landing_df, projects, env).collect()}
+              pipeline.run_pipeline(spark, P.publish_table(spark, landing_df, "feed", "landing", env), projects, env).collect()}
     assert report[("staged", "not_null:project_id")] == (1, "error")
     assert {v for k, v in report.items() if k[0] != "staged"} == {(None, "skipped")}
     assert not P.table_exists(spark, f"{env}_marts", pipeline.FACT_TABLE)
@@ -292,6 +292,8 @@ def test_pipeline_reports_a_staged_error_beside_a_value_that_cannot_be_cast(spar
     good = dict(zip(S.SOURCE_COLUMNS, GOOD[0]))
     rows = [good, {**good, "project_id": None, "customer_id": "N/A"}]
     feed = spark.createDataFrame([tuple(r[c] for c in S.SOURCE_COLUMNS) for r in rows], S.SOURCE_SCHEMA)
-    report = pipeline.run_pipeline(spark, feed, spark.createDataFrame([], S.DIM_PROJECT_SCHEMA), f"t{uuid.uuid4().hex[:6]}").collect()
+    env = f"t{uuid.uuid4().hex[:6]}"
+    landed = P.publish_table(spark, feed, "feed", "landing", env)
+    report = pipeline.run_pipeline(spark, landed, spark.createDataFrame([], S.DIM_PROJECT_SCHEMA), env).collect()
     assert len(report) == 32 and sum(r["status"] == "skipped" for r in report) == 27
     assert {r["check_name"] for r in report if r["status"] == "error"} == {"not_null:project_id"}

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ON_ERROR_CHOICES = ("raise", "null")
+# Fail the query, give NULL, or give the error's message (and NULL for good values).
+ON_ERROR_CHOICES = ("raise", "null", "report")
 
 
 def as_column(col: str | Column) -> Column:
@@ -18,8 +19,11 @@ def check_on_error(on_error: str) -> None:
 
 
 def fail_or_null(bad: Column, value: Column, message: Column, on_error: str) -> Column:
-    """``value`` unless ``bad`` holds; then raise ``message`` or give NULL, as ``on_error`` says."""
+    """``value`` unless ``bad`` holds; then raise ``message`` or give NULL, as ``on_error`` says.
+    With "report", the message itself where ``bad`` holds, else NULL."""
     check_on_error(on_error)
+    if on_error == "report":
+        return F.when(bad, message)
     if on_error == "null":
         return F.when(bad, F.lit(None)).otherwise(value)
     return F.when(bad, F.raise_error(message)).otherwise(value)

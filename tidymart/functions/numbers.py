@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidymart.functions._util import as_column, check_column_arg, fail_or_null
 
 # Optional sign and ASCII digits, with surrounding white space allowed.
-_INTEGER_TEXT = r"\A\s*([+-]?[0-9]+)\s*\z"
+INTEGER_TEXT = r"\A\s*([+-]?[0-9]+)\s*\z"
 
 
 def cast_int(col: str | Column, on_error: str = "raise") -> Column:
@@ -16,7 +16,7 @@ def cast_int(col: str | Column, on_error: str = "raise") -> Column:
     are ignored; anything else ('', '42.0', 'N/A') or a value outside the 32-bit range is an
     error, or NULL with ``on_error="null"``."""
     c = as_column(col)
-    digits = F.regexp_extract(c, _INTEGER_TEXT, 1)
+    digits = F.regexp_extract(c, INTEGER_TEXT, 1)
     value = digits.try_cast("int")
     return fail_or_null(c.isNotNull() & value.isNull(), value,
                         F.concat(F.lit("not a 32-bit integer: "), c), on_error)

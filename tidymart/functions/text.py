@@ -14,6 +14,10 @@ UUID_PATTERN = rf"\A(?:\{{(?:{_HEX32}|{_HEX_HYPHENATED})\}}|{_HEX32}|{_HEX_HYPHE
 # The canonical spelling: lower-case hex, hyphenated 8-4-4-4-12.
 CANONICAL_UUID_PATTERN = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
+# What the other accepted spellings add or lack: braces and hyphens, and where hyphens belong.
+UUID_MARKS = r"[{}\-]"
+UUID_GROUPS = r"\A(.{8})(.{4})(.{4})(.{4})(.{12})\z"
+
 
 def is_uuid(col: str | Column) -> Column:
     """True when the text is a UUID in one of the accepted spellings; NULL for NULL."""
@@ -27,9 +31,9 @@ def canonical_uuid(col: str | Column, on_error: str = "raise") -> Column:
     same text. Anything else is an error (``on_error="raise"``) or NULL (``on_error="null"``).
     """
     c = as_column(col)
-    digits = F.lower(F.regexp_replace(c, r"[{}\-]", ""))
+    digits = F.lower(F.regexp_replace(c, UUID_MARKS, ""))
     rebuilt = F.regexp_replace(
-        digits, r"\A(.{8})(.{4})(.{4})(.{4})(.{12})\z", "$1-$2-$3-$4-$5")
+        digits, UUID_GROUPS, "$1-$2-$3-$4-$5")
     return _uuid_case(c, rebuilt, on_error)
 
 
@@ -43,14 +47,16 @@ def _uuid_case(c: Column, accepted: Column, on_error: str) -> Column:
     """``c`` when already canonical (one pattern match, the common case), ``accepted`` for another
     accepted spelling, else an error or NULL."""
     check_on_error(on_error)
+    if on_error == "report":
+        return F.when(c.isNotNull() & ~is_uuid(c), F.concat(F.lit("invalid UUID: "), c))
     result = F.when(c.rlike(CANONICAL_UUID_PATTERN), c).when(is_uuid(c), accepted)
     if on_error == "raise":
         result = result.when(c.isNotNull(), F.raise_error(F.concat(F.lit("invalid UUID: "), c)))
     return result
 
 
-_WORD = r"[\p{L}\p{Nd}]"
-_WORDS_AND_GAPS = rf"{_WORD}+|[^\p{{L}}\p{{Nd}}]+"
+WORD = r"[\p{L}\p{Nd}]"
+WORDS_AND_GAPS = rf"{WORD}+|[^\p{{L}}\p{{Nd}}]+"
 
 
 def lower_text(col: str | Column) -> Column:
@@ -79,9 +85,9 @@ def title_case(col: str | Column) -> Column:
     Nothing is trimmed. A single run (the common case) takes a short path without splitting.
     """
     c = as_column(col)
-    pieces = F.regexp_extract_all(c, F.lit(_WORDS_AND_GAPS), 0)
-    fixed = F.transform(pieces, lambda t: F.when(t.rlike(rf"\A{_WORD}"), _capitalize(t)).otherwise(t))
-    return F.when(c.rlike(rf"\A{_WORD}*\z"), _capitalize(c)).otherwise(F.array_join(fixed, ""))
+    pieces = F.regexp_extract_all(c, F.lit(WORDS_AND_GAPS), 0)
+    fixed = F.transform(pieces, lambda t: F.when(t.rlike(rf"\A{WORD}"), _capitalize(t)).otherwise(t))
+    return F.when(c.rlike(rf"\A{WORD}*\z"), _capitalize(c)).otherwise(F.array_join(fixed, ""))
 
 
 def normalize_customer_name(col: str | Column) -> Column:

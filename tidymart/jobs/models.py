@@ -11,44 +11,76 @@ from tidymart.operators.relational import preview
 from tidymart.operators.dedupe import latest_row_per_key as keep_latest
 from tidymart.jobs import duckdb_rules as R
 from tidymart.plans import engagement as E
+from tidymart.plans import pipeline
+from tidymart.sources import publish as P
 from tidymart.sources import tables
 
 
-def staged_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing feed staged: canonical UUID keys, fixed case, one whole row per key."""
+def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the staged model, without publishing it."""
     return E.stage(tables.landing(spark, data_dir))
 
 
-def cleaned_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged engagements typed and repaired; any bad value fails the job."""
-    return E.clean(staged_engagements(spark, data_dir))
+def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the cleaned model, without publishing it."""
+    return E.clean(staged_rows(spark, data_dir))
 
 
-def project_engagement_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned engagements left-joined to the project dimension: the 59-column wide mart."""
-    return E.project_mart(cleaned_engagements(spark, data_dir), tables.projects(spark, data_dir))
+def mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the wide mart, without publishing it."""
+    return E.project_mart(cleaned_rows(spark, data_dir), tables.projects(spark, data_dir))
+
+
+def staged_engagements(spark: SparkSession, data_dir: str, env: str = "dev") -> DataFrame:
+    """The landing feed staged: canonical UUID keys, fixed case, one whole row per key.
+
+    Published as a view in the staging schema, with the report of its five checks beside it."""
+    view = pipeline.publish_staged(spark, tables.relation(data_dir, "engagement_metrics"), env)
+    pipeline.store_checks(spark, view, pipeline.STAGED_VIEW, "staging", env, E.staging_checks())
+    return spark.table(view)
+
+
+def cleaned_engagements(spark: SparkSession, data_dir: str, env: str = "dev") -> DataFrame:
+    """Staged engagements typed and repaired; any bad value fails the job.
+
+    Published as a view in the intermediate schema, with the report of its nine checks beside it.
+    All rows are computed once before that, so nothing is published if a value cannot be read."""
+    cleaned_rows(spark, data_dir).write.format("noop").mode("overwrite").save()
+    staged = pipeline.publish_staged(spark, tables.relation(data_dir, "engagement_metrics"), env)
+    view = pipeline.publish_cleaned(spark, staged, env)
+    pipeline.store_checks(spark, view, pipeline.CLEANED_VIEW, "intermediate", env, E.typed_checks())
+    return spark.table(view)
+
+
+def project_engagement_mart(spark: SparkSession, data_dir: str, env: str = "dev") -> DataFrame:
+    """Cleaned engagements left-joined to the project dimension: the 59-column wide mart.
+
+    Stored as a table in the marts schema, with the report of its nine checks beside it."""
+    table = P.publish_table(spark, mart_rows(spark, data_dir), pipeline.MART_TABLE, "marts", env)
+    pipeline.store_checks(spark, table, pipeline.MART_TABLE, "marts", env, E.typed_checks())
+    return spark.table(table)
 
 
 def staging_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five staging checks, evaluated in one pass over the staged engagements."""
-    return run_checks(staged_engagements(spark, data_dir), E.staging_checks())
+    return run_checks(staged_rows(spark, data_dir), E.staging_checks())
 
 
 def cleaned_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine checks of the cleaned engagements, evaluated in one pass."""
-    return run_checks(cleaned_engagements(spark, data_dir), E.typed_checks())
+    return run_checks(cleaned_rows(spark, data_dir), E.typed_checks())
 
 
 def mart_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine checks of the mart; a project repeated in the dimension fails unique_key."""
-    return run_checks(project_engagement_mart(spark, data_dir), E.typed_checks())
+    return run_checks(mart_rows(spark, data_dir), E.typed_checks())
 
 
 def customer_id_null_grading(spark: SparkSession, data_dir: str,
                              warn_above: int = E.CUSTOMER_ID_WARN_ABOVE,
                              error_above: int = E.CUSTOMER_ID_ERROR_ABOVE) -> DataFrame:
     """Staged rows lacking a customer id, graded against the warn and error thresholds."""
-    failures = staged_engagements(spark, data_dir).agg(
+    failures = staged_rows(spark, data_dir).agg(
         F.count_if(F.col("customer_id").isNull()).cast("bigint").alias("failures"))
     return failures.select("failures", grade(F.col("failures"), warn_above, error_above).alias("status"))
 
@@ -61,7 +93,7 @@ def latest_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facts_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` facts in key order, for a quick look."""
-    return preview(cleaned_engagements(spark, data_dir), n, S.KEY)
+    return preview(cleaned_rows(spark, data_dir), n, S.KEY)
 
 
 # --- Reference SQL (DuckDB) for the jobs above ------------------------------------------------

@@ -10,7 +10,7 @@ from tidymart import schemas as S
 from tidymart.functions.dates import date_shape, parse_mixed_date
 from tidymart.functions.text import title_case
 from tidymart.jobs import duckdb_rules as D
-from tidymart.jobs import models
+from tidymart.jobs import models, publishing
 from tidymart.operators import profile as P
 from tidymart.operators import relational as R
 from tidymart.plans import engagement as E
@@ -89,7 +89,7 @@ def category_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values left in each category column of the cleaned engagements, NULL included."""
-    return P.value_counts(models.cleaned_engagements(spark, data_dir), S.CATEGORY_COLUMNS)
+    return P.value_counts(models.cleaned_rows(spark, data_dir), S.CATEGORY_COLUMNS)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,14 +101,14 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows matching a project under each candidate join key."""
-    facts = models.cleaned_engagements(spark, data_dir)
+    facts = models.cleaned_rows(spark, data_dir)
     return R.match_rate(facts, tables.projects(spark, data_dir),
                         [["project_id"], ["project_id", "customer_id"]])
 
 
 def date_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagements dated after the end of their project (one row per fact and dimension row)."""
-    facts = models.cleaned_engagements(spark, data_dir).select("project_id", "engagement_id", "engagement_date")
+    facts = models.cleaned_rows(spark, data_dir).select("project_id", "engagement_id", "engagement_date")
     dim = tables.projects(spark, data_dir).select(
         F.col("project_id").alias("__pid"), F.col("id").alias("dim_project_id"), "date_project_ended")
     joined = facts.join(dim, (facts["project_id"] == dim["__pid"])
@@ -193,10 +193,10 @@ def sync_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each built model's columns, order and types against its declared schema."""
     built = {
-        "staged": models.staged_engagements(spark, data_dir),
-        "cleaned": models.cleaned_engagements(spark, data_dir),
-        "facts": models.cleaned_engagements(spark, data_dir),
-        "mart": models.project_engagement_mart(spark, data_dir),
+        "staged": models.staged_rows(spark, data_dir),
+        "cleaned": models.cleaned_rows(spark, data_dir),
+        "facts": publishing.engagement_facts(spark, data_dir),
+        "mart": models.mart_rows(spark, data_dir),
     }
     declared = {"staged": S.STAGED_SCHEMA, "cleaned": S.CLEANED_SCHEMA, "facts": S.FACT_SCHEMA,
                 "mart": S.mart_schema()}

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidymart import schemas as S
 from tidymart.jobs import ingest
-from tidymart.operators.checks import run_checks
 from tidymart.jobs import duckdb_rules as D
 from tidymart.plans import engagement as E
 from tidymart.plans import pipeline
@@ -20,15 +18,14 @@ def engagement_facts(spark: SparkSession, data_dir: str, env: str = "dev") -> Da
     The check report is stored beside it as ``<table>__checks``."""
     cleaned = E.clean(E.stage(tables.landing(spark, data_dir)))
     target = P.publish_table(spark, cleaned, pipeline.FACT_TABLE, "marts", env)
-    report = run_checks(spark.table(target), E.typed_checks())
-    P.publish_table(spark, report, f"{pipeline.FACT_TABLE}__checks", "marts", env)
+    pipeline.store_checks(spark, target, pipeline.FACT_TABLE, "marts", env, E.typed_checks())
     return spark.table(target)
 
 
 def engagement_end_to_end(spark: SparkSession, data_dir: str, env: str = "dev") -> DataFrame:
     """Build, check and publish staged, cleaned, fact and mart models; return the 32 checks.
     The report is also stored as ``engagement_check_report`` in the environment's schema."""
-    report = pipeline.run_pipeline(spark, tables.landing(spark, data_dir), tables.projects(spark, data_dir), env)
+    report = pipeline.run_pipeline(spark, tables.relation(data_dir, "engagement_metrics"), tables.projects(spark, data_dir), env)
     name = P.publish_table(spark, report, "engagement_check_report", None, env)
     return spark.table(name)
 
@@ -36,21 +33,33 @@ def engagement_end_to_end(spark: SparkSession, data_dir: str, env: str = "dev")
 def engagement_pipeline_from_files(spark: SparkSession, extract_folder: str, seed_path: str,
                                    env: str = "dev", strict: bool = True) -> DataFrame:
     """The whole job from raw files: load the CSV extracts in ``extract_folder`` into the landing
-    table (strict: any malformed line fails the load; otherwise malformed lines go to quarantine),
-    load the project seed at ``seed_path`` into the dimension table, then build, check and
-    publish the four models. Returns the 32-row check report."""
+    table, load the project seed at ``seed_path`` into the dimension table, then build, check and
+    publish the four models. Returns the 32-row check report, which is stored too.
+
+    With ``strict`` any malformed line fails the load. Otherwise every line that is malformed or
+    that the models could not take goes to quarantine with its reason, and the mart is published
+    whatever its own checks report. Of several rows with one key, the one on the last line of the
+    last file (by name) survives."""
     if strict:
-        landed = ingest.load_csv_extracts(spark, extract_folder, env)
+        ingest.load_csv_extracts(spark, extract_folder, env)
     else:
-        landed = ingest.quarantine_csv_extracts(spark, extract_folder, env).where("status = 'ok'")
+        ingest.quarantine_csv_extracts(spark, extract_folder, env, problem=E.row_problem())
+    landed = P.quote(P.schema_name("landing", env), ingest.EXTRACT_TABLE)
     projects = ingest.load_project_seed(spark, seed_path, env)
-    report = pipeline.run_pipeline(spark, landed.select(*S.SOURCE_COLUMNS), projects, env)
+    report = pipeline.run_pipeline(spark, landed, projects, env, latest_by=["file_name", "line_number"],
+                                   keep_failed_mart=not strict)
     return spark.table(P.publish_table(spark, report, "engagement_check_report", None, env))
 
 
+def raw_files_to_mart(spark: SparkSession, extract_folder: str, seed_path: str, env: str = "dev") -> DataFrame:
+    """The stored mart built from raw extract files and the project seed, bad lines quarantined."""
+    engagement_pipeline_from_files(spark, extract_folder, seed_path, env, strict=False)
+    return spark.table(P.quote(P.schema_name("marts", env), pipeline.MART_TABLE))
+
+
 def publish_layer_views(spark: SparkSession, data_dir: str, env: str = "dev") -> DataFrame:
     """Publish every relation under its layer's schema; report row counts read by name."""
-    return pipeline.publish_layers(spark, tables.landing(spark, data_dir), tables.projects(spark, data_dir), env)
+    return pipeline.publish_layers(spark, tables.relation(data_dir, "engagement_metrics"), tables.projects(spark, data_dir), env)
 
 
 # --- Reference SQL (DuckDB) for the jobs above ------------------------------------------------

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymart import schemas as S
@@ -99,6 +99,24 @@ def clean(staged: DataFrame, vocabularies: Mapping[str, Sequence[str]] | None =
     )
 
 
+def row_problem(vocabularies: Mapping[str, Sequence[str]] | None = None) -> Column:
+    """Why the models would fail on a source row or its checks would count it: a missing key or
+    customer, a value that cannot be read, or a category outside its vocabulary after repair.
+    NULL for a good row."""
+    vocab = S.column_vocabularies(vocabularies)
+
+    def unknown(c: str) -> Column:
+        repaired = repair_category(title_case(c) if c == "service" else F.col(c), vocab[c])
+        return F.when(~repaired.isin(vocab[c]), F.concat(F.lit(f"unknown {c}: "), F.col(c)))
+
+    return F.coalesce(
+        *[F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in (*S.KEY, "customer_id")],
+        *[canonical_uuid(c, "report") for c in S.UUID_COLUMNS],
+        cast_int("customer_id", "report"), parse_mixed_date("engagement_date", "report"),
+        parse_count("employee_count", on_error="report"), *[parse_amount(c, on_error="report") for c in S.MONEY_COLUMNS],
+        *[unknown(c) for c in S.CATEGORY_COLUMNS])
+
+
 def project_mart(facts: DataFrame, projects: DataFrame) -> DataFrame:
     """The wide mart: every fact left-joined to the project dimension on project_id, with the
     dimension's id, customer_id, service and sub_service renamed, in mart column order."""

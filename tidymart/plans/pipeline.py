@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidymart.operators.checks import Check, run_checks
 from tidymart.plans import engagement as E
+from tidymart.plans import model_sql
 from tidymart.sources import publish as P
 
 STAGED_VIEW = "stg_clients__engagement_metrics"
@@ -63,55 +64,69 @@ def publish_checked(spark: SparkSession, df: DataFrame, name: str, layer: str, e
     return report, ok
 
 
-def run_pipeline(spark: SparkSession, landing: DataFrame, projects: DataFrame, env: str = "dev",
-                 vocabularies: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """Build staged, cleaned, fact and mart models from the landing table and the project
-    dimension, publishing and checking each before the next; returns the 32-row check report
-    (model, check_name, failures, status). Models after an 'error' check are skipped."""
+def publish_staged(spark: SparkSession, landing: str, env: str, latest_by: Sequence[str] = ()) -> str:
+    """Publish the staged view over the relation ``landing`` (SQL text); returns its name."""
+    return P.publish_sql_view(spark, model_sql.staged(landing, latest_by), STAGED_VIEW, "staging", env)
+
+
+def publish_cleaned(spark: SparkSession, staged: str, env: str,
+                    vocabularies: Mapping[str, Sequence[str]] | None = None) -> str:
+    """Publish the cleaned view over the staged relation; returns its name."""
+    return P.publish_sql_view(spark, model_sql.cleaned(staged, vocabularies), CLEANED_VIEW, "intermediate", env)
+
+
+def store_checks(spark: SparkSession, relation: str, name: str, layer: str, env: str, checks: Sequence[Check]) -> str:
+    """Run ``checks`` on a published relation and store the report beside it as ``<name>__checks``."""
+    return P.publish_table(spark, run_checks(spark.table(relation), checks), f"{name}__checks", layer, env)
+
+
+def run_pipeline(spark: SparkSession, landing: str, projects: DataFrame, env: str = "dev",
+                 vocabularies: Mapping[str, Sequence[str]] | None = None, latest_by: Sequence[str] = (),
+                 keep_failed_mart: bool = False) -> DataFrame:
+    """Build staged, cleaned, fact and mart models from the landing relation (a table name or
+    other FROM item) and the project dimension, publishing and checking each before the next;
+    returns the 32-row check report (model, check_name, failures, status). Models after an
+    'error' check are skipped. ``latest_by`` names landing columns whose greatest values choose
+    among the rows of one key. ``keep_failed_mart`` publishes the mart whatever its checks say."""
     report = CheckReport()
     staging_checks, typed_checks = E.staging_checks(), E.typed_checks(vocabularies)
 
     fact_schema = P.schema_name("marts", env)
     P.ensure_schema(spark, fact_schema)
-    view = P.publish_view(spark, E.stage(landing), STAGED_VIEW, "staging", env)
+    staged = publish_staged(spark, landing, env, latest_by)
     # The staged model is judged before anything is cleaned: a value that cannot be cast would
     # otherwise fail the job instead of being reported.
-    if not report.add("staged", run_checks(spark.table(view), staging_checks)):
+    if not report.add("staged", run_checks(spark.table(staged), staging_checks)):
         for model in ("cleaned", "facts", "mart"):
             report.skip(model, typed_checks)
         return report.to_df(spark)
 
-    cleaned_view = P.publish_view(spark, E.clean(spark.table(view), vocabularies), CLEANED_VIEW,
-                                  "intermediate", env)
-    # The cleaned rows are written once, as the fact side copy, which serves the later models.
-    fact_side = P.write_side_table(spark, spark.table(cleaned_view), fact_schema, FACT_TABLE)
-    side = spark.table(fact_side.qualified_side)
-    fact_checks = run_checks(side, typed_checks).collect()
+    # The cleaned rows are written once, as the fact side copy, which serves the later models. The
+    # view follows when that write has shown that every value can be read.
+    fact_side = P.write_side_table(spark, spark.sql(model_sql.cleaned(staged, vocabularies)), fact_schema, FACT_TABLE)
+    publish_cleaned(spark, staged, env, vocabularies)
+    fact_checks = run_checks(spark.table(fact_side.qualified_side), typed_checks).collect()
     if not report.add("cleaned", fact_checks):
         P.discard(spark, fact_side)
         for model in ("facts", "mart"):
             report.skip(model, typed_checks)
         return report.to_df(spark)
-    if not report.add("facts", fact_checks):
-        P.discard(spark, fact_side)
-        report.skip("mart", typed_checks)
-        return report.to_df(spark)
+    report.add("facts", fact_checks)
     facts = P.swap_in(spark, fact_side)
 
     mart_side = P.write_side_table(spark, E.project_mart(spark.table(facts), projects), fact_schema, MART_TABLE)
-    if report.add("mart", run_checks(spark.table(mart_side.qualified_side), typed_checks)):
+    if report.add("mart", run_checks(spark.table(mart_side.qualified_side), typed_checks)) or keep_failed_mart:
         P.swap_in(spark, mart_side)
     else:
         P.discard(spark, mart_side)
     return report.to_df(spark)
 
 
-def publish_layers(spark: SparkSession, landing: DataFrame, projects: DataFrame,
-                   env: str = "dev") -> DataFrame:
+def publish_layers(spark: SparkSession, landing: str, projects: DataFrame, env: str = "dev") -> DataFrame:
     """Publish every relation under its layer's schema and report (relation, schema_name, kind,
-    n_rows), counting rows through the published names."""
-    staged = P.publish_view(spark, E.stage(landing), STAGED_VIEW, "staging", env)
-    cleaned = P.publish_view(spark, E.clean(spark.table(staged)), CLEANED_VIEW, "intermediate", env)
+    n_rows), counting rows through the published names. ``landing`` is a relation in SQL."""
+    staged = publish_staged(spark, landing, env)
+    cleaned = publish_cleaned(spark, staged, env)
     facts = P.publish_table(spark, spark.table(cleaned), FACT_TABLE, "marts", env)
     dim = P.publish_table(spark, projects, DIM_TABLE, "marts", env)
     mart = P.publish_table(spark, E.project_mart(spark.table(facts), spark.table(dim)), MART_TABLE, "marts", env)

@@ -119,19 +119,6 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, layer: str | No
     return swap_in(spark, side)
 
 
-def publish_view(spark: SparkSession, df: DataFrame, name: str, layer: str | None = None,
-                 env: str = "dev") -> str:
-    """Publish a DataFrame-defined model as a view under ``name``.
-
-    A view defined by DataFrame code is a session view: Spark stores catalog views only as SQL
-    text. It is re-evaluated on every read, so it shows later changes to the tables it reads.
-    Returns the view name; the layer's schema is created so stored tables can sit beside it.
-    """
-    ensure_schema(spark, schema_name(layer, env))
-    df.createOrReplaceTempView(name)
-    return name
-
-
 def publish_sql_view(spark: SparkSession, sql: str, name: str, layer: str | None = None,
                      env: str = "dev") -> str:
     """Publish a catalog view defined by SQL over stored tables; returns its qualified name."""

@@ -16,6 +16,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def relation(data_dir: str, name: str) -> str:
+    """The Parquet table ``name`` as it is written in SQL, for views that follow its contents."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet".replace("`", "``")
+    return f"parquet.`{path}`"
+
+
 def landing(spark: SparkSession, data_dir: str, name: str = "engagement_metrics") -> DataFrame:
     """The landing table: 17 source text columns and ``_synced_at``, in that order."""
     df = read_table(spark, data_dir, name)
