@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,13 +39,17 @@ def _key_text(cols: list[str]) -> Column:
     return F.when(complete, F.sha2(F.concat_ws("\u001f", *parts), 256))
 
 
-# Engagements that agree on every field of one set are copies. Each set names the customer and two
-# things that hardly ever agree by chance, so a copy is found whichever other fields were changed.
-NEAR_DUPLICATE_KEYS = {
-    "date_amounts": ["customer_id", "engagement_date", "revenue", "client_revenue"],
-    "text_revenue": ["customer_id", "comments_key", "revenue"],
-    "text_client_revenue": ["customer_id", "comments_key", "client_revenue"],
+# Engagements of one customer, at most a week apart, that agree on every field of one set are copies.
+# The fields of a set hardly ever agree by chance, so a copy is found whichever other fields were changed.
+NEAR_DUPLICATE_FIELDS = {
+    "amounts": ["revenue", "client_revenue"],
+    "text_revenue": ["comments_key", "revenue"],
+    "text_client_revenue": ["comments_key", "client_revenue"],
+    "text_usd": ["comments_key", "revenue_usd", "employee_count"],
+    "usd_amounts": ["revenue_usd", "client_revenue", "employee_count"],
+    "revenue_details": ["revenue", "revenue_usd", "employee_count", "sub_service", "detailed_sub_service", "engagement_type"],
 }
+APART_DAYS = 7  # a booking repeated after a month is an engagement of its own
 
 
 def near_duplicate_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,29 +57,43 @@ def near_duplicate_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_clusters(E.latest_facts(tables.landing(spark, data_dir)))
 
 
-def near_duplicate_clusters(facts: DataFrame) -> DataFrame:
+def engagement_name() -> Column:
+    """The key of an engagement as one text."""
+    return F.concat_ws("/", F.coalesce("project_id", F.lit("")), F.coalesce("engagement_id", F.lit("")))
+
+
+def near_duplicate_clusters(facts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per engagement that has re-keyed copies: project_id, engagement_id, cluster_id (the
-    cluster's smallest engagement key) and cluster_size.
+    cluster's smallest engagement key) and cluster_size, then the ``keep`` columns.
 
-    A key hashes a set of cleaned fields and is only formed when all of them are set. Clusters are
-    the connected components of the graph of engagements and keys, so no pairs are ever listed;
-    keys held by a single engagement are dropped first, as they can link nothing.
+    Each engagement gets a hash for every set of cleaned fields that it has in full, with the
+    fortnight of its date. There are two calendars of fortnights, half of one apart, so dates up to a
+    week apart always share one. Clusters are the connected components of the graph of engagements
+    and hashes, so no pairs are ever listed; hashes of a single engagement are dropped first, as they
+    can link nothing. An engagement without a date joins one other that agrees on all fields.
     """
-    facts = facts.withColumn("comments_key", F.lower(F.trim(F.regexp_replace("comments", r"\s+", " "))))
-    facts = facts.withColumn("__node", F.concat_ws("/", F.coalesce("project_id", F.lit("")),
-                                                   F.coalesce("engagement_id", F.lit(""))))
-    # The keys and the final lookup all read the facts; compute them once.
-    blocks = F.array(*[F.concat(F.lit(f"{name}:"), _key_text(cols)) for name, cols in NEAR_DUPLICATE_KEYS.items()])
-    facts = materialize(facts.select("__node", *S.KEY, F.array_compact(blocks).alias("blocks")), "near-duplicate-facts")
-    edges = facts.select(F.col("__node").alias("src"), F.explode("blocks").alias("dst"))
-    shared = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select("dst")
-    components = connected_components(edges.join(shared, "dst"))
+    day, span = F.datediff("engagement_date", F.lit("1970-01-01")), 2 * APART_DAYS
+    facts = (facts.withColumn("comments_key", F.lower(F.trim(F.regexp_replace("comments", r"\s+", " "))))
+             .withColumn("customer", F.coalesce("customer_id", F.regexp_substr("customer_name", F.lit("[0-9]+")).try_cast("int")))
+             .withColumn("fortnight_0", F.floor(day / span)).withColumn("fortnight_1", F.floor((day + APART_DAYS) / span)))
+    hashes = F.array(*[F.concat(F.lit(f"{name}:{calendar}:"), _key_text(["customer", calendar, *fields]))
+                       for name, fields in NEAR_DUPLICATE_FIELDS.items() for calendar in ("fortnight_0", "fortnight_1")])
+    # The hashes and the final lookup all read the facts; compute them once.
+    facts = materialize(facts.select(engagement_name().alias("name"), *S.KEY, *keep, F.array_compact(hashes).alias("hashes"),
+                                     F.col("engagement_date").isNull().alias("undated"),
+                                     _key_text(["customer", "comments_key", "revenue", "client_revenue"]).alias("all_fields")),
+                        "near-duplicate-facts")
+    edges = facts.select(F.col("name").alias("src"), F.explode("hashes").alias("dst"))
+    shared = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("dst")
+    others = (facts.where("all_fields is not null").groupBy("all_fields")
+              .agg(F.min(F.struct("undated", "name")).alias("first"), F.bool_or("undated").alias("wanted")).where("wanted"))
+    undated = facts.where("undated").join(others, "all_fields").select(F.col("name").alias("src"), F.col("first.name").alias("dst"))
+    components = connected_components(edges.join(shared, "dst").select("src", "dst").unionByName(undated))
     engagements = components.where(~F.col("node").contains(":"))
     sizes = engagements.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"),
                                                  F.min("node").alias("cluster_id"))
     clusters = engagements.join(sizes.where(F.col("cluster_size") > 1), "component")
-    keyed = facts.select("__node", *S.KEY).join(clusters, facts["__node"] == clusters["node"])
-    return keyed.select(*S.KEY, "cluster_id", "cluster_size")
+    return (facts.join(clusters, facts["name"] == clusters["node"]).select(*S.KEY, "cluster_id", "cluster_size", *keep))
 
 
 # From the widest group to the closest one; ``product_id`` comes from the project dimension.
