@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import re
 
+import pytest
 
 from tidymart import schemas as S
 from tidymart.jobs import models
@@ -73,6 +74,15 @@ def test_stream_dedupe_keeps_first_arrival_across_restarts(spark, scratch):
     assert got == expected and len(got) == 2
 
 
+@pytest.mark.parametrize("start", [LS.start_staged_dedupe, LS.start_fact_upsert])
+def test_copies_that_change_nothing_are_not_written_again(spark, scratch, start):
+    first, _ = _landing_rows()
+    for part in (1, 2, 3):  # the same rows delivered three times
+        spark.createDataFrame(first, S.LANDING_SCHEMA).write.parquet(f"{scratch}/watched/part={part}")
+        start(LS.landing_stream(spark, f"{scratch}/watched"), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 2
+
+
 def test_stream_upsert_equals_batch_latest(spark, scratch):
     everything = _run_twice(spark, scratch, LS.start_fact_upsert)
     got = sorted(tuple(r) for r in LS.read_facts(spark, f"{scratch}/out").collect())

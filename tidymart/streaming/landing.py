@@ -1,8 +1,8 @@
 """Streaming jobs over the landing feed: first-arrival staging, fact upserts, daily revenue and a
 per-sync quality monitor.
 
-Per-key state lives in Spark's state store through streaming aggregations (``min_by`` over an
-ordering key), checkpointed with the query, so a restart resumes where the last committed
+Per-key state lives in Spark's state store through streaming aggregations (the smallest row in
+order of preference), checkpointed with the query, so a restart resumes where the last committed
 micro-batch ended. Each micro-batch's changes go to their own ``batch_id=<n>`` folder, written
 with overwrite: a batch replayed after a failure rewrites the same folder, so output is exactly
 once. Readers reduce the folders with the same ordering rule, which also absorbs a replay.
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,22 +39,24 @@ def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return reader.parquet(folder)
 
 
-def _order_key(stamp: str, latest: bool, ties: Sequence[str]) -> Column:
-    """A struct that sorts rows by stamp (descending when ``latest``), then by ``ties``
-    ascending with NULL last; the smallest struct is the row to keep."""
-    micros = F.unix_micros(F.col(stamp))
-    parts = [(-micros if latest else micros).alias("__stamp")]
-    for i, c in enumerate(ties):
-        parts += [F.col(c).isNull().alias(f"__n{i}"), F.col(c).alias(f"__v{i}")]
-    return F.struct(*parts)
-
-
 def keep_per_key(stream: DataFrame, keys: Sequence[str], stamp: str, latest: bool,
                  ties: Sequence[str]) -> DataFrame:
-    """Stateful per-key reduction of a stream to its first (or latest) stamped row."""
-    row = F.struct(*[F.col(c) for c in stream.columns])
-    kept = stream.groupBy(*keys).agg(F.min_by(row, _order_key(stamp, latest, ties)).alias("__row"))
-    return kept.select("__row.*")
+    """Stateful per-key reduction of a stream to its first (or latest) stamped row, ties going to
+    the row that sorts first on ``ties`` (NULL last). A batch gives only the keys whose kept row it
+    brought itself: a copy that changes nothing is not written again.
+
+    The state holds each kept row once, in a struct whose order is the order of preference.
+    """
+    micros = F.unix_micros(F.col(stamp))
+    order = [F.col(stamp).isNull().alias("no_stamp"), (-micros if latest else micros).alias("stamp_order")]
+    for n, c in enumerate(ties):
+        order += [F.col(c).isNull().alias(f"no_{n}"), F.col(c)]
+    others = [F.col(c) for c in stream.columns if c not in ties]
+    # Within a stream the current time is that of the batch, also when the batch is repeated.
+    timed = stream.withColumn("arrived", F.current_timestamp())
+    kept = (timed.groupBy(*[F.col(c).alias(f"key_{c}") for c in keys])
+            .agg(F.min(F.struct(*order, *others, "arrived")).alias("kept")))
+    return kept.where(F.col("kept.arrived") == F.current_timestamp()).select(*[F.col(f"kept.{c}") for c in stream.columns])
 
 
 def _batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
@@ -85,16 +87,17 @@ def _start(frame: DataFrame, writer, checkpoint: str, available_now: bool, state
 def start_staged_dedupe(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Stage the landing stream, keeping the first-synced copy of each engagement key (ties to
-    the row that sorts first on the 17 source columns as received); later copies never replace
-    it, though a batch that brings one writes the kept row again. Keys are canonicalised before the state lookup; the rest of staging follows it."""
+    the row that sorts first on the 17 source columns as received). With rows arriving in sync order
+    the output is append-only: later copies are dropped, however late. A copy that arrives out of order
+    with an older stamp is written and takes the key over in ``read_staged``. Keys are canonicalised
+    before the state lookup; the rest of staging follows it."""
     kept = keep_per_key(E.keyed(stream, keep=[S.SYNC_STAMP]), S.KEY, S.SYNC_STAMP, latest=False,
                         ties=S.SOURCE_COLUMNS)
     return _start(E.finish_staging(kept), _batch_writer(output), checkpoint, available_now, state_partitions)
 
 
 def read_staged(spark: SparkSession, output: str) -> DataFrame:
-    """The staged table written by ``start_staged_dedupe``: each key's last written row (a key
-    is written again whenever a batch brings another copy of it)."""
+    """The staged table written by ``start_staged_dedupe``: each key's last written row."""
     rows = spark.read.parquet(output)
     return latest_row_per_key(rows, S.KEY, "batch_id", tie_columns=[]).drop("batch_id")
 
