@@ -130,8 +130,10 @@ def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_col
     signatures = materialize(docs.select(F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"),
                                                   digest.alias("digest")).alias("row_key"),
                                          simhash(F.col(text_column), shingle_words).alias("fingerprint")), "signatures")
-    kept = (signatures.join(fingerprint_groups(signatures, max_distance), "fingerprint")
-            .groupBy("root").agg(F.min("row_key").alias("kept")).select(F.struct("kept.id", F.coalesce("kept.digest", F.lit(0)).alias("digest")).alias("key")))
+    # Copies meet by a partial aggregation first, so a large group never gathers in one task of the join.
+    firsts = signatures.groupBy("fingerprint").agg(F.min("row_key").alias("first"))
+    kept = (firsts.join(fingerprint_groups(signatures, max_distance), "fingerprint")
+            .groupBy("root").agg(F.min("first").alias("kept")).select(F.struct("kept.id", F.coalesce("kept.digest", F.lit(0)).alias("digest")).alias("key")))
     # One key column of one type (a digest is never null), so that joining and removing repeated rows share a shuffle.
     keyed = docs.select(F.struct("*").alias("row"), F.struct(F.col(id_column).alias("id"), digest.alias("digest")).alias("key"))
     return keyed.join(kept, "key").dropDuplicates(["key"]).select("row.*")
