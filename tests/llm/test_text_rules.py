@@ -173,6 +173,21 @@ def test_articles_lose_everything_around_them():
     assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_articles_keep_short_lists_tables_and_sections():
+    # Made-up pages.
+    long, short = "Enough words to fill a paragraph of the article. " * 10, "A short remark."
+    parts = [f"<div><p>{long}<p>{long}<p>{long}<ul><li>Tea<li>Milk</ul></div>", f"<section><h2>More</h2><p>{short}</section>",
+             "<table><tr><td>Cups<td>2</table>", f"<section><p>{short}<p>See <a href=x>here</a>.</section>"]
+    lines = [long.strip()] * 3 + ["Tea", "Milk", "More", short, "Cups 2", short, "See here."]
+    menu = "<div class=x1><a href=a>Home</a> <a href=b>World news</a> <a href=c>Sports</a></div>"
+    for around in ("", menu, f"<nav>{menu}</nav>"):
+        for page in (f"<body>{around}<div>{''.join(parts)}</div>{around}</body>", f"{around}{''.join(parts)}{around}"):
+            assert html_text.main_text(page).split("\n") == lines
+    assert html_text.main_text(f"{menu}<p>{long}<p>{long}<p>{short}").split("\n") == [long.strip()] * 2 + [short]
+    # The tag alone does not make a teaser list part of the article.
+    assert html_text.main_text(f"<main>{menu}<div>{parts[0]}</div></main>").split("\n") == lines[:5]
+
+
 def test_isotonic_steps_rise():
     centres, values = quality.isotonic(np.arange(5.0), np.array([0.1, 0.5, 0.3, 0.2, 0.9]), np.ones(5))
     assert values.tolist() == pytest.approx([0.1, 1 / 3, 0.9]) and centres.tolist() == [0, 2, 4]

@@ -1,11 +1,11 @@
 """The main text of web pages by composite text density.
 
 Every element of a page gets a density: its characters per tag, lowered as more of them are links.
-The element whose children have the largest sum of densities is the core of the article. The lowest
-density on the way from the core up to the body then separates content from the rest: other
-containers on that way belong to the article if they are at least as dense. Elements that never
-are article text (scripts, menus, forms, adverts, comments and the like) are left out beforehand by
-tag, role or class name, so they neither count nor appear.
+The element whose children have the largest sum of densities is the core of the article and belongs
+to it whole. Menus, forms, adverts, comments and the like are told by tag, role or class name; they never
+are part of the text, but they count in the densities. So the lowest density on the way from the core up
+to the body tells how thin a page gets where other things surround the article: what stands beside that
+way is left out if it is thinner still and mostly links.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import Column
 from tidymart.llm.texts import map_texts
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-LEFT_OUT = set("head script style noscript template iframe object svg canvas audio video nav footer aside form button select "
-               "textarea dialog menu".split())
+UNSEEN = set("head title script style noscript template iframe object svg canvas audio video".split())
+LEFT_OUT = set("nav footer aside form button select textarea dialog menu".split())
 LEFT_OUT_NAMES = set("""ad ads advert adverts advertisement banner promo promotion sponsor sponsored cookie cookies consent gdpr notice
 notices alert popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs masthead header footer comment comments
 disqus replies reply respond related recommended share sharing social newsletter subscribe subscription signup login pagination pager
@@ -30,6 +30,7 @@ BLOCKS = set("address article blockquote body center dd details div dl dt fields
              "li main ol p pre section summary table tbody tfoot thead tr ul caption".split())
 CONTAINERS = set("div section table ul ol dl center details figure fieldset article".split())
 ARTICLES = {"article", "main"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Open elements that a start tag closes when no container lies between.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 NAMES = re.compile(r"[a-z]+")
@@ -41,16 +42,15 @@ class Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents = ["body"], [0]
-        self.open = [(0, "body")]  # number and tag of the open elements; number -1: left out
+        self.open = [(0, "body")]  # number and tag of the open elements; number -1: unseen
         self.pieces: list[tuple[int, str | None]] = []  # text, or None between blocks
         self.link = [False]
+        self.noise = [False]  # left out by tag, role or name
 
     def left_out(self, tag: str, attributes: dict) -> bool:
         in_article = any(t in ARTICLES for _, t in self.open)
         if tag in LEFT_OUT or tag == "header" and not in_article or attributes.get("role") in LEFT_OUT_ROLES:
             return True
-        if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-            return True
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
         return tag not in ARTICLES and tag != "body" and any(n in LEFT_OUT_NAMES for n in NAMES.findall(names))
 
@@ -69,12 +69,14 @@ class Page(HTMLParser):
             if parent >= 0:
                 self.pieces.append((parent, None if tag == "hr" else " "))
             return
-        if parent < 0 or self.left_out(tag, dict(attrs)):
+        attributes = dict(attrs)
+        if parent < 0 or tag in UNSEEN or "hidden" in attributes or attributes.get("aria-hidden") == "true":
             self.open.append((-1, tag))
             return
         self.tags.append(tag)
         self.parents.append(parent)
         self.link.append(tag == "a" or self.link[parent])
+        self.noise.append(self.left_out(tag, attributes))
         self.open.append((len(self.tags) - 1, tag))
         self.edge(len(self.tags) - 1, tag)
 
@@ -101,8 +103,8 @@ class Page(HTMLParser):
             self.pieces.append((number, data))
 
 
-def densities(page: Page) -> list[float]:
-    """Composite text density of every element."""
+def measure(page: Page) -> tuple[list[float], list[int], list[int]]:
+    """Composite text density, characters and characters in links of every element."""
     size = len(page.tags)
     chars, tags, link_chars, link_tags = [0] * size, [0] * size, [0] * size, [0] * size
     for number, text in page.pieces:
@@ -117,12 +119,21 @@ def densities(page: Page) -> list[float]:
         tags[up] += tags[n] + 1
         link_tags[up] += link_tags[n] + (page.tags[n] == "a")
     share = link_chars[0] / max(chars[0], 1)
-    out = []
+    density = []
     for c, t, lc, lt in zip(chars, tags, link_chars, link_tags):
         base = log(c / max(c - lc, 1) * lc + share * c + e)
         ratio = c / max(lc, 1) * max(t, 1) / max(lt, 1)
-        out.append(c / max(t, 1) * log(max(ratio, 1)) / log(max(base, 1.01)) if c else 0.0)
-    return out
+        density.append(c / max(t, 1) * log(max(ratio, 1)) / log(max(base, 1.01)) if c else 0.0)
+    return density, chars, link_chars
+
+
+def densest(page: Page, density: list[float], noise: list[bool]) -> int:
+    """The element whose children outside of ``noise`` have the largest sum of densities."""
+    sums = [0.0] * len(density)
+    for n in range(1, len(density)):
+        if not noise[n]:
+            sums[page.parents[n]] += density[n]
+    return max(range(len(sums)), key=sums.__getitem__)
 
 
 def main_text(html: str) -> str:
@@ -130,30 +141,33 @@ def main_text(html: str) -> str:
     page = Page()
     page.feed(html)
     page.close()
-    density = densities(page)
-    sums = [0.0] * len(density)
-    for n in range(1, len(density)):
-        sums[page.parents[n]] += density[n]
-    core = max(range(len(sums)), key=sums.__getitem__)
-    way = [core]
-    while way[-1]:
-        way.append(page.parents[way[-1]])
+    density, chars, link_chars = measure(page)
+    noise = page.noise[:]
+    for n in range(1, len(noise)):
+        noise[n] = noise[n] or noise[page.parents[n]]
+    core = densest(page, density, noise)
+    way = {core, 0}
+    up = core
+    while up:
+        up = page.parents[up]
+        way.add(up)
     least = min(density[n] for n in way)
-    root = next((n for n in reversed(way) if page.tags[n] in ARTICLES), core)
-    way = set(way)
-    whole = [root == 0] + [False] * (len(density) - 1)  # belongs to the article with all it holds
+    worded = {number for number, text in page.pieces if text and number in way and any(map(str.isalnum, text))}
+    kept = [True] * len(density)
     for n in range(1, len(density)):
         up = page.parents[n]
-        whole[n] = n == root or whole[up] or n not in way and up in way and page.tags[root] not in ARTICLES and (
-            page.tags[n] not in CONTAINERS or density[n] >= least)
+        beside = up in way and n not in way and (up != core or core == 0)  # the body is never an article by itself
+        # Headings are often links to their own page, and links within a sentence belong to it.
+        judged = beside and page.tags[n] not in HEADINGS and (page.tags[n] in BLOCKS or up not in worded)
+        thin = judged and density[n] < least and 2 * link_chars[n] > chars[n]
+        kept[n] = kept[up] and not noise[n] and not thin
     blocks, block = [], []
-    loose = page.tags[root] not in ARTICLES
     for number, text in [*page.pieces, (0, None)]:
         if text is None:
             if line := " ".join("".join(block).split()):
                 blocks.append(line)
             block = []
-        elif whole[number] or loose and number in way:
+        elif kept[number]:
             block.append(text)
     return "\n".join(blocks)
 
