@@ -188,6 +188,13 @@ def test_articles_keep_short_lists_tables_and_sections():
     assert html_text.main_text(f"<main>{menu}<div>{parts[0]}</div></main>").split("\n") == lines[:5]
 
 
+def test_pages_may_leave_out_head_tags():
+    head = "<title>Name</title><meta charset=utf-8><noscript><img src=x>Turn it on</noscript><style>p{}</style>"
+    for start in (f"<html><head>{head}<body>", f"<head>{head}", f"<head>{head}</head><body>", head, f"<html>{head}<body>"):
+        assert html_text.main_text(f"{start}<p>One paragraph.<p>Another.") == "One paragraph.\nAnother."
+        assert html_text.main_text(f"{start}Only text") == "Only text"
+
+
 def test_isotonic_steps_rise():
     centres, values = quality.isotonic(np.arange(5.0), np.array([0.1, 0.5, 0.3, 0.2, 0.9]), np.ones(5))
     assert values.tolist() == pytest.approx([0.1, 1 / 3, 0.9]) and centres.tolist() == [0, 2, 4]

@@ -20,6 +20,7 @@ from tidymart.llm.texts import map_texts
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head title script style noscript template iframe object svg canvas audio video".split())
+IN_HEAD = set("title base link meta script style noscript template".split())
 LEFT_OUT = set("nav footer aside form button select textarea dialog menu".split())
 LEFT_OUT_NAMES = set("""ad ads advert adverts advertisement banner promo promotion sponsor sponsored cookie cookies consent gdpr notice
 notices alert popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs masthead header footer comment comments
@@ -54,8 +55,16 @@ class Page(HTMLParser):
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
         return tag not in ARTICLES and tag != "body" and any(n in LEFT_OUT_NAMES for n in NAMES.findall(names))
 
+    def in_head(self) -> bool:
+        return len(self.open) > 1 and self.open[1][1] == "head"
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in ("html", "body"):
+        if tag == "html":
+            return
+        # The end tag of the head may be missing: what cannot stand in it ends it.
+        if self.in_head() and tag not in IN_HEAD and (tag == "body" or not any(t in IN_HEAD for _, t in self.open[2:])):
+            self.leave(1)
+        if tag == "body" or tag == "head" and len(self.open) > 1:
             return
         closed = CLOSES.get(tag, {"p"} if tag in BLOCKS else set())
         for depth in range(len(self.open) - 1, 0, -1):
@@ -98,6 +107,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if len(self.open) == 2 and self.in_head() and data.strip():
+            self.leave(1)
         number = self.open[-1][0]
         if number >= 0:
             self.pieces.append((number, data))
