@@ -195,6 +195,20 @@ def test_pages_may_leave_out_head_tags():
         assert html_text.main_text(f"{start}Only text") == "Only text"
 
 
+def test_wrappers_do_not_take_the_article_with_them():
+    # Made-up pages.
+    text = "Enough words to fill a paragraph of the article. " * 5
+    article, line = f"<h1>Title</h1><p>{text}<p>{text}", "\n".join(["Title", text.strip(), text.strip()])
+    around = "<div class=menu><a href=a>Home</a> and more</div>{}<div class=sidebar><p>Most read</div><div class=cookie-notice>We use cookies</div>"
+    comments = f"<div id=comments>{f'<p>I say: {text}' * 9}</div>"
+    for wrapper in ("<div class='content has-sidebar'>", "<form id=aspnetForm>", "<div class='post with-comments'>", "<form><div class='no-menu'>"):
+        end = "</div></form>" if wrapper.count("<") > 1 else f"</{wrapper[1:5].strip()}>"
+        for inner in (article, article + comments, around.format(article)):
+            assert html_text.main_text(f"<body>{wrapper}{inner}{end}</body>") == line
+            assert html_text.main_text(around.format(f"{wrapper}{inner}{end}")) == line
+    assert html_text.main_text(f"<body><div>{article}</div>{comments}</body>") == line
+
+
 def test_isotonic_steps_rise():
     centres, values = quality.isotonic(np.arange(5.0), np.array([0.1, 0.5, 0.3, 0.2, 0.9]), np.ones(5))
     assert values.tolist() == pytest.approx([0.1, 1 / 3, 0.9]) and centres.tolist() == [0, 2, 4]

@@ -21,12 +21,15 @@ from tidymart.llm.texts import map_texts
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head title script style noscript template iframe object svg canvas audio video".split())
 IN_HEAD = set("title base link meta script style noscript template".split())
-LEFT_OUT = set("nav footer aside form button select textarea dialog menu".split())
-LEFT_OUT_NAMES = set("""ad ads advert adverts advertisement banner promo promotion sponsor sponsored cookie cookies consent gdpr notice
-notices alert popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs masthead header footer comment comments
-disqus replies reply respond related recommended share sharing social newsletter subscribe subscription signup login pagination pager
-widget toolbar skip copyright""".split())
-LEFT_OUT_ROLES = set("navigation banner contentinfo complementary search dialog alert menu form".split())
+LEFT_OUT = set("nav footer aside button select textarea dialog menu".split())
+LEFT_OUT_ROLES = set("navigation banner contentinfo complementary search dialog alert menu".split())
+# Names of other things on a page. The first kind is often given to what surrounds the article as well, as in
+# "has-sidebar"; the second kind can be longer than the article.
+LAYOUT_NAMES = set("""sidebar menu nav navbar navigation breadcrumb breadcrumbs masthead header share sharing social subscribe
+subscription signup login pagination pager widget toolbar skip""".split())
+PROSE_NAMES = set("""ad ads advert adverts advertisement banner promo promotion sponsor sponsored cookie cookies consent gdpr notice
+notices alert popup modal overlay footer comment comments disqus replies reply respond related recommended newsletter copyright""".split())
+LAYOUT, PROSE, ALWAYS = 1.0, 0.1, 0.0  # left out only beside so much other text, as a share of its own
 BLOCKS = set("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html "
              "li main ol p pre section summary table tbody tfoot thead tr ul caption".split())
 CONTAINERS = set("div section table ul ol dl center details figure fieldset article".split())
@@ -46,14 +49,16 @@ class Page(HTMLParser):
         self.open = [(0, "body")]  # number and tag of the open elements; number -1: unseen
         self.pieces: list[tuple[int, str | None]] = []  # text, or None between blocks
         self.link = [False]
-        self.noise = [False]  # left out by tag, role or name
+        self.noise: list[float | None] = [None]  # LAYOUT, PROSE or ALWAYS for what may be left out
 
-    def left_out(self, tag: str, attributes: dict) -> bool:
+    def left_out(self, tag: str, attributes: dict) -> float | None:
         in_article = any(t in ARTICLES for _, t in self.open)
         if tag in LEFT_OUT or tag == "header" and not in_article or attributes.get("role") in LEFT_OUT_ROLES:
-            return True
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
-        return tag not in ARTICLES and tag != "body" and any(n in LEFT_OUT_NAMES for n in NAMES.findall(names))
+            return ALWAYS
+        names = set(NAMES.findall(f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()))
+        if tag not in ARTICLES and names & PROSE_NAMES:
+            return PROSE
+        return LAYOUT if tag == "form" or attributes.get("role") == "form" or tag not in ARTICLES and names & LAYOUT_NAMES else None
 
     def in_head(self) -> bool:
         return len(self.open) > 1 and self.open[1][1] == "head"
@@ -147,15 +152,43 @@ def densest(page: Page, density: list[float], noise: list[bool]) -> int:
     return max(range(len(sums)), key=sums.__getitem__)
 
 
+def left_out(page: Page, density: list[float], worded: list[int]) -> list[bool]:
+    """Which elements are menus, adverts and the like, or within one; ``worded`` counts characters outside of links.
+
+    An element whose name or form tag says so still is no such thing if it holds the article.
+    """
+    size = len(density)
+    nearest, own = [0] * size, worded[:]  # the innermost element that may be left out, and the text of each without inner ones
+    always = [False] * size
+    for n in range(1, size):
+        up = page.parents[n]
+        nearest[n] = nearest[up] if page.noise[n] is None else n
+        always[n] = always[up] or page.noise[n] == ALWAYS
+    named = [n for n in range(1, size) if nearest[n] == n]
+    for n in named:
+        own[nearest[page.parents[n]]] -= worded[n]
+    holds, up = set(), densest(page, density, always)
+    while up:
+        holds.add(up)
+        up = page.parents[up]
+    out, other = [nearest[n] == n and n > 0 for n in range(size)], own[0]
+    for n in sorted(named, key=lambda n: -worded[n]):  # outer ones come before what they hold
+        if page.noise[n] != ALWAYS and not out[nearest[page.parents[n]]] and (
+                other < page.noise[n] * worded[n] or page.noise[n] == LAYOUT and n in holds):
+            out[n] = False
+            other += own[n]
+    for n in range(1, size):
+        out[n] = out[n] or out[page.parents[n]]
+    return out
+
+
 def main_text(html: str) -> str:
     """The article of a page, one line per block."""
     page = Page()
     page.feed(html)
     page.close()
     density, chars, link_chars = measure(page)
-    noise = page.noise[:]
-    for n in range(1, len(noise)):
-        noise[n] = noise[n] or noise[page.parents[n]]
+    noise = left_out(page, density, [c - lc for c, lc in zip(chars, link_chars)])
     core = densest(page, density, noise)
     way = {core, 0}
     up = core
