@@ -129,7 +129,6 @@ def test_packed_pieces(spark, data_dir):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_str(queries.tokenizer())
-    plain.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for row in queries.packed_pieces(spark, data_dir).collect():
         pieces[row.doc_id].append(row)

@@ -100,6 +100,18 @@ def test_redaction_removes_values_only(spark):
     assert row[0] == "é api_key='[secret]' ok"
 
 
+def test_packed_ids_are_those_of_the_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    # Made-up texts that spell an added token.
+    texts = ["one<|endoftext|>two", "<|endoftext|>", " a <|endoftext|> <|endoftext|>b <|endoftext", "plain text", ""]
+    packed = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), queries.tokenizer()).collect()
+    library = Tokenizer.from_str(queries.tokenizer())
+    for n, text in enumerate(texts):
+        ids = b"".join(r.ids for r in sorted(packed, key=lambda r: r.start) if r.doc_id == n)
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_window_cuts_are_the_cheapest():
     rng = random.Random(1)
     for _ in range(200):

@@ -73,7 +73,8 @@ def pack(docs: DataFrame, tokenizer: str, *, id_column: str = "doc_id", text_col
     ``tokenizer`` is the content of a byte-level BPE tokenizer's JSON file. A row is a piece: the
     document's id, ``start`` (its tokens before the piece), ``length``, ``doc_tokens`` (with the
     end id), ``sequence_id``, ``offset`` within the sequence, and ``ids``, the token ids as
-    little-endian unsigned 32-bit numbers. Every token lies in exactly one piece. A missing or
+    little-endian unsigned 32-bit numbers. A string in a text that spells one of the tokenizer's added
+    tokens, such as ``<|endoftext|>``, is that token. Every token lies in exactly one piece. A missing or
     empty text is a document of just its end id; repeated rows are packed each for itself.
     """
     if length < 4 * INNER_STEP:
@@ -113,7 +114,7 @@ def pack(docs: DataFrame, tokenizer: str, *, id_column: str = "doc_id", text_col
         id_kind = None
         for batch in slices(batches):
             id_kind = batch.schema.field("id").type
-            found = [encode(encoder, text) for text in batch.column("text").to_pylist()]
+            found = [encode(encoder, text, added_tokens=True) for text in batch.column("text").to_pylist()]
             if found:
                 new = np.array([len(ids) for ids in found], np.int64)
                 starts = np.append(starts, len(tail) + np.cumsum(new) - new)

@@ -1,7 +1,8 @@
 """Token ids of whole texts from a byte-level BPE tokenizer file.
 
 The vocabulary is read from a ``tokenizers`` JSON file and run by tiktoken, which gives the same
-ids several times faster. Strings that spell special tokens are ordinary text.
+ids several times faster. A string that spells one of the file's added tokens is that token, or ordinary
+text if the caller says so.
 """
 
 from __future__ import annotations
@@ -27,13 +28,16 @@ def byte_characters() -> dict[str, int]:
 def load_tokenizer(content: str) -> tiktoken.Encoding:
     """The encoder for the content of a ``tokenizers`` JSON file with a byte-level BPE model."""
     spec, byte_of = json.loads(content), byte_characters()
-    special = {token["content"] for token in spec["added_tokens"]}
+    special = {token["content"]: token["id"] for token in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): rank
              for token, rank in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode(encoder: tiktoken.Encoding, text: bytes | None) -> np.ndarray:
-    """The ids of one document, its end id included; a missing text is an empty one."""
-    ids = encoder.encode_to_numpy(text.decode(), disallowed_special=()) if text else np.empty(0, np.uint32)
+def encode(encoder: tiktoken.Encoding, text: bytes | None, *, added_tokens: bool = False) -> np.ndarray:
+    """The ids of one document, its end id included; a missing text is an empty one.
+
+    With ``added_tokens``, strings that spell them get their ids, as ``tokenizers`` does by default.
+    """
+    ids = encoder.encode_to_numpy(text.decode(), allowed_special="all" if added_tokens else set(), disallowed_special=()) if text else np.empty(0, np.uint32)
     return np.append(ids, np.uint32(END_ID))
