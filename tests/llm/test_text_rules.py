@@ -100,6 +100,15 @@ def test_redaction_removes_values_only(spark):
     assert row[0] == "é api_key='[secret]' ok"
 
 
+def test_redaction_leaves_no_part_of_a_value(spark):
+    # Made-up credentials.
+    lines = {'password="Kx81kQ9v!bT#27" ok': 'password="[secret]" ok', "pwd:      v8$kQz!2mX\n": "pwd:      [secret]\n",
+             "token\t\t\t\t\t=\tv8$kQz!2mX": "token\t\t\t\t\t=\t[secret]", "secret='Kx81kQ9v,bT;27', 'b'": "secret='[secret]', 'b'",
+             "api_key=Zx81kQ9vbT, next": "api_key=[secret], next", "pwd: changeme": "pwd: changeme"}
+    texts = spark.createDataFrame([(t,) for t in lines], "text string")
+    assert [r[0] for r in texts.select(secret_scan.redact(F.col("text"))).collect()] == list(lines.values())
+
+
 def test_packed_ids_are_those_of_the_tokenizer(spark):
     from tokenizers import Tokenizer
 

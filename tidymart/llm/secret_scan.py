@@ -21,7 +21,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")  # runs of 16 characters or more
 HEX = re.compile(r"[0-9a-f]{32,}")
 CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_ -]?key|(?:private|access|auth|master)[_ -]?key)"""
-                     r"""["']?[ \t]{0,3}(?:=>|[:=])[ \t]{0,3}["'`]?([^\s"'`<>,;]{8,})""", re.I | re.A)
+                     r"""["']?[ \t]*(?:=>|[:=])[ \t]*"""
+                     # A value in quotes ends at the closing one, any other at the first mark that separates values.
+                     r"""(?:"([^\s"]{8,})"|'([^\s']{8,})'|`([^\s`]{8,})`|["'`]?([^\s"'`<>,;]{8,}))""", re.I | re.A)
 KINDS = ("assign", "access", "hex", "guess")
 
 # Words that people and manuals put into passwords and placeholders, the most common first.
@@ -80,9 +82,14 @@ def find_secrets(text: str, least_cost: float) -> list[dict]:
     spans = [(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
-    known = {value for _, _, _, value in spans}
-    spans += [(m.start(), 3, m.end(), m.start(1)) for m in CONTEXT.finditer(text)
-              if m.start(1) not in known and guess_cost(m[1]) >= least_cost]
+    known: dict[int, int] = {}  # where the secret that starts at a place ends
+    for _, _, end, value in spans:
+        known[value] = max(end, known.get(value, 0))
+    for m in CONTEXT.finditer(text):
+        value, end = m.span(m.lastindex)
+        # A pattern may have found only the first part of a value; then the whole value is a secret.
+        if known.get(value, 0) < end and (value in known or guess_cost(text[value:end]) >= least_cost):
+            spans.append((m.start(), 3, end, value))
     return [{"kind": KINDS[kind], "start": start, "end": end, "value_start": value} for start, kind, end, value in sorted(spans)]
 
 
@@ -91,7 +98,7 @@ def secrets(text: Column, least_cost: float = 10.0) -> Column:
 
     Positions count characters of the text; ``value_start`` is where the secret itself begins. Kinds:
     ``assign``, ``access`` and ``hex`` by pattern, and ``guess`` for other values in a credential context
-    that take 10 ** ``least_cost`` guesses or more. A missing text has none.
+    that take 10 ** ``least_cost`` guesses or more, or of which a pattern has found only the first part. A missing text has none.
     """
     return map_texts(text, "array<struct<kind: string, start: bigint, end: bigint, value_start: bigint>>",
                      lambda: lambda values: (find_secrets(v.decode(), least_cost) if v else [] for v in values))
