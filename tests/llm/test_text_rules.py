@@ -82,6 +82,15 @@ def test_notices_are_found_with_words_added(spark):
     assert found[4] == []
 
 
+def test_notices_need_their_different_parts(spark):
+    ratings, notice = "4.0 4.0 4.0 4.0 4.0", "Licensed under CC BY-NC 4.0"
+    texts = [ratings, f"{notice} {ratings} 4.0 4.0", f"{ratings} {ratings} {notice}", f"{notice} {ratings} {notice}"]
+    found = {r.doc_id: [(p.label, p.start, p.end, p.coverage) for p in r.places if not p.exact]
+             for r in license_scan.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+    assert found == {0: [], 1: [("cc-by-nc", 0, 7, 1.0)], 2: [("cc-by-nc", 20, 27, 1.0)],
+                     3: [("cc-by-nc", 0, 7, 1.0), ("cc-by-nc", 17, 24, 1.0)]}
+
+
 def test_guess_cost_tells_placeholders_from_secrets():
     # All values are made up for the test.
     for weak in ("changeme123", "password2024", "qwertyuiop12", "aaaaaaaaaaaa", "P@ssw0rd"):

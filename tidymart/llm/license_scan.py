@@ -3,12 +3,15 @@
 Texts and license templates are cut into rolling pairs of words. The hash of each pair is joined to the
 template positions that have it, and every match votes for a diagonal: the place in the text at which
 the template would start. A phrase that stands in the text word for word fills its diagonal. A notice
-with words added or left out spreads over neighbouring diagonals, which are merged and then verified
-by how much of the notice they cover and how long a stretch of text they need for it.
+with words added or left out spreads over neighbouring diagonals, which are merged and then searched for
+stretches of text, not much longer than the notice, that hold most of its different parts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +36,36 @@ def template_pairs(phrases: dict[str, str], notices: list[tuple[str, str]]) -> l
     return rows
 
 
+def stretches(matches: list[tuple[int, int]], needed: int) -> list[tuple[int, int, float]]:
+    """Stretches (start, end, coverage) of a text that declare a notice; of overlapping ones the fullest.
+
+    ``matches`` are pairs (place in the text, position in the notice), sorted; the notice has ``needed`` positions.
+    """
+    longest = 2 * needed + 2 * MAX_SHIFT
+    last: dict[int, int] = {}  # where each position was seen last
+    out: list[tuple[int, int, float]] = []
+    for place, at in matches:
+        last[at] = place
+        near = [p for p in last.values() if place + 2 - p <= longest]
+        if len(near) < LEAST_COVERAGE * needed:
+            continue
+        found = (min(near), place + 2, len(near) / needed)
+        if not out or found[0] >= out[-1][1]:
+            out.append(found)
+        elif (found[2], found[0] - found[1]) > (out[-1][2], out[-1][0] - out[-1][1]) and (len(out) < 2 or found[0] >= out[-2][1]):
+            out[-1] = found
+    return out
+
+
+def notice_places(matches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """``stretches`` of each row; none for a missing list."""
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("coverage", pa.float64())]))
+    for found, needed in matches:
+        rows = ([(m["place"], m["at"]) for m in row or ()] for row in found.to_pylist())
+        yield pa.array([[dict(zip(("start", "end", "coverage"), s)) for s in stretches(row, n)]
+                        for row, n in zip(rows, needed.to_pylist())], kind)
+
+
 def license_scan(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
                  phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """One row per row of ``docs`` with the licenses that its text declares.
@@ -58,16 +91,22 @@ def license_scan(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
              .where((F.lower("pair") == F.col("template_pair")) & (F.octet_length("pair") == F.octet_length("template_pair")))
              .groupBy("id", "row", "n_words", "template", "label", "exact", "needed",
                       F.when(F.col("template") > 0, F.col("place") - F.col("at")).otherwise(0).alias("diagonal"))
-             .agg(F.count(F.lit(1)).alias("votes"), F.min("place").alias("start"), (F.max("place") + 2).alias("end")))
+             .agg(F.count(F.lit(1)).alias("votes"), F.min("place").alias("start"), (F.max("place") + 2).alias("end"),
+                  F.collect_list(F.when(~F.col("exact"), F.struct("place", "at"))).alias("matches")))
 
     same = Window.partitionBy("id", "row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(same) > MAX_SHIFT, F.lit(True)) | F.col("exact")
     merged = (votes.withColumn("apart", apart.cast("int")).withColumn("band", F.sum("apart").over(same))
               .groupBy("id", "row", "n_words", "template", "label", "exact", "needed", "band")
-              .agg(F.least(F.sum("votes") / F.col("needed"), F.lit(1.0)).alias("coverage"),
-                   F.min("start").cast("bigint").alias("start"), F.max("end").cast("bigint").alias("end")))
-    verified = F.when(F.col("exact"), F.col("coverage") == 1).otherwise(
-        (F.col("coverage") >= LEAST_COVERAGE) & (F.col("end") - F.col("start") <= 2 * F.col("needed") + 2 * MAX_SHIFT))
-    place = F.when((F.col("template") > 0) & verified, F.struct("start", "end", "label", "exact", "coverage"))
-    return (merged.groupBy("id", "row", "n_words").agg(F.sort_array(F.collect_list(place)).alias("places"))
+              .agg((F.sum("votes") / F.col("needed")).alias("coverage"), F.min("start").cast("bigint").alias("start"),
+                   F.max("end").cast("bigint").alias("end"), F.flatten(F.collect_list("matches")).alias("matches")))
+    # Few bands have votes enough for a notice; only their matches are looked at one by one.
+    enough = (F.col("template") > 0) & ~F.col("exact") & (F.col("coverage") >= LEAST_COVERAGE)
+    look = F.arrow_udf(notice_places, "array<struct<start: bigint, end: bigint, coverage: double>>")
+    notices_found = F.transform(look(F.when(enough, F.sort_array("matches")), "needed"), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), F.col("label"), F.col("exact"), s["coverage"].alias("coverage")))
+    phrase = F.filter(F.array(F.struct("start", "end", "label", "exact", "coverage")), lambda p: p["coverage"] == 1)
+    places = F.when(F.col("exact"), phrase).otherwise(notices_found)
+    return (merged.withColumn("found", places).groupBy("id", "row", "n_words")
+            .agg(F.sort_array(F.flatten(F.collect_list("found"))).alias("places"))
             .select(F.col("id").alias(id_column), "n_words", "places"))
