@@ -177,6 +177,12 @@ def test_search_settles_ties_and_leaves_out_broken_vectors(spark):
     assert exact_search.top_k(vectors.limit(0), F.col("id") == 0).count() == 0
 
 
+def test_search_finds_others_beside_many_rows_of_the_query(spark):
+    rows = [(0, [1.0, 0.0])] * 7 + [(n, [0.5, 0.0]) for n in range(1, 6)]
+    got = exact_search.top_k(spark.createDataFrame(rows, "vec_id int, embedding array<float>"), F.col("id") == 0).collect()
+    assert sorted(map(tuple, got)) == [(0, n, n, 256 * 128) for n in range(1, 6)]
+
+
 def test_search_sends_only_vectors_that_may_win(spark, monkeypatch):
     rng = np.random.default_rng(3)
     centres = rng.normal(0, 3, (12, 8))

@@ -74,7 +74,9 @@ def top_k(vectors: DataFrame, is_query, *, k: int = 5, id_column: str = "vec_id"
     summary = placed.groupBy("cell").agg(
         F.count(F.lit(1)).alias("n"), F.max("away").alias("radius"), F.count_if(is_query).alias("queries"),
         F.max(F.when(is_query, F.col("away"))).alias("query_radius"), F.max(F.when(is_query, F.col("norm"))).alias("query_norm")).collect()
-    plan = _plan(summary, pivots, k)
+    asked = placed.where(is_query).groupBy("id").agg(F.min(F.struct("vector", "cell")).alias("one"), F.count(F.lit(1)).alias("copies"))
+    copies = {row["cell"]: row["copies"] for row in asked.groupBy("one.cell").agg(F.max("copies").alias("copies")).collect()}
+    plan = _plan(summary, copies, pivots, k)
     if not plan:
         return placed.sparkSession.createDataFrame([], "query_id bigint, rank int, id bigint, score bigint")
 
@@ -90,7 +92,7 @@ def top_k(vectors: DataFrame, is_query, *, k: int = 5, id_column: str = "vec_id"
     lookup = lambda table, key: F.element_at(F.create_map(*[F.lit(x) for pair in table.items() for x in pair]), key)
     data = (placed.select("id", "vector", F.explode(needed_by("cell", "away")).alias("group"))
             .withColumn("block", F.pmod(F.xxhash64("id"), lookup(blocks, F.col("group")).cast("bigint"))))
-    queries = (placed.where(is_query).groupBy("id").agg(F.min(F.struct("vector", "cell")).alias("one")).select("id", "one.*")
+    queries = (asked.select("id", "one.*")
                .withColumn("group", lookup(group_of, F.col("cell").cast("int")))
                .select("id", "vector", "group", F.explode(F.sequence(F.lit(0).cast("bigint"), lookup(blocks, F.col("group")).cast("bigint") - 1)).alias("block")))
 
@@ -115,19 +117,22 @@ def top_k(vectors: DataFrame, is_query, *, k: int = 5, id_column: str = "vec_id"
     return local.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
-def _plan(summary: list, pivots: np.ndarray, k: int) -> list[tuple[list[int], int, list[tuple]]]:
-    """Groups of query cells: (cells, vectors at most, bound of each cell by vector cell)."""
+def _plan(summary: list, copies: dict[int, int], pivots: np.ndarray, k: int) -> list[tuple[list[int], int, list[tuple]]]:
+    """Groups of query cells: (cells, vectors at most, bound of each cell by vector cell).
+
+    ``copies`` has every cell with queries, and how many rows share the id of one of them at most.
+    """
     plan: list[tuple[list[int], int, list[tuple]]] = []
     total = sum(row["n"] for row in summary)
     pivot_norms, filled = np.linalg.norm(pivots, axis=1), GROUP_QUERIES
-    for cell in sorted((row for row in summary if row["queries"]), key=lambda row: row["cell"]):
+    for cell in sorted((row for row in summary if row["cell"] in copies), key=lambda row: row["cell"]):
         between = pivots[cell["cell"]] @ pivots.T
         slack = cell["query_radius"] * pivot_norms
-        # Vectors of a cell score at least this much with every query here; count up to k beside the query itself.
+        # Vectors of a cell score at least this much with every query here; count up to k beside the rows of the query's id.
         sure, seen = -np.inf, 0
         for low, n in sorted(((between[r["cell"]] - slack[r["cell"]] - cell["query_norm"] * r["radius"], r["n"]) for r in summary), reverse=True):
             seen += n
-            if seen > k:
+            if seen >= k + copies[cell["cell"]]:
                 sure = low
                 break
         if filled + cell["queries"] > GROUP_QUERIES:
