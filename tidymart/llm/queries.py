@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidymart.llm import exact_search, license_scan, packing, quality, secret_scan, simhash, token_shards
+from tidymart.llm import (exact_search, license_scan, packing, quality, repeated_passages, secret_scan, simhash, source_audit,
+                          token_shards, whitening)
 from tidymart.llm.decontamination import benchmark_passages
 from tidymart.llm.html_text import page_text
 from tidymart.operators.materialize import checkpoint_folder, materialize
@@ -107,3 +108,19 @@ def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return (read_table(spark, data_dir, "pages").select("page_id", "url", page_text(F.col("html")).alias("text"))
             .select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat passages of earlier ones, and a digest of what is left."""
+    return repeated_passages.without_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whitened coordinates of every embedding; a deviation beyond 64 bits is NULL here."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_audit.source_divergence(read_table(spark, data_dir, "documents"))
