@@ -185,3 +185,14 @@ def test_command_line_runs_a_job(spark, small_dir, scratch):
     assert {"project_engagement_mart", "engagement_end_to_end", "key_profile"} <= set(available_jobs())
     main(["key_profile", small_dir, "--output", f"{scratch}/out"])
     assert spark.read.parquet(f"{scratch}/out").count() == 3
+
+
+def test_checks_taken_while_writing_equal_those_of_a_pass(spark, scratch):
+    rows = [("a", 1, "x"), ("a", 1, "y"), (None, None, "x"), (None, None, None), ("b", None, "z")]
+    df = spark.createDataFrame(rows, "k string, n int, v string")
+    suite = [C.has_columns(["k", "missing"]), C.unique_key(["k", "n"]), C.not_null("n", warn_above=1, error_above=9), C.in_set("v", ["x", "y"]), C.not_null("missing")]
+    for some in (df, df.limit(0)):
+        for checks in (suite, suite[2:]):
+            watched, judge = C.watch(some, checks)
+            watched.write.mode("overwrite").parquet(f"{scratch}/stored")
+            assert judge(spark.read.parquet(f"{scratch}/stored")).collect() == C.run_checks(some, checks).collect()

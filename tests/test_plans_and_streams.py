@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import re
+import uuid
 
 import pytest
 
@@ -16,6 +18,11 @@ from tidymart.streaming import extracts as XS
 from tidymart.streaming import landing as LS
 
 
+@pytest.fixture()
+def schema() -> str:
+    return f"s{uuid.uuid4().hex[:8]}"
+
+
 def _physical(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -57,13 +64,13 @@ def _landing_rows():
     return [to_tuple(r) for r in rows], [to_tuple(r) for r in late]
 
 
-def _run_twice(spark, scratch, start):
+def _run_twice(spark, scratch, start, output=None):
     first, late = _landing_rows()
     folder = f"{scratch}/watched"
     spark.createDataFrame(first, S.LANDING_SCHEMA).write.parquet(f"{folder}/part=1")
-    start(LS.landing_stream(spark, folder), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    start(LS.landing_stream(spark, folder), output or f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     spark.createDataFrame(late, S.LANDING_SCHEMA).write.parquet(f"{folder}/part=2")
-    start(LS.landing_stream(spark, folder), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    start(LS.landing_stream(spark, folder), output or f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     return spark.createDataFrame(first + late, S.LANDING_SCHEMA)
 
 
@@ -74,28 +81,63 @@ def test_stream_dedupe_keeps_first_arrival_across_restarts(spark, scratch):
     assert got == expected and len(got) == 2
 
 
-@pytest.mark.parametrize("start", [LS.start_staged_dedupe, LS.start_fact_upsert])
-def test_copies_that_change_nothing_are_not_written_again(spark, scratch, start):
+def test_copies_that_change_nothing_are_not_written_again(spark, scratch):
     first, _ = _landing_rows()
     for part in (1, 2, 3):  # the same rows delivered three times
         spark.createDataFrame(first, S.LANDING_SCHEMA).write.parquet(f"{scratch}/watched/part={part}")
-        start(LS.landing_stream(spark, f"{scratch}/watched"), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+        LS.start_staged_dedupe(LS.landing_stream(spark, f"{scratch}/watched"), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     assert spark.read.parquet(f"{scratch}/out").count() == 2
 
 
-def test_stream_upsert_equals_batch_latest(spark, scratch):
-    everything = _run_twice(spark, scratch, LS.start_fact_upsert)
-    got = sorted(tuple(r) for r in LS.read_facts(spark, f"{scratch}/out").collect())
+def test_stream_upsert_equals_batch_latest(spark, scratch, schema):
+    everything = _run_twice(spark, scratch, LS.start_fact_upsert, schema)
+    got = sorted(tuple(r) for r in LS.read_facts(spark, schema).collect())
     expected = sorted(tuple(r) for r in E.latest_facts(everything).collect())
     assert got == expected
     assert {r[S.CLEANED_COLUMNS.index("revenue")] for r in got} == {30, 1000}
 
 
-def test_stream_daily_revenue_updates_old_days(spark, scratch):
-    _run_twice(spark, scratch, LS.start_daily_revenue)
-    out = {r["engagement_date"]: (r["n_engagements"], r["revenue_sum"]) for r in
-           LS.read_daily_revenue(spark, f"{scratch}/out").collect()}
-    assert out == {dt.date(2024, 1, 1): (2, 2010)}
+def _days(spark, schema):
+    return {r["engagement_date"]: (r["n_engagements"], r["revenue_sum"]) for r in LS.read_daily_revenue(spark, schema).collect()}
+
+
+def test_stream_daily_revenue_updates_old_days(spark, scratch, schema):
+    _run_twice(spark, scratch, LS.start_daily_revenue, schema)
+    assert _days(spark, schema) == {dt.date(2024, 1, 1): (2, 2010)}
+
+
+def test_daily_revenue_is_right_after_every_batch_and_repeat(spark, scratch, schema, monkeypatch):
+    # Made-up engagements: later batches take over keys with older rows, move days and bring rows without revenue.
+    rng, t = random.Random(3), dt.datetime(2024, 1, 1)
+    first = dict(zip([*S.SOURCE_COLUMNS, S.SYNC_STAMP], _landing_rows()[0][0]))
+    seen, merge = [], LS.merge_by_key
+    for batch in range(4):
+        rows = [{**first, "engagement_id": f"{rng.randrange(6):032x}", "engagement_date": f"2024-01-0{rng.randrange(1, 4)}",
+                 "revenue": rng.choice([None, "$5", "1k"]), S.SYNC_STAMP: t + dt.timedelta(hours=rng.randrange(99))} for _ in range(4)]
+        seen += rows
+        frame = spark.createDataFrame([tuple(r[c] for c in [*S.SOURCE_COLUMNS, S.SYNC_STAMP]) for r in rows], S.LANDING_SCHEMA)
+        frame.coalesce(1).write.parquet(f"{scratch}/watched/part={batch}")
+        run = lambda: LS.start_daily_revenue(LS.landing_stream(spark, f"{scratch}/watched"), schema, f"{scratch}/ck").awaitTermination()
+        if batch:  # stop after a different one of the batch's two merges each time
+            calls = []
+
+            def stop(*args, **options):
+                merge(*args, **options)
+                calls.append(args)
+                if len(calls) == 1 + batch % 2:
+                    raise RuntimeError("stopped")
+
+            monkeypatch.setattr(LS, "merge_by_key", stop)
+            with pytest.raises(Exception, match="stopped"):
+                run()
+            monkeypatch.setattr(LS, "merge_by_key", merge)
+        run()
+        everything = spark.createDataFrame([tuple(r[c] for c in [*S.SOURCE_COLUMNS, S.SYNC_STAMP]) for r in seen], S.LANDING_SCHEMA)
+        expected = {}
+        for row in E.clean(E.first_arrivals(everything).drop(S.SYNC_STAMP)).collect():
+            n, total = expected.get(row["engagement_date"], (0, None))
+            expected[row["engagement_date"]] = (n + 1, total if row["revenue"] is None else (total or 0) + row["revenue"])
+        assert _days(spark, schema) == expected
 
 
 def test_stream_csv_ingest_reads_each_file_once(spark, scratch):
@@ -132,15 +174,15 @@ def _age(folder, days):
             os.utime(path, (time.time() - days * 86400,) * 2)
 
 
-def test_streams_read_files_that_are_older_than_those_before(spark, scratch):
+def test_streams_read_files_that_are_older_than_those_before(spark, scratch, schema):
     first, late = _landing_rows()
     spark.createDataFrame(first, S.LANDING_SCHEMA).write.parquet(f"{scratch}/rows/part=1")
-    LS.start_fact_upsert(LS.landing_stream(spark, f"{scratch}/rows"), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    LS.start_fact_upsert(LS.landing_stream(spark, f"{scratch}/rows"), schema, f"{scratch}/ck").awaitTermination()
     spark.createDataFrame(late, S.LANDING_SCHEMA).write.parquet(f"{scratch}/rows/part=2")
     _age(f"{scratch}/rows/part=2", 30)
-    LS.start_fact_upsert(LS.landing_stream(spark, f"{scratch}/rows"), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    LS.start_fact_upsert(LS.landing_stream(spark, f"{scratch}/rows"), schema, f"{scratch}/ck").awaitTermination()
     everything = spark.createDataFrame(first + late, S.LANDING_SCHEMA)
-    assert sorted(map(tuple, LS.read_facts(spark, f"{scratch}/out").collect())) == sorted(map(tuple, E.latest_facts(everything).collect()))
+    assert sorted(map(tuple, LS.read_facts(spark, schema).collect())) == sorted(map(tuple, E.latest_facts(everything).collect()))
 
     lines = [",".join(S.SOURCE_COLUMNS), ",".join(["a" * 32] * 2 + ["1"] * 15)]
     for name, days in (("new", 0), ("old", 30)):

@@ -16,7 +16,7 @@ from tidymart.operators.checks import not_null
 from tidymart.plans import pipeline
 from tidymart.sources import csv_extract, jdbc, landing, seed
 from tidymart.sources import publish as P
-from tidymart.sources.merge import merge_by_key
+from tidymart.sources.merge import merge_by_key, read_by_key, store_by_key
 
 HEADER = ",".join(S.SOURCE_COLUMNS)
 
@@ -166,14 +166,32 @@ def test_schema_name_rule():
 def test_merge_by_key_updates_inserts_deletes_and_adds_columns(spark):
     schema = f"t{uuid.uuid4().hex[:6]}"
     P.publish_table(spark, spark.createDataFrame([("k1", 1), ("k2", 2)], "k string, v int"), "f", None, schema)
-    source = spark.createDataFrame([("k2", 20, "Plus"), ("k3", 3, None)], "k string, v int, tier string")
-    name = merge_by_key(spark, source, schema, "f", ["k"])
-    assert sorted(map(tuple, spark.table(name).collect())) == [("k2", 20, "Plus"), ("k3", 3, None)]
-    merge_by_key(spark, source, schema, "f", ["k"])
-    assert sorted(map(tuple, spark.table(name).collect())) == [("k2", 20, "Plus"), ("k3", 3, None)]
-    kept = merge_by_key(spark, spark.createDataFrame([("k4", 4, "x")], "k string, v int, tier string"), schema, "f",
-                        ["k"], delete_missing=False)
-    assert len(spark.table(kept).collect()) == 3
+    source = spark.createDataFrame([("k2", 20, "Plus"), ("k3", 3, None), (None, 4, "x")], "k string, v int, tier string")
+    rows = lambda: sorted(map(tuple, read_by_key(spark, schema, "f").collect()), key=str)
+    expected = sorted(map(tuple, source.collect()), key=str)
+    assert merge_by_key(spark, source, schema, "f", ["k"]) and rows() == expected
+    assert merge_by_key(spark, source, schema, "f", ["k"]) == [] and rows() == expected
+    more = spark.createDataFrame([("k4", 4, "x")], "k string, v int, tier string")
+    merge_by_key(spark, more, schema, "f", ["k"], delete_missing=False)
+    assert rows() == sorted([*expected, ("k4", 4, "x")], key=str)
+    merge_by_key(spark, more, schema, "f", ["k"])
+    assert rows() == [("k4", 4, "x")]
+
+
+def test_a_merge_rewrites_only_partitions_of_changed_keys(spark):
+    schema = f"t{uuid.uuid4().hex[:6]}"
+    facts = spark.createDataFrame([(f"k{n}", n) for n in range(300)], "k string, v int")
+    store_by_key(spark, facts, schema, "f", ["k"], parts=8)
+    files = lambda: {r[0]: r[1] for r in spark.table(P.quote(schema, "f")).select("key_part", F.input_file_name()).distinct().collect()}
+    before = files()
+    changed = facts.withColumn("v", F.when(F.col("k") == "k7", 70).otherwise(F.col("v")))
+    touched = merge_by_key(spark, changed, schema, "f", ["k"])
+    after = files()
+    assert len(touched) == 1 and {part for part in after if after[part] != before[part]} == set(touched)
+    assert sorted(map(tuple, read_by_key(spark, schema, "f").collect())) == sorted(map(tuple, changed.collect()))
+    # A small update of one key leaves the others of its partition as they are.
+    assert merge_by_key(spark, changed.where("k = 'k7'").withColumn("v", F.lit(7)), schema, "f", ["k"], delete_missing=False) == touched
+    assert sorted(map(tuple, read_by_key(spark, schema, "f").collect())) == sorted(map(tuple, facts.collect()))
 
 
 def test_full_refresh_drift_and_cursor(spark):

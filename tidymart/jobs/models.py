@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymart import schemas as S
-from tidymart.operators.checks import grade, run_checks
+from tidymart.operators.checks import grade, run_checks, watch
+from tidymart.operators.materialize import materialize
 from tidymart.operators.relational import preview
 from tidymart.operators.dedupe import latest_row_per_key as keep_latest
 from tidymart.jobs import duckdb_rules as R
 from tidymart.plans import engagement as E
 from tidymart.plans import pipeline
-from tidymart.sources import publish as P
 from tidymart.sources import tables
 
 
@@ -36,7 +36,7 @@ def staged_engagements(spark: SparkSession, data_dir: str, env: str = "dev") ->
 
     Published as a view in the staging schema, with the report of its five checks beside it."""
     view = pipeline.publish_staged(spark, tables.relation(data_dir, "engagement_metrics"), env)
-    pipeline.store_checks(spark, view, pipeline.STAGED_VIEW, "staging", env, E.staging_checks())
+    pipeline.store_checks(spark, run_checks(spark.table(view), E.staging_checks()), pipeline.STAGED_VIEW, "staging", env)
     return spark.table(view)
 
 
@@ -44,11 +44,12 @@ def cleaned_engagements(spark: SparkSession, data_dir: str, env: str = "dev") ->
     """Staged engagements typed and repaired; any bad value fails the job.
 
     Published as a view in the intermediate schema, with the report of its nine checks beside it.
-    All rows are computed once before that, so nothing is published if a value cannot be read."""
-    cleaned_rows(spark, data_dir).write.format("noop").mode("overwrite").save()
+    All rows are computed and checked once before that, so nothing is published if a value cannot be read."""
+    watched, judge = watch(cleaned_rows(spark, data_dir), E.typed_checks())
+    report = judge(materialize(watched, "cleaned"))
     staged = pipeline.publish_staged(spark, tables.relation(data_dir, "engagement_metrics"), env)
     view = pipeline.publish_cleaned(spark, staged, env)
-    pipeline.store_checks(spark, view, pipeline.CLEANED_VIEW, "intermediate", env, E.typed_checks())
+    pipeline.store_checks(spark, report, pipeline.CLEANED_VIEW, "intermediate", env)
     return spark.table(view)
 
 
@@ -56,9 +57,7 @@ def project_engagement_mart(spark: SparkSession, data_dir: str, env: str = "dev"
     """Cleaned engagements left-joined to the project dimension: the 59-column wide mart.
 
     Stored as a table in the marts schema, with the report of its nine checks beside it."""
-    table = P.publish_table(spark, mart_rows(spark, data_dir), pipeline.MART_TABLE, "marts", env)
-    pipeline.store_checks(spark, table, pipeline.MART_TABLE, "marts", env, E.typed_checks())
-    return spark.table(table)
+    return spark.table(pipeline.publish_watched(spark, mart_rows(spark, data_dir), pipeline.MART_TABLE, "marts", env, E.typed_checks()))
 
 
 def staging_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:

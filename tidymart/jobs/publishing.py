@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidymart import schemas as S
 from tidymart.jobs import ingest
 from tidymart.jobs import duckdb_rules as D
+from tidymart.operators.materialize import materialize
 from tidymart.plans import engagement as E
 from tidymart.plans import pipeline
 from tidymart.sources import publish as P
 from tidymart.sources import tables
+from tidymart.sources.merge import merge_by_key, read_by_key
 
 
 def engagement_facts(spark: SparkSession, data_dir: str, env: str = "dev") -> DataFrame:
@@ -17,9 +20,16 @@ def engagement_facts(spark: SparkSession, data_dir: str, env: str = "dev") -> Da
     swap), run the nine fact checks on the stored table, and return the table as read back.
     The check report is stored beside it as ``<table>__checks``."""
     cleaned = E.clean(E.stage(tables.landing(spark, data_dir)))
-    target = P.publish_table(spark, cleaned, pipeline.FACT_TABLE, "marts", env)
-    pipeline.store_checks(spark, target, pipeline.FACT_TABLE, "marts", env, E.typed_checks())
-    return spark.table(target)
+    return spark.table(pipeline.publish_watched(spark, cleaned, pipeline.FACT_TABLE, "marts", env, E.typed_checks()))
+
+
+def merge_resync(spark: SparkSession, resync: DataFrame, schema: str, name: str) -> DataFrame:
+    """Bring the stored fact table in line with a full re-sync of the source: changed engagements are
+    updated, new ones inserted, vanished ones deleted, and ``contract_tier`` is added. Only the
+    partitions of keys that differ are rewritten."""
+    facts = E.latest_facts(resync, keep=["contract_tier"]).drop(S.SYNC_STAMP)
+    merge_by_key(spark, materialize(facts, "resync-facts"), schema, name, S.KEY)
+    return read_by_key(spark, schema, name)
 
 
 def engagement_end_to_end(spark: SparkSession, data_dir: str, env: str = "dev") -> DataFrame:

@@ -3,15 +3,16 @@
 A check counts offending records. Its status is 'error' above ``error_above`` failures, else
 'warn' above ``warn_above`` (when set), else 'pass'. ``run_checks`` evaluates every check of a
 table with a single scan: the column checks are conditional counts, and when a unique-key check
-is present they are summed from the same per-key aggregation that finds repeated keys.
+is present they are summed from the same per-key aggregation that finds repeated keys. ``watch``
+takes the column checks while a table is written instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -60,35 +61,70 @@ def _row_condition(check: Check) -> Column:
     return col.isNotNull() & ~col.isin(list(check.values))
 
 
-def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Evaluate ``checks`` on ``df`` and return (check_name, failures, status), one row per check
-    in the given order. A check whose columns are missing reports NULL failures and 'error'."""
-    present = set(df.columns)
-    runnable = [c for c in checks if c.kind != "has_columns" and set(c.columns) <= present]
-    row_checks = [c for c in runnable if c.kind in ("not_null", "in_set")]
+def _repeated(keys: Sequence[str]) -> Column:
+    """Of rows grouped by key and counted as ``__n``: how many keys are held by several rows."""
+    all_null = F.lit(True)
+    for k in keys:
+        all_null = all_null & F.col(k).isNull()
+    return F.count_if((F.col("__n") > 1) & ~all_null).alias("__key")
+
+
+def _split(df: DataFrame, checks: Sequence[Check]) -> tuple[list[Check], Check | None]:
+    """The checks of single rows and the one of the key that ``df`` has the columns for."""
+    runnable = [c for c in checks if c.kind != "has_columns" and set(c.columns) <= set(df.columns)]
     key_checks = [c for c in runnable if c.kind == "unique_key"]
     if len(key_checks) > 1:
-        raise ValueError("run_checks takes at most one unique-key check per table")
+        raise ValueError("at most one unique-key check per table")
+    return [c for c in runnable if c.kind in ("not_null", "in_set")], key_checks[0] if key_checks else None
+
 
+def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Evaluate ``checks`` on ``df`` and return (check_name, failures, status), one row per check
+    in the given order. A check whose columns are missing reports NULL failures and 'error'."""
+    row_checks, key_check = _split(df, checks)
     counts: dict[str, Column] = {}
-    if key_checks:
-        keys = list(key_checks[0].columns)
-        per_key = df.groupBy(*keys).agg(
+    if key_check:
+        per_key = df.groupBy(*key_check.columns).agg(
             F.count(F.lit(1)).alias("__n"),
             *[F.count_if(_row_condition(c)).alias(f"__c{i}") for i, c in enumerate(row_checks)])
-        all_null = F.lit(True)
-        for k in keys:
-            all_null = all_null & F.col(k).isNull()
-        totals = per_key.agg(
-            F.count_if((F.col("__n") > 1) & ~all_null).alias("__key"),
-            *[F.coalesce(F.sum(f"__c{i}"), F.lit(0)).alias(f"__c{i}") for i in range(len(row_checks))])
-        counts[key_checks[0].name] = F.col("__key")
+        totals = per_key.agg(_repeated(key_check.columns),
+                             *[F.coalesce(F.sum(f"__c{i}"), F.lit(0)).alias(f"__c{i}") for i in range(len(row_checks))])
+        counts[key_check.name] = F.col("__key")
     else:
         totals = df.agg(F.count(F.lit(1)).alias("__rows"),
                         *[F.count_if(_row_condition(c)).alias(f"__c{i}") for i, c in enumerate(row_checks)])
     for i, c in enumerate(row_checks):
         counts[c.name] = F.col(f"__c{i}")
+    return _report(totals, checks, df.columns, counts)
+
+
+def watch(df: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``df`` to be written, and a function that gives the report of ``run_checks`` once it is.
+
+    The checks of single rows are counted while the rows are written, so they cost no pass of their own.
+    Only the key check reads the stored copy, which the function takes, and of that just the key columns.
+    Write the returned rows as they are: counts taken in the last stage of a query are exact also when
+    tasks are repeated.
+    """
+    row_checks, key_check = _split(df, checks)
+    seen = Observation()
+    watched = df.observe(seen, F.count(F.lit(1)).alias("rows"), *[F.count_if(_row_condition(c)).alias(f"c{i}") for i, c in enumerate(row_checks)])
+
+    def report(stored: DataFrame) -> DataFrame:
+        counts = {c.name: F.lit(seen.get[f"c{i}"]) for i, c in enumerate(row_checks)}
+        if key_check:
+            per_key = stored.groupBy(*key_check.columns).agg(F.count(F.lit(1)).alias("__n"))
+            totals = per_key.agg(_repeated(key_check.columns))
+            counts[key_check.name] = F.col("__key")
+        else:
+            totals = stored.sparkSession.range(1)
+        return _report(totals, checks, df.columns, counts)
+
+    return watched, report
+
 
+def _report(totals: DataFrame, checks: Sequence[Check], present: Sequence[str], counts: dict[str, Column]) -> DataFrame:
+    """The graded report from a row of ``totals`` that the ``counts`` refer to."""
     entries = []
     for position, check in enumerate(checks):
         if check.kind == "has_columns":

@@ -2,9 +2,8 @@
 
 The staged and cleaned models are views; the fact table and the mart are stored tables. Stored
 tables are written under a side name and checked there, and only swapped in when no check is at
-'error' (warnings do not block). The staged and cleaned models' checks are evaluated on the fact
-side table, which holds exactly the cleaned rows (and the staged keys and customer-id NULLs), so
-deduplication and cleaning run once for all of them.
+'error' (warnings do not block). Column checks are counted while a model's rows are written, and
+each model is judged before the next is built, so deduplication and cleaning run once.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidymart.operators.checks import Check, run_checks
+from tidymart.operators.checks import Check, watch
+from tidymart.operators.materialize import materialize
 from tidymart.plans import engagement as E
 from tidymart.plans import model_sql
 from tidymart.sources import publish as P
@@ -51,8 +51,9 @@ def publish_checked(spark: SparkSession, df: DataFrame, name: str, layer: str, e
                     checks: Sequence[Check]) -> tuple[DataFrame, bool]:
     """Write ``df`` aside, check the side copy, and swap it in unless a check is at 'error'.
     Returns the check report (with ``published``) and whether it was published."""
-    side = P.write_side_table(spark, df, P.schema_name(layer, env), name)
-    results = run_checks(spark.table(side.qualified_side), checks).collect()
+    watched, judge = watch(df, checks)
+    side = P.write_side_table(spark, watched, P.schema_name(layer, env), name)
+    results = judge(spark.table(side.qualified_side)).collect()
     ok = all(r["status"] != "error" for r in results)
     if ok:
         P.swap_in(spark, side)
@@ -75,9 +76,17 @@ def publish_cleaned(spark: SparkSession, staged: str, env: str,
     return P.publish_sql_view(spark, model_sql.cleaned(staged, vocabularies), CLEANED_VIEW, "intermediate", env)
 
 
-def store_checks(spark: SparkSession, relation: str, name: str, layer: str, env: str, checks: Sequence[Check]) -> str:
-    """Run ``checks`` on a published relation and store the report beside it as ``<name>__checks``."""
-    return P.publish_table(spark, run_checks(spark.table(relation), checks), f"{name}__checks", layer, env)
+def store_checks(spark: SparkSession, report: DataFrame, name: str, layer: str, env: str) -> str:
+    """Store the check report of a published relation beside it as ``<name>__checks``."""
+    return P.publish_table(spark, report, f"{name}__checks", layer, env)
+
+
+def publish_watched(spark: SparkSession, df: DataFrame, name: str, layer: str, env: str, checks: Sequence[Check]) -> str:
+    """Publish ``df`` as a stored table with its check report beside it; returns the table's name."""
+    watched, judge = watch(df, checks)
+    target = P.publish_table(spark, watched, name, layer, env)
+    store_checks(spark, judge(spark.table(target)), name, layer, env)
+    return target
 
 
 def run_pipeline(spark: SparkSession, landing: str, projects: DataFrame, env: str = "dev",
@@ -95,27 +104,32 @@ def run_pipeline(spark: SparkSession, landing: str, projects: DataFrame, env: st
     P.ensure_schema(spark, fact_schema)
     staged = publish_staged(spark, landing, env, latest_by)
     # The staged model is judged before anything is cleaned: a value that cannot be cast would
-    # otherwise fail the job instead of being reported.
-    if not report.add("staged", run_checks(spark.table(staged), staging_checks)):
+    # otherwise fail the job instead of being reported. Its rows are stored on the way, so that
+    # they are deduplicated once for the checks and the later models.
+    watched, judge = watch(spark.table(staged), staging_checks)
+    staged_rows = materialize(watched, "staged")
+    if not report.add("staged", judge(staged_rows)):
         for model in ("cleaned", "facts", "mart"):
             report.skip(model, typed_checks)
         return report.to_df(spark)
 
-    # The cleaned rows are written once, as the fact side copy, which serves the later models. The
-    # view follows when that write has shown that every value can be read.
-    fact_side = P.write_side_table(spark, spark.sql(model_sql.cleaned(staged, vocabularies)), fact_schema, FACT_TABLE)
-    publish_cleaned(spark, staged, env, vocabularies)
-    fact_checks = run_checks(spark.table(fact_side.qualified_side), typed_checks).collect()
+    # The cleaned rows are written once, under the side name of the fact table, and judged there. Only
+    # then is the cleaned view published and the fact table swapped in.
+    watched, judge = watch(E.clean(staged_rows, vocabularies), typed_checks)
+    fact_side = P.write_side_table(spark, watched, fact_schema, FACT_TABLE)
+    fact_checks = judge(spark.table(fact_side.qualified_side)).collect()
     if not report.add("cleaned", fact_checks):
         P.discard(spark, fact_side)
         for model in ("facts", "mart"):
             report.skip(model, typed_checks)
         return report.to_df(spark)
+    publish_cleaned(spark, staged, env, vocabularies)
     report.add("facts", fact_checks)
     facts = P.swap_in(spark, fact_side)
 
-    mart_side = P.write_side_table(spark, E.project_mart(spark.table(facts), projects), fact_schema, MART_TABLE)
-    if report.add("mart", run_checks(spark.table(mart_side.qualified_side), typed_checks)) or keep_failed_mart:
+    watched, judge = watch(E.project_mart(spark.table(facts), projects), typed_checks)
+    mart_side = P.write_side_table(spark, watched, fact_schema, MART_TABLE)
+    if report.add("mart", judge(spark.table(mart_side.qualified_side))) or keep_failed_mart:
         P.swap_in(spark, mart_side)
     else:
         P.discard(spark, mart_side)

@@ -1,39 +1,138 @@
-"""Merge a source into a stored table by key, with schema evolution, published by a swap."""
+"""Stored tables that are changed by key.
+
+A keyed table is partitioned by a hash of its key (the column ``key_part``). A merge finds the keys that
+differ, and rewrites only the partitions that hold one of them, by Spark's dynamic partition overwrite: the
+new partitions are written completely before they take the place of the old ones. Merging the same rows
+again changes nothing, so a merge that was stopped is finished by running it again.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymart.sources import publish as P
 
+PART = "key_part"
+PARTS = 16  # of a new table; size it so that a partition holds a few hundred MB
+
+
+def key_part(keys: Sequence[str], parts: int) -> Column:
+    """The partition of a key. Types are left out of the hash, so an int and a bigint key agree."""
+    return F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in keys]), F.lit(parts)).cast("int")
+
+
+def same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Equal keys, NULL equal to NULL."""
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def store_by_key(spark: SparkSession, df: DataFrame, schema: str, name: str, keys: Sequence[str], parts: int = PARTS) -> str:
+    """Store ``df`` as the keyed table ``schema.name``, replacing any earlier version by a swap."""
+    side = P.write_side_table(spark, df.withColumn(PART, key_part(keys, parts)).repartition(PART), schema, name, [PART])
+    target = P.swap_in(spark, side)
+    spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('{PART}s' = '{parts}')")
+    return target
+
+
+def read_by_key(spark: SparkSession, schema: str, name: str) -> DataFrame:
+    """The rows of a keyed table, without its partition column."""
+    spark.catalog.refreshTable(P.quote(schema, name))  # another session, such as a stream's, may have merged since
+    return spark.table(P.quote(schema, name)).drop(PART)
+
+
+def _parts(spark: SparkSession, target: str) -> int | None:
+    """How many partitions a keyed table's keys are dealt over; None for any other table."""
+    found = [r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {target}").collect() if r["key"] == f"{PART}s"]
+    return int(found[0]) if found else None
+
+
+@contextmanager
+def _only_written_partitions(spark: SparkSession) -> Iterator[None]:
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
 
 def merge_by_key(spark: SparkSession, source: DataFrame, schema: str, name: str, keys: Sequence[str],
-                 delete_missing: bool = True) -> str:
-    """Merge ``source`` (one row per key) into ``schema.name``: keys in both take the source row,
-    new keys are inserted, and with ``delete_missing`` keys absent from the source are deleted.
-    Columns the source adds are added to the table (NULL for rows the source does not touch).
+                 delete_missing: bool = True) -> list[int]:
+    """Merge ``source`` (one row per key) into ``schema.name`` and return the partitions rewritten.
 
-    The merged table is written as a new version and swapped in, so readers see the old or the
-    new table, never a half-merged one, and merging the same source again changes nothing.
+    Keys in both take the source row, new keys are inserted, and with ``delete_missing`` keys absent
+    from the source are deleted. Columns the source adds are added to the table (NULL for rows the source
+    does not touch); a missing table is created. A table that is not keyed yet is stored anew once.
     """
+    target = P.quote(schema, name)
     if not P.table_exists(spark, schema, name):
-        return P.swap_in(spark, P.write_side_table(spark, source, schema, name))
-    target = spark.table(P.quote(schema, name))
-    columns = target.columns + [c for c in source.columns if c not in target.columns]
-    types = {f.name: f.dataType for f in list(target.schema.fields) + list(source.schema.fields)}
-
-    def aligned(df: DataFrame) -> DataFrame:
-        return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(types[c]).alias(c) for c in columns])
+        store_by_key(spark, source, schema, name, keys)
+        return list(range(PARTS))
+    if _parts(spark, target) is None:
+        store_by_key(spark, spark.table(target), schema, name, keys)
+    parts = _parts(spark, target)
+    stored = read_by_key(spark, schema, name)
+    added = [f for f in source.schema.fields if f.name not in stored.columns]
+    if added:
+        spark.sql(f"ALTER TABLE {target} ADD COLUMNS ({', '.join(f'{P.quote(f.name)} {f.dataType.simpleString()}' for f in added)})")
+        spark.catalog.refreshTable(target)
+    held = spark.table(target)
+    columns = [c for c in held.columns if c != PART]
+    new = source.select(*[(F.col(c) if c in source.columns else F.lit(None)).cast(held.schema[c].dataType).alias(c) for c in columns],
+                        key_part(keys, parts).alias(PART))
 
-    merged = aligned(source)
+    # Partitions with a key that is new, gone or changed. There are few partitions, whatever the number of rows.
+    row = lambda df: F.struct(*[df[c] for c in columns])
+    both = new.join(held, (new[PART] == held[PART]) & same_key(new, held, keys), "full" if delete_missing else "left")
+    changed = both.where(~row(new).eqNullSafe(row(held))).select(F.coalesce(new[PART], held[PART]).alias(PART))
+    touched = sorted(r[PART] for r in changed.distinct().collect())
+    if not touched:
+        return []
+    merged = new.where(F.col(PART).isin(touched))
     if not delete_missing:
-        cond = None
-        for k in keys:
-            term = target[k].eqNullSafe(source[k])
-            cond = term if cond is None else cond & term
-        untouched = target.join(source.select(*keys), cond, "left_anti")
-        merged = merged.unionByName(aligned(untouched))
-    return P.swap_in(spark, P.write_side_table(spark, merged, schema, name))
+        rest = held.where(F.col(PART).isin(touched))
+        merged = merged.unionByName(rest.join(new, (new[PART] == rest[PART]) & same_key(new, rest, keys), "left_anti"))
+    _rewrite(spark, merged, target, touched)
+    return touched
+
+
+def replace_keys(spark: SparkSession, rows: DataFrame, affected: DataFrame, schema: str, name: str, keys: Sequence[str]) -> list[int]:
+    """Put ``rows`` in the place of all rows that the keyed table has for the ``affected`` keys; return the partitions rewritten.
+
+    Unlike a merge, a key may have any number of rows, also none. ``affected`` has the key columns, and
+    holds the keys of all ``rows``.
+    """
+    target = P.quote(schema, name)
+    parts = _parts(spark, target)
+    affected = affected.select(*keys, key_part(keys, parts).alias(PART))
+    touched = sorted(r[PART] for r in affected.select(PART).distinct().collect())
+    if touched:
+        held = spark.table(target).where(F.col(PART).isin(touched))
+        rest = held.join(affected, (held[PART] == affected[PART]) & same_key(held, affected, keys), "left_anti")
+        _rewrite(spark, rest.unionByName(rows.withColumn(PART, key_part(keys, parts))), target, touched)
+    return touched
+
+
+def rows_of_keys(spark: SparkSession, affected: DataFrame, schema: str, name: str, keys: Sequence[str]) -> DataFrame:
+    """The rows that a keyed table has for the ``affected`` keys; other partitions are not read."""
+    target = P.quote(schema, name)
+    affected = affected.select(*keys, key_part(keys, _parts(spark, target)).alias(PART))
+    touched = [r[PART] for r in affected.select(PART).distinct().collect()]
+    held = spark.table(target).where(F.col(PART).isin(touched))
+    return held.join(affected, (held[PART] == affected[PART]) & same_key(held, affected, keys), "left_semi").drop(PART)
+
+
+def _rewrite(spark: SparkSession, rows: DataFrame, target: str, touched: Sequence[int]) -> None:
+    """Make ``rows`` the contents of the ``touched`` partitions."""
+    left = {r[PART] for r in rows.select(PART).distinct().collect()}
+    with _only_written_partitions(spark):
+        rows.select(*spark.table(target).columns).repartition(PART).write.insertInto(target, overwrite=True)
+    for part in sorted(set(touched) - left):
+        spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({PART} = {part})")
+    spark.catalog.refreshTable(target)

@@ -15,6 +15,7 @@ job to remove.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +63,7 @@ class SideTable:
         return quote(self.schema, self.side)
 
 
-def write_side_table(spark: SparkSession, df: DataFrame, schema: str, name: str) -> SideTable:
+def write_side_table(spark: SparkSession, df: DataFrame, schema: str, name: str, partition_by: Sequence[str] = ()) -> SideTable:
     """Write ``df`` completely under a side name at a fresh location; nothing visible changes.
     If the write fails, the side name is removed again and the error is raised."""
     ensure_schema(spark, schema)
@@ -71,7 +72,7 @@ def write_side_table(spark: SparkSession, df: DataFrame, schema: str, name: str)
     side = SideTable(schema, name, f"{name}__build_{run}",
                      f"{_schema_location(spark, schema)}/{name}/v-{run}")
     try:
-        df.write.format("parquet").option("path", side.path).saveAsTable(side.qualified_side)
+        df.write.format("parquet").option("path", side.path).saveAsTable(side.qualified_side, partitionBy=list(partition_by) or None)
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {side.qualified_side}")
         raise
@@ -98,7 +99,8 @@ def swap_in(spark: SparkSession, side: SideTable) -> str:
     if table_exists(spark, side.schema, side.name):
         old_schema = spark.table(side.target).schema
         new_schema = spark.table(side.qualified_side).schema
-        if old_schema == new_schema:
+        # The partitions of a table have places of their own, which SET LOCATION would leave as they are.
+        if old_schema == new_schema and not any(c.isPartition for t in (side.target, side.qualified_side) for c in spark.catalog.listColumns(t)):
             spark.sql(f"ALTER TABLE {side.target} SET LOCATION '{side.path}'")
             spark.sql(f"DROP TABLE {side.qualified_side}")
         else:

@@ -5,7 +5,8 @@ Per-key state lives in Spark's state store through streaming aggregations (the s
 order of preference), checkpointed with the query, so a restart resumes where the last committed
 micro-batch ended. Each micro-batch's changes go to their own ``batch_id=<n>`` folder, written
 with overwrite: a batch replayed after a failure rewrites the same folder, so output is exactly
-once. Readers reduce the folders with the same ordering rule, which also absorbs a replay.
+once. Readers reduce the folders with the same ordering rule, which also absorbs a replay. The fact
+and daily tables are stored tables instead, which every micro-batch merges its changes into by key.
 For large state, use the RocksDB state store provider.
 """
 
@@ -22,9 +23,14 @@ from tidymart.functions.categories import repair_category
 from tidymart.functions.dates import date_shape
 from tidymart.functions.text import title_case
 from tidymart.operators.dedupe import latest_row_per_key
+from tidymart.operators.materialize import materialize
 from tidymart.plans import engagement as E
 from tidymart.sources import publish as P
+from tidymart.sources.merge import merge_by_key, read_by_key
 
+FACTS = "fct_engagement_metrics"
+DAYS = "daily_revenue"
+DAY_TYPES = {"n": "bigint", "revenue": "decimal(22,2)", "n_revenue": "bigint"}
 
 # Without this, the file source passes over files a week older than the newest one it has seen.
 ANY_AGE = "36500d"
@@ -102,55 +108,76 @@ def read_staged(spark: SparkSession, output: str) -> DataFrame:
     return latest_row_per_key(rows, S.KEY, "batch_id", tie_columns=[]).drop("batch_id")
 
 
-def start_fact_upsert(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-                      state_partitions: int | None = None) -> StreamingQuery:
-    """Maintain facts from the landing stream: each key's most recently synced row, cleaned by
-    the model rules (strict, so a bad value fails the stream). A late row with an older stamp
-    does not change the key's state and is never written."""
+def start_fact_upsert(stream: DataFrame, schema: str, checkpoint: str, available_now: bool = True,
+                      state_partitions: int | None = None, name: str = FACTS) -> StreamingQuery:
+    """Maintain the stored fact table ``schema.name`` from the landing stream: each key's most recently
+    synced row, cleaned by the model rules (strict, so a bad value fails the stream). Every batch is merged
+    by key, so the table is up to date after it, and a repeated batch changes nothing. A late row with an
+    older stamp does not change the key's state and never reaches the table."""
     latest = keep_per_key(E.keyed(stream, keep=[S.SYNC_STAMP]), S.KEY, S.SYNC_STAMP, latest=True,
                           ties=S.SOURCE_COLUMNS)
-    return _start(E.finish_staging(latest), _batch_writer(output, _to_facts), checkpoint, available_now, state_partitions)
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        facts = materialize(E.clean(batch, keep=[S.SYNC_STAMP]), "batch")
+        merge_by_key(facts.sparkSession, facts, schema, name, S.KEY, delete_missing=False)
 
-def _to_facts(batch: DataFrame) -> DataFrame:
-    return E.clean(batch, keep=[S.SYNC_STAMP])
+    return _start(E.finish_staging(latest), upsert, checkpoint, available_now, state_partitions)
 
 
-def read_facts(spark: SparkSession, output: str) -> DataFrame:
-    """The fact table maintained by ``start_fact_upsert``: the newest upsert of each key."""
-    rows = spark.read.parquet(output)
-    newest = latest_row_per_key(rows, S.KEY, "batch_id", tie_columns=[])
-    return newest.select(*S.CLEANED_COLUMNS, S.SYNC_STAMP)
-
+def read_facts(spark: SparkSession, schema: str, name: str = FACTS) -> DataFrame:
+    """The fact table maintained by ``start_fact_upsert``."""
+    return read_by_key(spark, schema, name).select(*S.CLEANED_COLUMNS, S.SYNC_STAMP)
 
-def compact_facts(spark: SparkSession, output: str, name: str, layer: str | None = "marts",
-                  env: str = "dev") -> str:
-    """Publish the fact table maintained by ``start_fact_upsert`` as a stored catalog table (one
-    row per key), replacing the previous version by a swap; returns the table name. Run it when
-    the stream stops or on a schedule: the stream itself only appends per-batch changes."""
-    return P.publish_table(spark, read_facts(spark, output), name, layer, env)
 
+def start_daily_revenue(stream: DataFrame, schema: str, checkpoint: str, available_now: bool = True,
+                        state_partitions: int | None = None, name: str = DAYS) -> StreamingQuery:
+    """Maintain the table ``schema.name`` of daily counts and revenue, each key counting once, by its
+    first-arriving row (as ``start_staged_dedupe``). A batch adds its difference to the days it touches,
+    however old they are; no other day is read or written.
 
-def start_daily_revenue(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-                        state_partitions: int | None = None) -> StreamingQuery:
-    """Keep each key's first-arriving row (as ``start_staged_dedupe``), cleaned, so that daily
-    counts and revenue follow; a row arriving months late lands on its own day."""
+    ``<name>__rows`` holds the row that counts for each key. Both tables store what a batch replaced beside
+    the batch's number, so a batch that is repeated after a stop starts from the same figures as before.
+    """
     kept = keep_per_key(E.keyed(stream, keep=[S.SYNC_STAMP]), S.KEY, S.SYNC_STAMP, latest=False,
                         ties=S.SOURCE_COLUMNS)
-    return _start(E.finish_staging(kept), _batch_writer(output, _to_days), checkpoint, available_now, state_partitions)
 
-
-def _to_days(batch: DataFrame) -> DataFrame:
-    return E.clean(batch, keep=[S.SYNC_STAMP]).select(*S.KEY, S.SYNC_STAMP, "engagement_date", "revenue")
-
-
-def read_daily_revenue(spark: SparkSession, output: str) -> DataFrame:
-    """Daily engagement counts and exact revenue sums from ``start_daily_revenue``'s output."""
-    rows = spark.read.parquet(output)
-    kept = latest_row_per_key(rows, S.KEY, "batch_id", tie_columns=[])
-    return (kept.where(F.col("engagement_date").isNotNull()).groupBy("engagement_date")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("n_engagements"),
-                 F.sum("revenue").cast(S.SUM_TYPE).alias("revenue_sum")))
+    def add_differences(batch: DataFrame, batch_id: int) -> None:
+        rows = E.clean(batch).select(*S.KEY, F.col("engagement_date").alias("day"), "revenue")
+        rows = _with_replaced(rows, schema, f"{name}__rows", S.KEY, ["day", "revenue"], batch_id)
+        merge_by_key(rows.sparkSession, rows, schema, f"{name}__rows", S.KEY, delete_missing=False)
+        count = lambda day, revenue, sign: F.struct(F.col(day).alias("day"), F.lit(sign).alias("n"), (F.col(revenue) * sign).alias("revenue"),
+                                                    F.when(F.col(revenue).isNotNull(), sign).otherwise(0).alias("n_revenue"))
+        changes = (rows.select(F.explode(F.array(count("day", "revenue", 1), count("old_day", "old_revenue", -1))).alias("c")).select("c.*")
+                   .where("day IS NOT NULL").groupBy("day")
+                   .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(f"more_{c}") for c, t in DAY_TYPES.items()]))
+        days = _with_replaced(changes, schema, name, ["day"], list(DAY_TYPES), batch_id)
+        days = days.select("day", *[(F.coalesce(f"old_{c}", F.lit(0)) + F.col(f"more_{c}")).cast(t).alias(c) for c, t in DAY_TYPES.items()],
+                           *[f"old_{c}" for c in DAY_TYPES], "batch_id")
+        merge_by_key(days.sparkSession, days, schema, name, ["day"], delete_missing=False)
+
+    return _start(E.finish_staging(kept), add_differences, checkpoint, available_now, state_partitions)
+
+
+def _with_replaced(rows: DataFrame, schema: str, name: str, keys: Sequence[str], values: Sequence[str], batch_id: int) -> DataFrame:
+    """``rows`` with the values that the stored table had for their keys before this batch, as ``old_<value>``."""
+    spark = rows.sparkSession
+    if P.table_exists(spark, schema, name):
+        held = read_by_key(spark, schema, name)
+        before = [F.when(F.col("batch_id") == batch_id, F.col(f"old_{v}")).otherwise(F.col(v)).alias(f"old_{v}") for v in values]
+        held = held.select(*[F.col(k).alias(f"held_{k}") for k in keys], *before)
+        match = [F.col(k).eqNullSafe(F.col(f"held_{k}")) for k in keys]
+        rows = rows.join(held, match, "left").drop(*[f"held_{k}" for k in keys])
+    else:
+        types = dict(rows.dtypes) | DAY_TYPES
+        rows = rows.select("*", *[F.lit(None).cast(types[v]).alias(f"old_{v}") for v in values])
+    return materialize(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "batch")
+
+
+def read_daily_revenue(spark: SparkSession, schema: str, name: str = DAYS) -> DataFrame:
+    """Daily engagement counts and exact revenue sums from the table of ``start_daily_revenue``."""
+    return read_by_key(spark, schema, name).where("n > 0").select(
+        F.col("day").alias("engagement_date"), F.col("n").alias("n_engagements"),
+        F.when(F.col("n_revenue") > 0, F.col("revenue")).cast(S.SUM_TYPE).alias("revenue_sum"))
 
 
 def start_quality_monitor(stream: DataFrame, vocabularies: Mapping[str, Sequence[str]], output: str,
