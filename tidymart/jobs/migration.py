@@ -9,6 +9,7 @@ from tidymart import schemas as S
 from tidymart.jobs.quality import engagement_name, near_duplicate_clusters
 from tidymart.operators.materialize import materialize
 from tidymart.sources import publish as P
+from tidymart.sources.merge import merge_by_key, read_by_key
 
 MIGRATED = "migrated"  # the ``source`` of facts that came from the tracker
 
@@ -21,8 +22,7 @@ def merge_migrated(spark: SparkSession, candidates: DataFrame, schema: str, name
     stored as ``<name>__left_out`` with the key that stands for each. Keys already added count as
     facts, so a run that is repeated, or stopped and started again, adds nothing twice.
     """
-    target = P.quote(schema, name)
-    facts = spark.table(target).withColumn("name", engagement_name())
+    facts = read_by_key(spark, schema, name).withColumn("name", engagement_name())
     candidates = candidates.withColumn("name", engagement_name())
     held = candidates.join(facts.select("name", F.col("source").alias("held_as")), "name", "left")
     fresh = materialize(held.where("held_as is null").drop("held_as"), "candidates")
@@ -41,5 +41,5 @@ def merge_migrated(spark: SparkSession, candidates: DataFrame, schema: str, name
     P.swap_in(spark, P.write_side_table(spark, left_out.select(
         *S.KEY, *[F.nullif(stands_for[n], F.lit("")).alias(f"stands_for_{key}") for n, key in enumerate(S.KEY)]), schema, f"{name}__left_out"))
     added = judged.where("stands_for = name").withColumn("source", F.lit(MIGRATED))
-    added.select(*spark.table(target).columns).write.insertInto(target)
-    return spark.table(target)
+    merge_by_key(spark, added.select(*columns, "source"), schema, name, S.KEY, delete_missing=False)
+    return read_by_key(spark, schema, name)

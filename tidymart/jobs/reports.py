@@ -112,6 +112,33 @@ def team_workload(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.when(F.sum("__nrev") > 0, F.sum("__rev")).cast(S.SUM_TYPE).alias("revenue_sum")))
 
 
+def resync_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a re-sync changed the revenue reported for each service and month.
+
+    ``revenue_before`` less what was ``deleted`` and ``moved_out``, plus what ``moved_in``, was ``repriced`` and
+    ``inserted``, is ``revenue_after``. An engagement whose service or month changed moves with its old
+    revenue; the change of its amount counts where it went."""
+    def side(table: str, prefix: str) -> DataFrame:
+        facts = E.latest_facts(tables.landing(spark, data_dir, table))
+        group = F.struct("service", F.trunc("engagement_date", "month").alias("month"))
+        return facts.select(*[F.col(k).alias(f"{prefix}_{k}") for k in S.KEY], group.alias(f"{prefix}_group"),
+                            F.coalesce("revenue", F.lit(0)).alias(prefix))
+
+    match = [F.col(f"old_{k}").eqNullSafe(F.col(f"new_{k}")) for k in S.KEY]
+    both = side("engagement_metrics", "old").join(side("engagement_metrics_resync", "new"), match, "full")
+    old, new, moved = F.col("old"), F.col("new"), ~F.col("old_group").eqNullSafe(F.col("new_group"))
+    is_old, is_new = old.isNotNull(), new.isNotNull()
+    amounts = {  # of the group before, of the group after
+        "revenue_before": (old, None), "deleted": (F.when(~is_new, old), None), "moved_out": (F.when(is_new & moved, old), None),
+        "moved_in": (None, F.when(is_old & moved, old)), "repriced": (None, F.when(is_old, new - old)),
+        "inserted": (None, F.when(~is_old, new)), "revenue_after": (None, new)}
+    entry = lambda place, group: F.struct(F.col(group).alias("group"), *[
+        F.coalesce(F.lit(0) if pair[place] is None else pair[place], F.lit(0)).cast(S.SUM_TYPE).alias(name) for name, pair in amounts.items()])
+    entries = F.array_compact(F.array(F.when(is_old, entry(0, "old_group")), F.when(is_new, entry(1, "new_group"))))
+    return (both.select(F.explode(entries).alias("e")).select("e.*").groupBy("group").agg(*[F.sum(name).cast(S.SUM_TYPE).alias(name) for name in amounts])
+            .select("group.service", "group.month", *amounts))
+
+
 # --- Reference SQL (DuckDB) for the jobs above ------------------------------------------------
 
 _FACTS = f"WITH f AS ({D.latest_facts()}) "
