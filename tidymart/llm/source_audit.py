@@ -20,7 +20,7 @@ from tidymart.llm.stages import stored
 
 # Letters and everything beyond ASCII belong to terms; A-Z count as a-z, all else separates.
 TERM_BYTES = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 0 for b in range(256)], np.uint8)
-SLICE_BYTES = 32 << 20  # text sorted at once
+SLICE_BYTES = 8 << 20  # text sorted at once
 BLOCK_CELLS = 1 << 20  # terms times sources compared at once
 UNIT = 1_000_000_000  # shares of a vocabulary are counted in these parts
 MAX_GROUPS = 10_000  # every source is compared with every other, so sources are few
