@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -255,3 +256,66 @@ def test_quality_model_without_labels_is_undecided(spark):
     texts = spark.createDataFrame([("some text",), (None,)], "text string")
     scores = texts.select(quality.fit(empty).score(quality.text_statistics(F.col("text")))).collect()
     assert [r[0] for r in scores] == [0.5, 0.5]
+
+
+def test_guess_cost_is_that_of_the_cheapest_segmentation():
+    # Made-up values of pieces that overlap.
+    rng, words = random.Random(5), secret_scan.Words(["tree", "reed", "eden"])
+    walk = lambda piece: all(pair in secret_scan.STEPS for pair in zip(piece, piece[1:]))
+    for _ in range(300):
+        value = "".join(rng.choice(["tree", "eden", "T", "r3e", "qwe", "ert", "321", "2019", "-05-", "17", "zz", "$", "abab", "é"]) for _ in range(rng.randrange(1, 5)))
+        repeats = {m.span(): m[1] for m in secret_scan.REPEAT.finditer(value)}
+
+        def piece_costs(start, end):
+            piece = value[start:end]
+            plain = piece.lower()
+            capital = 0 if piece.islower() else 0.3
+            if len(piece) == 1:
+                yield secret_scan.brute_force(piece)
+            if plain in words.costs:
+                yield words.costs[plain] + capital
+            if plain.translate(secret_scan.LEET) in words.costs:
+                yield words.costs[plain.translate(secret_scan.LEET)] + 0.3 + capital
+            if len(piece) > 2 and walk(plain):
+                yield secret_scan.WALK_START + secret_scan.WALK_STEP * (len(piece) - 1)
+            if (date := secret_scan.DATE.match(value, start)) and date.end() == end:
+                yield np.log10(150 if len(piece) == 4 else 150 * 366)
+            if part := repeats.get((start, end)):
+                yield sum(map(secret_scan.brute_force, part)) + np.log10(len(piece) // len(part))
+
+        best = [0.0]
+        for end in range(1, len(value) + 1):
+            best.append(min((best[start] + cost for start in range(end) for cost in piece_costs(start, end)), default=np.inf))
+        assert secret_scan.guess_cost(value, words) == pytest.approx(best[-1]), value
+
+
+def test_long_values_and_plain_words_are_no_burden(spark):
+    start = time.perf_counter()
+    assert secret_scan.guess_cost("qw" * 50_000) < 10 and secret_scan.guess_cost("qwertrewq1" * 2_000 + "#") > 0
+    assert time.perf_counter() - start < 5
+    words = secret_scan.vocabulary_words(queries.tokenizer())
+    assert len(words) > 5_000 and {"patience", "encrypted", "horse"} <= set(words)
+    # Made-up lines; only the last one holds a credential.
+    lines = ["The secret: patience", "private key: encrypted", "pwd: correcthorse", "token: v8kQz2mXw7Lp"]
+    texts = spark.createDataFrame([(t,) for t in lines], "text string")
+    assert [r[0] for r in texts.select(secret_scan.redact(F.col("text"), words=words)).collect()] == [*lines[:3], "token: [secret]"]
+
+
+def test_articles_are_told_from_long_comments_and_notes_beside_them():
+    # Made-up pages.
+    text = "Enough words to fill a paragraph of the article. " * 6
+    article, lines = f"<h1>Title</h1><p>{text}<p>{text}", ["Title", text.strip(), text.strip()]
+    comments = f"<div class=comments>{f'<p>I say: {text}' * 24}</div>"
+    notes = "<div class=user-feedback>Was this helpful?</div><div>Join our mailing list</div><div>All prices include tax</div>"
+    assert html_text.main_text(f"<body><article>{article}</article>{comments}{notes}</body>").split("\n") == lines
+    assert html_text.main_text(f"<body><div>{article}</div>{comments}</body>").split("\n") == lines
+    assert html_text.main_text(f"<body>{comments}</body>").startswith("I say: ")  # no other text is left
+    header = "<title>Title | A site</title><body><div class=page-header><a href=x>A site</a><h1>Title</h1></div>"
+    assert html_text.main_text(f"{header}<div><p>{text}<p>{text}</div>").split("\n") == lines
+
+
+def test_deep_pages_take_time_by_their_length():
+    start = time.perf_counter()
+    assert html_text.main_text("<div><p>x" * 20_000).count("x") == 20_000
+    assert html_text.main_text("<div>" * 20_000 + "</b>" * 20_000 + "deep") == "deep"
+    assert time.perf_counter() - start < 5

@@ -11,6 +11,7 @@ way is left out if it is thinner still and mostly links.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from math import e, log
 
@@ -28,8 +29,8 @@ LEFT_OUT_ROLES = set("navigation banner contentinfo complementary search dialog
 LAYOUT_NAMES = set("""sidebar menu nav navbar navigation breadcrumb breadcrumbs masthead header share sharing social subscribe
 subscription signup login pagination pager widget toolbar skip""".split())
 PROSE_NAMES = set("""ad ads advert adverts advertisement banner promo promotion sponsor sponsored cookie cookies consent gdpr notice
-notices alert popup modal overlay footer comment comments disqus replies reply respond related recommended newsletter copyright""".split())
-LAYOUT, PROSE, ALWAYS = 1.0, 0.1, 0.0  # left out only beside so much other text, as a share of its own
+notices alert popup modal overlay footer comment comments disqus replies reply respond related recommended newsletter copyright feedback""".split())
+LAYOUT, PROSE, ALWAYS = "unless it holds the article", "unless it holds the title or no other text is left", "in any case"  # when to leave out
 BLOCKS = set("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html "
              "li main ol p pre section summary table tbody tfoot thead tr ul caption".split())
 CONTAINERS = set("div section table ul ol dl center details figure fieldset article".split())
@@ -49,10 +50,12 @@ class Page(HTMLParser):
         self.open = [(0, "body")]  # number and tag of the open elements; number -1: unseen
         self.pieces: list[tuple[int, str | None]] = []  # text, or None between blocks
         self.link = [False]
-        self.noise: list[float | None] = [None]  # LAYOUT, PROSE or ALWAYS for what may be left out
+        self.noise: list[str | None] = [None]  # LAYOUT, PROSE or ALWAYS for what may be left out
+        self.opened: Counter = Counter()  # how many elements of each tag are open
+        self.title = ""
 
-    def left_out(self, tag: str, attributes: dict) -> float | None:
-        in_article = any(t in ARTICLES for _, t in self.open)
+    def left_out(self, tag: str, attributes: dict) -> str | None:
+        in_article = self.opened["article"] or self.opened["main"]
         if tag in LEFT_OUT or tag == "header" and not in_article or attributes.get("role") in LEFT_OUT_ROLES:
             return ALWAYS
         names = set(NAMES.findall(f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()))
@@ -72,7 +75,7 @@ class Page(HTMLParser):
         if tag == "body" or tag == "head" and len(self.open) > 1:
             return
         closed = CLOSES.get(tag, {"p"} if tag in BLOCKS else set())
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1, 0, -1) if any(self.opened[t] for t in closed) else ():
             if self.open[depth][1] in closed:
                 self.leave(depth)
                 break
@@ -85,15 +88,19 @@ class Page(HTMLParser):
             return
         attributes = dict(attrs)
         if parent < 0 or tag in UNSEEN or "hidden" in attributes or attributes.get("aria-hidden") == "true":
-            self.open.append((-1, tag))
+            self.push(-1, tag)
             return
         self.tags.append(tag)
         self.parents.append(parent)
         self.link.append(tag == "a" or self.link[parent])
         self.noise.append(self.left_out(tag, attributes))
-        self.open.append((len(self.tags) - 1, tag))
+        self.push(len(self.tags) - 1, tag)
         self.edge(len(self.tags) - 1, tag)
 
+    def push(self, number: int, tag: str) -> None:
+        self.open.append((number, tag))
+        self.opened[tag] += 1
+
     def edge(self, number: int, tag: str) -> None:
         if tag in BLOCKS or tag in ("td", "th"):
             self.pieces.append((number, None if tag in BLOCKS else " "))
@@ -101,12 +108,13 @@ class Page(HTMLParser):
     def leave(self, depth: int) -> None:
         """Close the open elements from ``depth`` on."""
         for number, tag in reversed(self.open[depth:]):
+            self.opened[tag] -= 1
             if number >= 0:
                 self.edge(number, tag)
         del self.open[depth:]
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1, 0, -1) if self.opened[tag] else ():
             if self.open[depth][1] == tag:
                 self.leave(depth)
                 return
@@ -114,9 +122,11 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if len(self.open) == 2 and self.in_head() and data.strip():
             self.leave(1)
-        number = self.open[-1][0]
+        number, tag = self.open[-1]
         if number >= 0:
             self.pieces.append((number, data))
+        elif tag == "title":
+            self.title += data
 
 
 def measure(page: Page) -> tuple[list[float], list[int], list[int]]:
@@ -159,11 +169,13 @@ def left_out(page: Page, density: list[float], worded: list[int]) -> list[bool]:
     """
     size = len(density)
     nearest, own = [0] * size, worded[:]  # the innermost element that may be left out, and the text of each without inner ones
-    always = [False] * size
+    always, titled = [False] * size, [tag in ("h1", "main") for tag in page.tags]
     for n in range(1, size):
         up = page.parents[n]
         nearest[n] = nearest[up] if page.noise[n] is None else n
         always[n] = always[up] or page.noise[n] == ALWAYS
+    for n in range(size - 1, 0, -1):
+        titled[page.parents[n]] |= titled[n]
     named = [n for n in range(1, size) if nearest[n] == n]
     for n in named:
         own[nearest[page.parents[n]]] -= worded[n]
@@ -173,8 +185,8 @@ def left_out(page: Page, density: list[float], worded: list[int]) -> list[bool]:
         up = page.parents[up]
     out, other = [nearest[n] == n and n > 0 for n in range(size)], own[0]
     for n in sorted(named, key=lambda n: -worded[n]):  # outer ones come before what they hold
-        if page.noise[n] != ALWAYS and not out[nearest[page.parents[n]]] and (
-                other < page.noise[n] * worded[n] or page.noise[n] == LAYOUT and n in holds):
+        article = n in holds or other < worded[n] if page.noise[n] == LAYOUT else titled[n] or not other
+        if page.noise[n] != ALWAYS and not out[nearest[page.parents[n]]] and article:
             out[n] = False
             other += own[n]
     for n in range(1, size):
@@ -182,6 +194,23 @@ def left_out(page: Page, density: list[float], worded: list[int]) -> list[bool]:
     return out
 
 
+def headline(page: Page, noise: list[bool]) -> set[int]:
+    """The page's title where it stands in a header that is left out: a main heading with which the title tag begins."""
+    if any(tag == "h1" and not out for tag, out in zip(page.tags, noise)):
+        return set()
+    found: dict[int, list[str]] = {n: [] for n, tag in enumerate(page.tags) if tag == "h1"}
+    inside = {n: n for n in found}
+    for n in range(1, len(page.tags)) if found else ():
+        if page.parents[n] in inside:
+            inside[n] = inside[page.parents[n]]
+    for number, text in page.pieces:
+        if text and number in inside:
+            found[inside[number]].append(text)
+    title = " ".join(page.title.split())
+    best = next((n for n, texts in found.items() if (line := " ".join("".join(texts).split())) and title.startswith(line)), None)
+    return {n for n, heading in inside.items() if heading == best}
+
+
 def main_text(html: str) -> str:
     """The article of a page, one line per block."""
     page = Page()
@@ -196,15 +225,19 @@ def main_text(html: str) -> str:
         up = page.parents[up]
         way.add(up)
     least = min(density[n] for n in way)
+    bounds = {n for n in way if page.tags[n] in ARTICLES}  # what lies beside the article's own element is not part of it
+    title = headline(page, noise)
     worded = {number for number, text in page.pieces if text and number in way and any(map(str.isalnum, text))}
-    kept = [True] * len(density)
+    kept, within = [True] * len(density), [False] * len(density)
     for n in range(1, len(density)):
         up = page.parents[n]
+        within[n] = within[up] or n in bounds
         beside = up in way and n not in way and (up != core or core == 0)  # the body is never an article by itself
         # Headings are often links to their own page, and links within a sentence belong to it.
         judged = beside and page.tags[n] not in HEADINGS and (page.tags[n] in BLOCKS or up not in worded)
         thin = judged and density[n] < least and 2 * link_chars[n] > chars[n]
-        kept[n] = kept[up] and not noise[n] and not thin
+        outside = beside and bounds and up not in bounds and not within[up] and page.tags[n] != "h1"
+        kept[n] = kept[up] and not noise[n] and not thin and not outside or n in title
     blocks, block = [], []
     for number, text in [*page.pieces, (0, None)]:
         if text is None:

@@ -47,6 +47,7 @@ def statistics(text: bytes | None) -> list[float]:
 
 
 def text_statistics(text: Column) -> Column:
+    """The values of STATISTICS for ``text`` as an array; zeros for missing and wordless texts."""
     return map_texts(text, "array<double>", lambda: lambda values: map(statistics, values))
 
 
@@ -127,8 +128,9 @@ def fit(labelled: DataFrame) -> QualityModel:
         rows = _matrix(column)
         return pa.array(np.where(half.to_numpy() == 0, second.raw(rows), first.raw(rows)))
 
-    bins = (labelled.select(F.round(other_half("statistics", "half") * (SCORE_BINS // 4)).alias("bin"), "label")
-            .where(F.col("bin").between(-SCORE_BINS, SCORE_BINS))
+    # Scores far outside of 0 to 1 count at the edge.
+    place = F.round(other_half("statistics", "half") * (SCORE_BINS // 4))
+    bins = (labelled.select(F.greatest(F.lit(-SCORE_BINS), F.least(F.lit(SCORE_BINS), place)).alias("bin"), "label")
             .groupBy("bin").agg(F.avg("label").alias("mean"), F.count(F.lit(1)).alias("n")).orderBy("bin").collect())
     if bins:
         whole.steps = isotonic(*(np.array([row[k] for row in bins], float) / (SCORE_BINS // 4 if k == 0 else 1) for k in range(3)))

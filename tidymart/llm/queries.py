@@ -85,7 +85,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of each document: counts by kind, and where they stand."""
-    found = read_table(spark, data_dir, "documents").select("doc_id", secret_scan.secrets(F.col("text")).alias("found"))
+    words = secret_scan.vocabulary_words(tokenizer())
+    found = read_table(spark, data_dir, "documents").select("doc_id", secret_scan.secrets(F.col("text"), words=words).alias("found"))
     listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),

@@ -10,8 +10,10 @@ passwords are expensive and are reported.
 
 from __future__ import annotations
 
+import json
 import re
-from math import log10
+from collections.abc import Iterable
+from math import inf, log10
 
 from pyspark.sql import Column
 
@@ -32,52 +34,77 @@ guest hello sunshine princess football baseball shadow michael jordan superman b
 whatever computer internet summer winter spring autumn monday friday january march april june july august october december
 example sample dummy default none null redacted placeholder your here value string token key api my the database server
 system service account manager company office public private change temp temporary demo dev prod staging local""".split()
+LONGEST_WORD = 20
 WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz")
+WALK_START, WALK_STEP = log10(80), 0.1  # a walk begins on some key and in some direction; each step may end it
 LEET = str.maketrans("013457@$!", "oieastasi")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:0[1-9]|[12]\d|3[01]))?|"
                   r"(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:19|20)\d\d")
 REPEAT = re.compile(r"(.{1,8}?)\1+", re.S)
-
-RANKS = {word: log10(rank + 2) for rank, word in enumerate(COMMON_WORDS)}
-LONGEST_WORD = max(map(len, RANKS))
 STEPS = {pair for walk in WALKS for line in (walk, walk[::-1]) for pair in zip(line, line[1:])}
 
 
+def vocabulary_words(tokenizer: str) -> list[str]:
+    """The words of a byte-level BPE vocabulary, in the order in which it was learnt: the most common first.
+
+    ``tokenizer`` is the content of its ``tokenizers`` JSON file.
+    """
+    tokens = json.loads(tokenizer)["model"]["vocab"]
+    whole = (token[1:].lower() for token in sorted(tokens, key=tokens.__getitem__) if token.startswith("\u0120"))
+    return [word for word in dict.fromkeys(whole) if 3 <= len(word) <= LONGEST_WORD and word.isascii() and word.isalpha()]
+
+
+class Words:
+    """What each word costs to guess, the common ones tried first, then ``more`` in their order."""
+
+    def __init__(self, more: Iterable[str] = ()) -> None:
+        self.costs = {word: log10(rank + 2) for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *more]))}
+        self.starts = {word[:3] for word in self.costs}
+
+
+COMMON = Words()
+
+
 def brute_force(character: str) -> float:
     """Powers of ten to guess one character of its class."""
     return log10(10 if character.isdigit() else 26 if character.isalpha() else 33)
 
 
-def guess_cost(value: str) -> float:
-    """The least cost, in powers of ten, of guessing ``value`` piece by piece."""
+def guess_cost(value: str, words: Words = COMMON) -> float:
+    """The least cost, in powers of ten, of guessing ``value`` piece by piece.
+
+    The time it takes grows with the length of the value and no faster: a keyboard walk is a state of its own,
+    which every character goes on with or leaves.
+    """
     plain = value.lower()
+    plain = plain if len(plain) == len(value) else value  # a capital may have two small letters
     unleeted = plain.translate(LEET)
     repeats = {m.start(): m for m in REPEAT.finditer(value)}
-    best = [0.0] + [float("inf")] * len(value)
+    best, walk = [0.0] + [inf] * len(value), [inf] * (len(value) + 1)
 
     def offer(start: int, end: int, cost: float) -> None:
         best[end] = min(best[end], best[start] + cost)
 
     for at, character in enumerate(value):
         offer(at, at + 1, brute_force(character))
-        for end in range(at + 3, min(at + LONGEST_WORD, len(value)) + 1):
-            cost = RANKS.get(plain[at:end], RANKS.get(unleeted[at:end], 9.0) + 0.3)
-            if cost < 9:
-                offer(at, end, cost + (0 if value[at:end].islower() else 0.3))
+        if at > 1 and (plain[at - 1], plain[at]) in STEPS:
+            begun = best[at - 2] + WALK_START + 2 * WALK_STEP if (plain[at - 2], plain[at - 1]) in STEPS else inf
+            walk[at + 1] = min(walk[at] + WALK_STEP, begun)
+            best[at + 1] = min(best[at + 1], walk[at + 1])
+        if plain[at:at + 3] in words.starts or unleeted[at:at + 3] in words.starts:
+            for end in range(at + 3, min(at + LONGEST_WORD, len(value)) + 1):
+                cost = min(words.costs.get(plain[at:end], inf), words.costs.get(unleeted[at:end], inf) + 0.3)
+                if cost < inf:
+                    offer(at, end, cost + (0 if value[at:end].islower() else 0.3))
         if found := DATE.match(value, at):
             offer(at, found.end(), log10(150) if len(found[0]) == 4 else log10(150 * 366))
         if found := repeats.get(at):
             times = (found.end() - at) // len(found[1])
             offer(at, found.end(), sum(map(brute_force, found[1])) + log10(times))
-        end = at + 1
-        while end < len(value) and (plain[end - 1], plain[end]) in STEPS:
-            end += 1
-        for stop in range(at + 3, end + 1):
-            offer(at, stop, log10(80 * (stop - at)))
     return best[-1]
 
 
-def find_secrets(text: str, least_cost: float) -> list[dict]:
+def find_secrets(text: str, least_cost: float, words: Words = COMMON) -> list[dict]:
     """The secrets of a text by start, then kind."""
     spans = [(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text)]
@@ -88,32 +115,45 @@ def find_secrets(text: str, least_cost: float) -> list[dict]:
     for m in CONTEXT.finditer(text):
         value, end = m.span(m.lastindex)
         # A pattern may have found only the first part of a value; then the whole value is a secret.
-        if known.get(value, 0) < end and (value in known or guess_cost(text[value:end]) >= least_cost):
+        if known.get(value, 0) < end and (value in known or guess_cost(text[value:end], words) >= least_cost):
             spans.append((m.start(), 3, end, value))
     return [{"kind": KINDS[kind], "start": start, "end": end, "value_start": value} for start, kind, end, value in sorted(spans)]
 
 
-def secrets(text: Column, least_cost: float = 10.0) -> Column:
+def secrets(text: Column, least_cost: float = 10.0, words: Iterable[str] = ()) -> Column:
     """The secrets in ``text``: array of (``kind``, ``start``, ``end``, ``value_start``), ends exclusive.
 
     Positions count characters of the text; ``value_start`` is where the secret itself begins. Kinds:
     ``assign``, ``access`` and ``hex`` by pattern, and ``guess`` for other values in a credential context
-    that take 10 ** ``least_cost`` guesses or more, or of which a pattern has found only the first part. A missing text has none.
+    that take 10 ** ``least_cost`` guesses or more, or of which a pattern has found only the first part.
+    ``words`` are words that guessing would try, the most common first, such as ``vocabulary_words``. A
+    missing text has no secrets.
     """
+    known = Words(words)
     return map_texts(text, "array<struct<kind: string, start: bigint, end: bigint, value_start: bigint>>",
-                     lambda: lambda values: (find_secrets(v.decode(), least_cost) if v else [] for v in values))
-
-
-def redact(text: Column, least_cost: float = 10.0, mark: str = "[secret]") -> Column:
-    """``text`` with the value of every secret replaced by ``mark``; all else stays as it is."""
-    def clean(value: bytes | None) -> str | None:
-        if not value:
-            return None if value is None else ""
-        content, out, done = value.decode(), [], 0
-        for start, end in sorted((s["value_start"], s["end"]) for s in find_secrets(content, least_cost)):
-            if start >= done:
-                out += [content[done:start], mark]
-            done = max(done, end)
-        return "".join([*out, content[done:]])
-
-    return map_texts(text, "string", lambda: lambda values: map(clean, values))
+                     lambda: lambda values: (find_secrets(v.decode(), least_cost, known) if v else [] for v in values))
+
+
+def redacted(content: str, least_cost: float, mark: str, words: Words = COMMON) -> str:
+    """A text with ``mark`` in the place of every secret value that is hard to guess."""
+    ends: dict[int, int] = {}
+    for found in find_secrets(content, least_cost, words):
+        ends[found["value_start"]] = max(found["end"], ends.get(found["value_start"], 0))
+    out, done = [], 0
+    for start, end in sorted(ends.items()):
+        if start >= done and guess_cost(content[start:end], words) < least_cost:
+            continue
+        if start >= done:
+            out += [content[done:start], mark]
+        done = max(done, end)
+    return "".join([*out, content[done:]])
+
+
+def redact(text: Column, least_cost: float = 10.0, mark: str = "[secret]", words: Iterable[str] = ()) -> Column:
+    """``text`` with the value of every secret replaced by ``mark``; all else stays as it is.
+
+    Values that take less than 10 ** ``least_cost`` guesses stay, also where a pattern found them: they are
+    plain words and placeholders, as in "the secret: patience". A missing text stays missing.
+    """
+    known = Words(words)
+    return map_texts(text, "string", lambda: lambda values: (None if v is None else redacted(v.decode(), least_cost, mark, known) for v in values))
