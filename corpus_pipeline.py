@@ -36,8 +36,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets by a mark; every document stays."""
-    return (docs.withColumn("text", secret_scan.redact(F.col("text")))
+    """Replace secrets that are hard to guess by a mark; every document stays."""
+    words = secret_scan.vocabulary_words(tokenizer())
+    return (docs.withColumn("text", secret_scan.redact(F.col("text"), words=words))
             .withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns))
 
 
