@@ -319,3 +319,34 @@ def test_deep_pages_take_time_by_their_length():
     assert html_text.main_text("<div><p>x" * 20_000).count("x") == 20_000
     assert html_text.main_text("<div>" * 20_000 + "</b>" * 20_000 + "deep") == "deep"
     assert time.perf_counter() - start < 5
+
+
+def test_search_deals_large_cells_and_their_vectors_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(exact_search, "GROUP_QUERIES", 20)
+    monkeypatch.setattr(exact_search, "BLOCK_VECTORS", 100)
+    dealt, deal = [], exact_search.deal
+    monkeypatch.setattr(exact_search, "deal", lambda *args: dealt.append(deal(*args)) or dealt[0])
+    rng = np.random.default_rng(4)
+    points = rng.normal(0, 1, (900, 4))
+    points[::3] = points[0]  # a third of all rows, and of the queries, are equal
+    vectors = spark.createDataFrame([(n, p.tolist()) for n, p in enumerate(points)], "vec_id int, embedding array<double>")
+    whole = np.floor(points * 256).astype(np.int64)
+    expected = {(q, rank, i, -s) for q in range(0, 900, 5)
+                for rank, (s, i) in enumerate(sorted((-int(s), i) for i, s in enumerate(whole @ whole[q]) if i != q)[:5], 1)}
+    assert {tuple(r) for r in exact_search.top_k(vectors, F.col("id") % 5 == 0).collect()} == expected
+    queries, data = (side.groupBy("set", "group", "block").count().collect() for side in dealt[0])
+    assert max(r["count"] for r in queries) < 50 and max(r["count"] for r in data) < 200
+    needed = dealt[0][1].where("`group` = 0").groupBy("set").count().collect()
+    blocks = {r["set"]: r["count"] // 100 + 1 for r in needed}
+    assert all(r["block"] < blocks[r["set"]] for r in queries)  # no query goes to more blocks than its vectors fill
+
+
+def test_shards_hold_sequences_in_the_order_of_the_permutation(spark, scratch):
+    docs = spark.createDataFrame([(n, f"text number {n} " * (n % 7)) for n in range(80)], "doc_id int, text string").coalesce(1)
+    token_shards.write_training_shards(docs, queries.tokenizer(), f"{scratch}/ordered", key=5, length=16, shard_places=40)
+    read = sorted(token_shards.read_training_shards(spark, f"{scratch}/ordered", length=16).collect(), key=lambda r: r.slot)
+    total = -(-docs.selectExpr("sum(octet_length(text) + 1)").first()[0] // 16)
+    places = token_shards.training_places(np.arange(len(read)), total, 5)
+    in_text_order = sorted(read, key=lambda r: (r.doc_id, r.start))
+    assert [in_text_order[n] for n in np.argsort(places)] == read
+    assert [r.shard for r in read] == [int(p) // 40 for p in sorted(places)]

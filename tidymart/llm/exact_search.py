@@ -6,13 +6,16 @@ vector the highest score it could have with any query of the cell:
 
     <q, v> <= <p, c> + |q - p| |c| + |q| |v - c|      for pivots p of the query, c of the vector
 
-Only vectors that may reach a cell's sure score are sent there. Neighbouring cells are solved together
-in groups of bounded size, each against blocks of its vectors, and the blocks' best are merged.
+Only vectors that may reach a cell's sure score are sent there. Queries are solved in groups of bounded
+size, made of neighbouring cells or of parts of a large one, each against blocks of the vectors that it
+needs, and the blocks' best are merged.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidymart.operators.materialize import materialize
 
-PIVOTS = 64
+LEAST_PIVOTS = 64  # their number grows with the root of the table's size
 GROUP_QUERIES = 2048  # queries solved together
 BLOCK_VECTORS = 16384  # vectors that they meet at once
 
@@ -56,9 +59,9 @@ def top_k(vectors: DataFrame, is_query, *, k: int = 5, id_column: str = "vec_id"
     one query, the smallest of their vectors, and each a vector of its own towards other queries.
     """
     rows = materialize(scaled_vectors(vectors, id_column, vector_column, scale), "vectors")
-    width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    # The pivots are a sample of fixed size, the same for the same rows.
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
+    n, width = rows.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    # The pivots are the same for the same rows.
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(max(LEAST_PIVOTS, isqrt(n) // 16)).collect()
     pivots = _matrix(pd.Series([row["vector"] for row in sample]), width)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,19 +85,12 @@ def top_k(vectors: DataFrame, is_query, *, k: int = 5, id_column: str = "vec_id"
 
     @F.arrow_udf("array<int>")
     def needed_by(cell: pa.Array, away: pa.Array) -> pa.Array:
-        """The groups of queries in which a vector may have a place."""
+        """The sets of queries in which a vector may have a place."""
         cells, far = cell.to_numpy(), away.to_numpy()
-        needs = [np.any([base[cells] + norm * far >= sure for base, norm, sure in members], axis=0) for _, _, members in plan]
+        needs = [np.any([base[cells] + norm * far >= sure for base, norm, sure in members], axis=0) for _, members in plan]
         return pa.array([np.flatnonzero(row).tolist() for row in np.array(needs).T], pa.list_(pa.int32()))
 
-    blocks = {g: int(n // BLOCK_VECTORS) + 1 for g, (_, n, _) in enumerate(plan)}
-    group_of = {cell: g for g, (cells, _, _) in enumerate(plan) for cell in cells}
-    lookup = lambda table, key: F.element_at(F.create_map(*[F.lit(x) for pair in table.items() for x in pair]), key)
-    data = (placed.select("id", "vector", F.explode(needed_by("cell", "away")).alias("group"))
-            .withColumn("block", F.pmod(F.xxhash64("id"), lookup(blocks, F.col("group")).cast("bigint"))))
-    queries = (asked.select("id", "one.*")
-               .withColumn("group", lookup(group_of, F.col("cell").cast("int")))
-               .select("id", "vector", "group", F.explode(F.sequence(F.lit(0).cast("bigint"), lookup(blocks, F.col("group")).cast("bigint") - 1)).alias("block")))
+    queries, data = deal(asked.select("id", "one.*"), placed.select("id", "vector", F.explode(needed_by("cell", "away")).alias("set")), plan)
 
     def solve(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         right = right.sort_values("id", kind="stable")
@@ -112,33 +108,50 @@ def top_k(vectors: DataFrame, is_query, *, k: int = 5, id_column: str = "vec_id"
             found.append(best.sort_values(["row", "score", "id"], ascending=[True, False, True]).groupby("row").head(k))
         return pd.concat(found)[["query_id", "id", "score"]] if found else pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")
 
-    local = queries.groupBy("group", "block").cogroup(data.groupBy("group", "block")).applyInPandas(solve, "query_id bigint, id bigint, score bigint")
+    local = queries.groupBy("set", "group", "block").cogroup(data.groupBy("set", "group", "block")).applyInPandas(solve, "query_id bigint, id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return local.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
-def _plan(summary: list, copies: dict[int, int], pivots: np.ndarray, k: int) -> list[tuple[list[int], int, list[tuple]]]:
-    """Groups of query cells: (cells, vectors at most, bound of each cell by vector cell).
+def deal(queries: DataFrame, needed: DataFrame, plan: list[tuple[dict[int, int], list[tuple]]]) -> tuple[DataFrame, DataFrame]:
+    """Queries and vectors with the ``group`` and ``block`` in which they meet.
+
+    A set of queries is dealt over groups of about GROUP_QUERIES, and the vectors that it needs over blocks of
+    about BLOCK_VECTORS. Each group meets each block once, and no other vectors.
+    """
+    found = {row["set"]: row["n"] for row in needed.groupBy("set").agg(F.count(F.lit(1)).alias("n")).collect()}
+    blocks = [found.get(n, 0) // BLOCK_VECTORS + 1 for n in range(len(plan))]
+    groups = [sum(cells.values()) // GROUP_QUERIES + 1 for cells, _ in plan]
+    set_of = {cell: n for n, (cells, _) in enumerate(plan) for cell in cells}
+    # Numbers by place, as one literal however many there are.
+    listed = lambda values, at: F.element_at(F.from_json(F.lit(json.dumps(values)), "array<int>"), at.cast("int") + 1)
+    dealt = lambda counts, seed: F.pmod(F.xxhash64("id", F.lit(seed)), listed(counts, F.col("set"))).cast("int")
+    every = lambda counts: F.explode(F.sequence(F.lit(0), listed(counts, F.col("set")) - 1))
+    asked = queries.withColumn("set", listed([set_of.get(cell, -1) for cell in range(max(set_of) + 1)], F.col("cell")))
+    return (asked.select("id", "vector", "set", dealt(groups, 1).alias("group"), every(blocks).alias("block")),
+            needed.select("id", "vector", "set", every(groups).alias("group"), dealt(blocks, 2).alias("block")))
+
+
+def _plan(summary: list, copies: dict[int, int], pivots: np.ndarray, k: int) -> list[tuple[dict[int, int], list[tuple]]]:
+    """Sets of query cells: (queries by cell, bound of each cell by vector cell).
 
     ``copies`` has every cell with queries, and how many rows share the id of one of them at most.
     """
-    plan: list[tuple[list[int], int, list[tuple]]] = []
-    total = sum(row["n"] for row in summary)
+    plan: list[tuple[dict[int, int], list[tuple]]] = []
     pivot_norms, filled = np.linalg.norm(pivots, axis=1), GROUP_QUERIES
+    cells, counts, radii = (np.array([row[c] for row in summary]) for c in ("cell", "n", "radius"))
     for cell in sorted((row for row in summary if row["cell"] in copies), key=lambda row: row["cell"]):
         between = pivots[cell["cell"]] @ pivots.T
         slack = cell["query_radius"] * pivot_norms
         # Vectors of a cell score at least this much with every query here; count up to k beside the rows of the query's id.
-        sure, seen = -np.inf, 0
-        for low, n in sorted(((between[r["cell"]] - slack[r["cell"]] - cell["query_norm"] * r["radius"], r["n"]) for r in summary), reverse=True):
-            seen += n
-            if seen >= k + copies[cell["cell"]]:
-                sure = low
-                break
+        least = between[cells] - slack[cells] - cell["query_norm"] * radii
+        order = np.argsort(-least)
+        enough = np.searchsorted(np.cumsum(counts[order]), k + copies[cell["cell"]])
+        sure = least[order[enough]] if enough < len(order) else -np.inf
         if filled + cell["queries"] > GROUP_QUERIES:
-            plan.append(([], total, []))
+            plan.append(({}, []))
             filled = 0
         filled += cell["queries"]
-        plan[-1][0].append(cell["cell"])
-        plan[-1][2].append((between + slack, cell["query_norm"], sure - 1e-6 * (1 + abs(sure)) if np.isfinite(sure) else sure))
+        plan[-1][0][cell["cell"]] = cell["queries"]
+        plan[-1][1].append((between + slack, cell["query_norm"], sure - 1e-6 * (1 + abs(sure)) if np.isfinite(sure) else sure))
     return plan

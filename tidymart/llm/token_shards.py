@@ -112,7 +112,7 @@ def write_training_shards(docs: DataFrame, tokenizer: str, folder: str, *, key:
 
     # Spark's text writer puts the bytes of a value and then the separator, here a record's closing end id.
     (source.mapInArrow(write, "place bigint, record binary")
-     .withColumn("shard", F.expr(f"place div {shard_places}")).repartition(total // shard_places + 1, "shard")
+     .withColumn("shard", F.expr(f"place div {shard_places}")).repartitionById(total // shard_places + 1, F.col("shard").cast("int"))
      .sortWithinPartitions("shard", "place").select("shard", F.col("record").cast("string").alias("value"))
      .write.partitionBy("shard").option("lineSep", "\0\0").option("compression", "none").text(folder))
     return read_training_shards(spark, folder, length=length, tokens=False)
