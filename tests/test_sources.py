@@ -7,6 +7,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -315,3 +316,49 @@ def test_pipeline_reports_a_staged_error_beside_a_value_that_cannot_be_cast(spar
     report = pipeline.run_pipeline(spark, landed, spark.createDataFrame([], S.DIM_PROJECT_SCHEMA), env).collect()
     assert len(report) == 32 and sum(r["status"] == "skipped" for r in report) == 27
     assert {r["check_name"] for r in report if r["status"] == "error"} == {"not_null:project_id"}
+
+
+def test_cursor_decides_what_is_new_not_the_target(spark, monkeypatch):
+    schema, t0 = f"t{uuid.uuid4().hex[:6]}", dt.datetime(2024, 7, 1)
+    stamped = lambda hours: spark.createDataFrame([(f"r{h}", t0 + dt.timedelta(hours=h)) for h in hours], "k string, _synced_at timestamp")
+    P.publish_table(spark, stamped([9]), "inc", None, schema)  # from elsewhere, later than the rows to come
+    held = lambda: sorted(r["k"] for r in spark.table(P.quote(schema, "inc")).collect())
+    sync = lambda hours: landing.incremental_append(spark, stamped(hours), schema, "inc", "_synced_at", t0)
+    rows, cursor = sync([0, 1, 2])
+    assert held() == ["r1", "r2", "r9"] and rows.count() == 2 and cursor == t0 + dt.timedelta(hours=2)
+    swap = P.swap_in
+    for stop_at, hours, later in ((1, [2, 3, 10], 20), (2, [2, 3, 10, 20, 30], 40)):  # stopped before and after its rows are copied
+        saves = []
+
+        def save(*args):
+            saves.append(args)
+            if len(saves) == 2:
+                raise RuntimeError("stopped")
+            return swap(*args)
+
+        def copy(*args, **options):
+            raise RuntimeError("stopped")
+
+        with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+            if stop_at == 1:
+                stopped.setattr(DataFrameWriter, "insertInto", copy)
+            else:
+                stopped.setattr(P, "swap_in", save)
+            sync(hours)
+        sync([*hours, later])
+        assert held() == sorted(["r1", "r9", *[f"r{h}" for h in [*hours, later]]])
+
+
+def test_parallel_reads_take_equal_shares(spark):
+    url, t0 = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true", dt.datetime(2024, 1, 1)
+    # Half of the rows arrive within a day of a year, some have no stamp, and one stamp has many rows.
+    stamps = [t0 + dt.timedelta(minutes=n) for n in range(400)] + [t0 + dt.timedelta(days=n) for n in range(1, 300)] + [None] * 20 + [t0] * 60
+    rows = spark.createDataFrame([(n, s) for n, s in enumerate(stamps)], "n int, s timestamp")
+    jdbc.write_jdbc(rows, url, "T")
+    for column in ('"s"', '"n"'):
+        read = jdbc.read_balanced(spark, url, "T", column, 8)
+        assert sorted(map(tuple, read.collect())) == sorted(map(tuple, rows.collect()))
+        sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == 8 and max(sizes) < 2 * len(stamps) / 8
+    jdbc.write_jdbc(rows.where("s IS NULL"), url, "T")
+    assert jdbc.read_balanced(spark, url, "T", '"s"', 8).count() == 20

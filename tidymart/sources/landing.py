@@ -59,37 +59,59 @@ def full_refresh(spark: SparkSession, source: DataFrame, schema: str, name: str,
 
 
 CURSOR_SUFFIX = "__cursor"
+CURSOR_STATE = "cursor timestamp, bound timestamp, held bigint"
+
+
+def _sync_state(spark: SparkSession, schema: str, name: str) -> tuple[datetime | None, datetime | None, int | None]:
+    """The saved cursor and, if the last sync was stopped, its upper bound and the rows that the target held in its range."""
+    if not P.table_exists(spark, schema, name + CURSOR_SUFFIX):
+        return None, None, None
+    state = spark.table(P.quote(schema, name + CURSOR_SUFFIX)).first()
+    return state["cursor"], state["bound"], state["held"]
 
 
 def stored_cursor(spark: SparkSession, schema: str, name: str) -> datetime | None:
     """The cursor saved by the last incremental sync of ``schema.name``, if any."""
-    if not P.table_exists(spark, schema, name + CURSOR_SUFFIX):
-        return None
-    rows = spark.table(P.quote(schema, name + CURSOR_SUFFIX)).select("cursor").limit(1).collect()
-    return rows[0]["cursor"] if rows else None
+    return _sync_state(spark, schema, name)[0]
 
 
 def incremental_append(spark: SparkSession, source: DataFrame, schema: str, name: str,
                        cursor_column: str, default_cursor: datetime) -> tuple[DataFrame, datetime]:
-    """Append the source rows that are newer than the last sync to ``schema.name``.
+    """Append every source row later than the saved cursor to ``schema.name``, whatever the target holds.
 
     The upper bound is fixed first, so rows that reach a live source while the sync runs wait for
     the next one: it copies ``cursor < cursor_column <= bound``, then saves the bound as the new
-    cursor. A run that stops between the two is simply repeated: rows that already are in the
-    target move the starting point, so none is copied twice. Returns the appended rows and the
-    new cursor (the old one when nothing is new)."""
-    start = stored_cursor(spark, schema, name) or default_cursor
+    cursor. Before it copies, it notes the bound and how many rows of that range the target has. A sync
+    that finds such a note first finishes the stopped one: it copies its rows only if the target still has
+    as many as before. Returns the appended rows and the new cursor (the old one when nothing is new)."""
+    cursor, bound, held = _sync_state(spark, schema, name)
+    start = cursor or default_cursor
+    stamp, target = F.col(cursor_column), P.quote(schema, name)
+
+    def save(*state: object) -> None:
+        P.swap_in(spark, P.write_side_table(spark, spark.createDataFrame([state], CURSOR_STATE), schema, name + CURSOR_SUFFIX))
+
+    def in_range(rows: DataFrame) -> DataFrame:
+        return rows.where((stamp > F.lit(start)) & (stamp <= F.lit(bound)))
+
+    stopped = bound is not None
+    first = start
+    if not stopped:
+        bound = source.where(stamp > F.lit(start)).agg(F.max(cursor_column)).first()[0] or start
     exists = P.table_exists(spark, schema, name)
-    if exists:
-        reached = spark.table(P.quote(schema, name)).agg(F.max(cursor_column)).first()[0]
-        start = max(start, reached) if reached else start
-    newer = source.where(F.col(cursor_column) > F.lit(start))
-    bound = newer.agg(F.max(cursor_column)).first()[0] or start
-    rows = newer.where(F.col(cursor_column) <= F.lit(bound))
-    if exists:
-        rows.write.insertInto(P.quote(schema, name))
-    else:
-        P.swap_in(spark, P.write_side_table(spark, rows, schema, name))
-    state = spark.createDataFrame([(bound,)], T.StructType([T.StructField("cursor", T.TimestampType())]))
-    P.swap_in(spark, P.write_side_table(spark, state, schema, name + CURSOR_SUFFIX))
+    now = in_range(spark.table(target)).count() if exists else 0
+    if not stopped:
+        held = now
+        save(start, bound, held)
+    if now == held:
+        if exists:
+            in_range(source).write.insertInto(target)
+        else:
+            P.swap_in(spark, P.write_side_table(spark, in_range(source), schema, name))
+    rows = in_range(source)
+    save(bound, None, None)
+    if stopped:  # what has reached the source since
+        _, bound = incremental_append(spark, source, schema, name, cursor_column, default_cursor)
+        start = first
+        rows = in_range(source)
     return rows, bound

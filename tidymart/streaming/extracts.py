@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidymart import schemas as S
+from tidymart.operators.materialize import materialize
 from tidymart.sources.csv_extract import number_lines, parse_lines
 from tidymart.streaming.landing import ANY_AGE
 
@@ -30,9 +31,9 @@ def start_csv_ingest(spark: SparkSession, folder: str, landing: str, quarantine:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         raw = batch.select("__path", "file_name", "__block", F.monotonically_increasing_id().alias("__row"), "line")
-        # The batch feeds two or three outputs: parse it once (a batch is at most
-        # ``max_files_per_trigger`` files; a lost cached block is recomputed from the files).
-        parsed = parse_lines(number_lines(raw), keep_line=True).persist()
+        # Lines are stored as read, since a second scan of the files could split them differently and number
+        # them wrongly. The parsed lines feed two or three outputs; a lost cached block is parsed again.
+        parsed = parse_lines(number_lines(materialize(raw, "batch-lines")), keep_line=True).persist()
         try:
             (parsed.where(F.col("status") == "ok").select("file_name", "line_number", *S.SOURCE_COLUMNS)
              .write.mode("overwrite").parquet(f"{landing}/batch_id={batch_id}"))
