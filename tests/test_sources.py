@@ -17,7 +17,7 @@ from tidymart.operators.checks import not_null
 from tidymart.plans import pipeline
 from tidymart.sources import csv_extract, jdbc, landing, seed
 from tidymart.sources import publish as P
-from tidymart.sources.merge import merge_by_key, read_by_key, store_by_key
+from tidymart.sources.merge import copy_differences, merge_by_key, read_by_key, store_by_key
 
 HEADER = ",".join(S.SOURCE_COLUMNS)
 
@@ -362,3 +362,17 @@ def test_parallel_reads_take_equal_shares(spark):
         assert len(sizes) == 8 and max(sizes) < 2 * len(stamps) / 8
     jdbc.write_jdbc(rows.where("s IS NULL"), url, "T")
     assert jdbc.read_balanced(spark, url, "T", '"s"', 8).count() == 20
+
+
+def test_only_partitions_that_differ_are_copied(spark):
+    schema = f"t{uuid.uuid4().hex[:6]}"
+    rows = [(f"k{n % 90}", n // 3 if n % 4 else None) for n in range(200)] + [(None, 1), (None, 1)]
+    changes = [rows, rows, rows[::-1], [*rows, rows[5]], [r for r in rows if r[0] != "k7"], [(k, 5 if k == "k8" else v) for k, v in rows], rows[:1], []]
+    copied = []
+    for some in changes:
+        source = spark.createDataFrame(some, "k string, v int")
+        copied.append(len(copy_differences(spark, source, schema, "land", ["k"])))
+        assert sorted(map(tuple, read_by_key(spark, schema, "land").collect()), key=str) == sorted(some, key=str)
+    assert copied[1:3] == [0, 0] and copied[3:5] == [1, 2] and copied[5] <= 2
+    copy_differences(spark, spark.createDataFrame([("a", 1, "x")], "k string, v int, more string"), schema, "land", ["k"])
+    assert read_by_key(spark, schema, "land").columns == ["k", "v", "more"]

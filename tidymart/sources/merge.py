@@ -102,6 +102,35 @@ def merge_by_key(spark: SparkSession, source: DataFrame, schema: str, name: str,
     return touched
 
 
+def _checksums(rows: DataFrame, parts: Column, label: str) -> DataFrame:
+    """``part``, and a checksum of its rows that does not depend on their order and in which repeated rows count."""
+    columns = [c for c in rows.columns if c != PART]
+    content = [c for name in sorted(columns) for c in (F.col(name).isNull(), F.col(name))]
+    return rows.groupBy(parts.alias("part")).agg(F.struct(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*content).cast("decimal(38,0)")).alias("total"),
+        F.bit_xor(F.xxhash64(F.lit(1), *content)).alias("mixed")).alias(label))
+
+
+def copy_differences(spark: SparkSession, source: DataFrame, schema: str, name: str, keys: Sequence[str]) -> list[int]:
+    """Make the keyed table equal to ``source`` as a multiset, copying only partitions that differ; returns these.
+
+    Keys may repeat. Both sides are read once to add up checksums, which shuffles a row for each partition
+    and task, and only the rows of differing partitions are copied. A table that is missing, not keyed or of
+    other columns is stored anew.
+    """
+    target = P.quote(schema, name)
+    parts = _parts(spark, target) if P.table_exists(spark, schema, name) else None
+    if parts is None or read_by_key(spark, schema, name).dtypes != source.dtypes:
+        store_by_key(spark, source, schema, name, keys, parts or PARTS)
+        return list(range(parts or PARTS))
+    ours, theirs = _checksums(spark.table(target), F.col(PART), "ours"), _checksums(source, key_part(keys, parts), "theirs")
+    differ = ours.join(theirs, "part", "full").where(~F.col("ours").eqNullSafe(F.col("theirs")))
+    touched = sorted(r["part"] for r in differ.select("part").collect())
+    if touched:
+        _rewrite(spark, source.withColumn(PART, key_part(keys, parts)).where(F.col(PART).isin(touched)), target, touched)
+    return touched
+
+
 def replace_keys(spark: SparkSession, rows: DataFrame, affected: DataFrame, schema: str, name: str, keys: Sequence[str]) -> list[int]:
     """Put ``rows`` in the place of all rows that the keyed table has for the ``affected`` keys; return the partitions rewritten.
 
