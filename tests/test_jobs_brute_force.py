@@ -184,6 +184,26 @@ def test_near_duplicates_are_the_copies_put_in(spark, medium_dir):
     assert len(found) == 30 and {r["cluster_size"] for r in found} == {3} and len({r["cluster_id"] for r in found}) == 10
 
 
+def test_near_duplicates_with_up_to_four_changed_fields_are_found(spark, medium_dir):
+    from tidymart.plans import engagement as E
+    facts = E.latest_facts(tables.landing(spark, medium_dir)).cache()
+    search = lambda rows: quality.near_duplicate_clusters(rows, field_sets=quality.SAME_SOURCE_FIELDS, match_undated=True)
+    assert search(facts).count() <= facts.count() / 1000  # no copies are known among these
+    # Copies made up for the test: a tenth of all engagements each with one, two, three or four changed fields.
+    changes = {"comments": F.lit("typed in again"), "engagement_date": F.date_add("engagement_date", 3)}
+    changes |= {c: F.lit("Other") for c in ("service", "service_type", "sub_service", "detailed_sub_service", "engagement_type")}
+    changes |= {c: (F.coalesce(c, F.lit(0)) + 7).cast(facts.schema[c].dataType) for c in ("revenue", "revenue_usd", "client_revenue", "employee_count")}
+    shuffled = F.array_sort(F.array(*[F.struct(F.xxhash64("engagement_id", F.lit(c)).alias("order"), F.lit(c).alias("field")) for c in changes]))
+    n_changed = F.pmod(F.xxhash64("engagement_id"), F.lit(10)).cast("int")
+    chosen = facts.withColumn("n", n_changed).where("n between 1 and 4").withColumn("changed", F.slice(shuffled["field"], 1, F.col("n")))
+    copies = (chosen.withColumns({c: F.when(F.array_contains("changed", c), new).otherwise(F.col(c)) for c, new in changes.items()})
+              .withColumn("engagement_id", F.concat(F.lit("copy-"), "n", F.lit("-"), "engagement_id")))
+    planted = {r["n"]: r["count"] for r in copies.groupBy("n").count().collect()}
+    found = search(facts.unionByName(copies.select(facts.columns))).where("engagement_id like 'copy-%'")
+    caught = {r["n"]: r["count"] for r in found.groupBy(F.substring("engagement_id", 6, 1).cast("int").alias("n")).count().collect()}
+    assert all(caught[n] >= 0.9 * planted[n] > 250 for n in (1, 2, 3, 4)), (caught, planted)
+
+
 def test_approx_distinct_within_five_percent(spark, medium_dir):
     from tidymart.functions.categories import repair_category
     from tidymart.functions.text import title_case

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +50,19 @@ NEAR_DUPLICATE_FIELDS = {
     "usd_amounts": ["revenue_usd", "client_revenue", "employee_count"],
     "revenue_details": ["revenue", "revenue_usd", "employee_count", "sub_service", "detailed_sub_service", "engagement_type"],
 }
+# One source prints amounts and categories alike in every row, so its copies need fewer fields in common:
+# two of the comment and amounts, or one of them and three details.
+_STRONG = ["comments_key", "revenue", "revenue_usd", "client_revenue"]
+_DETAILS = [["sub_service", "detailed_sub_service", "service_type"], ["employee_count", "service", "engagement_type"]]
+SAME_SOURCE_FIELDS = {"+".join(fields): fields for fields in
+                      [*map(list, combinations(_STRONG, 2)), *([one, *details] for one in _STRONG for details in _DETAILS)]}
 APART_DAYS = 7  # a booking repeated after a month is an engagement of its own
+NO_DATE = -(1 << 40)  # stands for the fortnight of engagements without a date; no date is so early
 
 
 def near_duplicate_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of landing engagements with different keys and nearly the same contents."""
-    return near_duplicate_clusters(E.latest_facts(tables.landing(spark, data_dir)))
+    return near_duplicate_clusters(E.latest_facts(tables.landing(spark, data_dir)), field_sets=SAME_SOURCE_FIELDS, match_undated=True)
 
 
 def engagement_name() -> Column:
@@ -62,7 +70,8 @@ def engagement_name() -> Column:
     return F.concat_ws("/", F.coalesce("project_id", F.lit("")), F.coalesce("engagement_id", F.lit("")))
 
 
-def near_duplicate_clusters(facts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def near_duplicate_clusters(facts: DataFrame, keep: Sequence[str] = (), *, match_undated: bool = False,
+                            field_sets: Mapping[str, Sequence[str]] = NEAR_DUPLICATE_FIELDS) -> DataFrame:
     """One row per engagement that has re-keyed copies: project_id, engagement_id, cluster_id (the
     cluster's smallest engagement key) and cluster_size, then the ``keep`` columns.
 
@@ -70,14 +79,17 @@ def near_duplicate_clusters(facts: DataFrame, keep: Sequence[str] = ()) -> DataF
     fortnight of its date. There are two calendars of fortnights, half of one apart, so dates up to a
     week apart always share one. Clusters are the connected components of the graph of engagements
     and hashes, so no pairs are ever listed; hashes of a single engagement are dropped first, as they
-    can link nothing. An engagement without a date joins one other that agrees on all fields.
+    can link nothing. An engagement without a date joins one other that agrees on all fields; with
+    ``match_undated`` those without a date are also compared with each other by the ``field_sets``.
     """
     day, span = F.datediff("engagement_date", F.lit("1970-01-01")), 2 * APART_DAYS
+    no_date = F.lit(NO_DATE if match_undated else None).cast("bigint")
     facts = (facts.withColumn("comments_key", F.lower(F.trim(F.regexp_replace("comments", r"\s+", " "))))
              .withColumn("customer", F.coalesce("customer_id", F.regexp_substr("customer_name", F.lit("[0-9]+")).try_cast("int")))
-             .withColumn("fortnight_0", F.floor(day / span)).withColumn("fortnight_1", F.floor((day + APART_DAYS) / span)))
+             .withColumn("fortnight_0", F.coalesce(F.floor(day / span), no_date))
+             .withColumn("fortnight_1", F.floor((day + APART_DAYS) / span)))
     hashes = F.array(*[F.concat(F.lit(f"{name}:{calendar}:"), _key_text(["customer", calendar, *fields]))
-                       for name, fields in NEAR_DUPLICATE_FIELDS.items() for calendar in ("fortnight_0", "fortnight_1")])
+                       for name, fields in field_sets.items() for calendar in ("fortnight_0", "fortnight_1")])
     # The hashes and the final lookup all read the facts; compute them once.
     facts = materialize(facts.select(engagement_name().alias("name"), *S.KEY, *keep, F.array_compact(hashes).alias("hashes"),
                                      F.col("engagement_date").isNull().alias("undated"),
