@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidymart.llm import chat, decontamination, exact_search, html_text, license_scan, packing, queries, quality, secret_scan, simhash, token_shards
+from tidymart.llm.license_texts import FULL_TEXTS
 
 DOCS = "doc_id bigint, text string, length int, id string"  # extra columns share names with results
 ODD = [(1, None, 1, "a"), (2, "", 2, "b"), (None, "no id here", 3, "c"), (3, "same words again", 4, None),
@@ -92,6 +93,31 @@ def test_notices_need_their_different_parts(spark):
                      3: [("cc-by-nc", 0, 7, 1.0), ("cc-by-nc", 17, 24, 1.0)]}
 
 
+def test_altered_license_texts_are_found(spark):
+    rng = random.Random(11)
+    rows, expected = [], {}
+    for label, text in FULL_TEXTS:
+        for share in (0, 0.05, 0.1):  # of the words replaced, dropped or followed by another one, made up for the test
+            found = [part for word in text.split() for part in
+                     (rng.choice(([], ["changed"], [word, "added"])) if rng.random() < share else [word])]
+            expected[len(rows)] = label
+            rows.append((len(rows), f"{'some other words ' * 40} {' '.join(found)} {'and more of them ' * 40}"))
+        rows.append((len(rows), " ".join(rng.sample(text.split(), len(text.split())))))  # the same words in another order
+    found = {r.doc_id: {p.label for p in r.places if not p.exact} for r in
+             license_scan.license_scan(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert sum(label in found[n] for n, label in expected.items()) >= 0.9 * len(expected)
+    assert all(labels <= {expected.get(n)} for n, labels in found.items())
+
+
+def test_large_benchmarks_are_searched_block_by_block(spark):
+    words = [f"w{n}" for n in range(3_000)]
+    items = spark.createDataFrame([(n, " ".join(words[n * 20:n * 20 + 20])) for n in range(150)], "item_id int, text string")
+    docs = spark.createDataFrame([(n, " ".join(words[n:n + 30]) if n % 3 else None) for n in range(0, 2_900, 2)], "doc_id int, text string").coalesce(1)
+    one, many = ({r.doc_id: r.p for r in docs.select("doc_id", decontamination.benchmark_passages(F.col("text"), items, block_bytes=size).alias("p")).collect()}
+                 for size in (4_000_000, 2_000))
+    assert one == many and sum(p.n_hit > 0 for p in one.values()) > 900
+
+
 def test_guess_cost_tells_placeholders_from_secrets():
     # All values are made up for the test.
     for weak in ("changeme123", "password2024", "qwertyuiop12", "aaaaaaaaaaaa", "P@ssw0rd"):

@@ -20,6 +20,7 @@ from tidymart.llm.texts import WORD_PATTERN, map_texts, words
 
 RESULT = ("n_words bigint, n_hit bigint, item_ids array<string>, "
           "spans array<struct<start: bigint, end: bigint>>")
+TEXTS_TOGETHER = 64_000_000  # bytes of texts that are searched for one block of a large benchmark at a time
 
 
 def build_automaton(items: list[tuple[str, list[str]]], window: int) -> ahocorasick.Automaton:
@@ -96,8 +97,9 @@ def benchmark_passages(text: Column, benchmark: DataFrame, *, id_column: str = "
     items count once per id, and an item without an id goes by the empty string.
 
     A benchmark of up to ``block_bytes`` of text is one automaton, built once per task. A larger
-    one is split into blocks of that size, which a task searches in turn for each batch of texts,
-    so that it never holds more than one block's automaton.
+    one is split into blocks of that size. A task then gathers TEXTS_TOGETHER bytes of texts and
+    searches them for one block after the other, so that it never holds more than one automaton and
+    building them takes little time beside the search.
     """
     context = benchmark.sparkSession.sparkContext
     blocks = [context.broadcast([(row["item"], row["text"].encode()) for row in block.toLocalIterator()])
@@ -111,22 +113,27 @@ def benchmark_passages(text: Column, benchmark: DataFrame, *, id_column: str = "
         only = load(blocks[0]) if len(blocks) == 1 else None
 
         def scan(values):
-            texts = [_latin(value) for value in values]
+            counts = [0] * len(values)
             runs: list[list] = [[] for _ in values]
             found: list[set] = [set() for _ in values]
-            for block in blocks:
-                items, automaton = only or load(block)
-                for n, text_words in enumerate(texts if items else []):
-                    new_runs, numbers = find_runs(automaton, items, window, text_words)
+
+            def search(items, automaton):
+                for n, value in enumerate(values):
+                    text_words = _latin(value)
+                    counts[n] = len(text_words)
+                    new_runs, numbers = find_runs(automaton, items, window, text_words) if items else ((), ())
                     runs[n] += new_runs
                     found[n].update(items[k][0] for k in numbers)
-            for value, text_words, ranges, ids in zip(values, texts, map(merged, runs), found):
+
+            for block in blocks:
+                search(*(only or load(block)))
+            for value, n_words, ranges, ids in zip(values, counts, map(merged, runs), found):
                 spans = original_spans(value, ranges) if ranges else []
-                yield len(text_words), sum(b - a for a, b in ranges), sorted(ids), spans
+                yield n_words, sum(b - a for a, b in ranges), sorted(ids), spans
 
         return scan
 
-    return map_texts(text, RESULT, prepare)
+    return map_texts(text, RESULT, prepare, together=TEXTS_TOGETHER if len(blocks) > 1 else 0)
 
 
 def original_spans(value: bytes, ranges: list[tuple[int, int]]) -> list[dict[str, int]]:

@@ -39,20 +39,35 @@ def slices(batches: Iterator) -> Iterator:
             yield batch.slice(at, SLICE_ROWS)
 
 
-def map_texts(text: Column, returns: str, prepare: Callable[[], Callable[[list], Iterable]]) -> Column:
+def gathered(batches: Iterator[pa.Array], size: int) -> Iterator[list]:
+    """The values of Arrow arrays, put together until they take ``size`` bytes or more."""
+    held: list = []
+    taken = 0
+    for batch in slices(batches):
+        held += batch.to_pylist()
+        taken += batch.nbytes
+        if taken >= size:
+            yield held
+            held, taken = [], 0
+    if held:
+        yield held
+
+
+def map_texts(text: Column, returns: str, prepare: Callable[[], Callable[[list], Iterable]], *, together: int = 0) -> Column:
     """Apply a Python function to the values of ``text``, given as UTF-8 bytes or None.
 
     ``prepare()`` runs once per task and returns a function from a list of values to one result
     for each, so that lookup structures are built where they are used. ``returns`` is the result
-    type in SQL form; a result of a struct type is a tuple in field order.
+    type in SQL form; a result of a struct type is a tuple in field order. The function gets a few
+    hundred texts at a time, or with ``together`` as many as take that many bytes.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
-        for batch in slices(batches):
-            found = list(function(batch.to_pylist()))
+        for values in gathered(batches, together):
+            found = list(function(values))
             if pa.types.is_struct(arrow_type):
                 columns = zip(*found) if found else [()] * arrow_type.num_fields
                 yield pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow_type)],
