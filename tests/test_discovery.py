@@ -68,6 +68,16 @@ def test_near_keys_are_all_minimal_sets(spark, surplus):
     assert discovery.near_keys(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("group_rows", [7, 60, 1000])
+def test_keys_are_counted_in_groups_of_any_size(spark, group_rows):
+    rng = random.Random(3)
+    data = [(rng.choice([0, 0, 0, rng.randrange(200)]), rng.randrange(40), rng.randrange(3)) for _ in range(300)]
+    hashes = spark.createDataFrame([(list(r),) for r in data], "row array<bigint>")
+    leads = {(0,): 0, (0, 1): 0, (1, 2): 1, (0, 1, 2): 1}
+    expected = {some: len({tuple(r[c] for c in some) for r in data}) for some in leads}
+    assert discovery._exact_counts(hashes, len(data), leads, group_rows) == expected
+
+
 def test_join_columns_by_shared_values(spark, data_dir):
     left = tables.landing(spark, data_dir).select(*S.SOURCE_COLUMNS).collect()
     right = [{k: str(v) for k, v in r.asDict().items() if type(v) in (str, int)} for r in tables.projects(spark, data_dir).collect()]
