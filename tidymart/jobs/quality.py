@@ -31,13 +31,12 @@ def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFram
     return component_sizes(connected_components(edges, nodes))
 
 
-def _key_text(cols: list[str]) -> Column:
-    """A text key over ``cols`` that is NULL unless every column is set."""
-    parts = [F.col(c).cast("string") for c in cols]
+def _key_hash(cols: Sequence[str], salt: str) -> Column:
+    """A hash of ``cols`` that is NULL unless every column is set."""
     complete = F.lit(True)
-    for p in parts:
-        complete = complete & p.isNotNull()
-    return F.when(complete, F.sha2(F.concat_ws("\u001f", *parts), 256))
+    for c in cols:
+        complete = complete & F.col(c).isNotNull()
+    return F.when(complete, F.xxhash64(F.lit(salt), *cols))
 
 
 # Engagements of one customer, at most a week apart, that agree on every field of one set are copies.
@@ -77,35 +76,47 @@ def near_duplicate_clusters(facts: DataFrame, keep: Sequence[str] = (), *, match
 
     Each engagement gets a hash for every set of cleaned fields that it has in full, with the
     fortnight of its date. There are two calendars of fortnights, half of one apart, so dates up to a
-    week apart always share one. Clusters are the connected components of the graph of engagements
-    and hashes, so no pairs are ever listed; hashes of a single engagement are dropped first, as they
-    can link nothing. An engagement without a date joins one other that agrees on all fields; with
-    ``match_undated`` those without a date are also compared with each other by the ``field_sets``.
+    week apart always share one. Engagements that share a hash are linked to the first of them, so no
+    pairs are ever listed, and clusters are the connected components. Two hashes of 64 bits stand for a set;
+    the second is only looked at where the first repeats. An engagement without a date joins one other that
+    agrees on all fields; with ``match_undated`` those without a date are also compared with each other by
+    the ``field_sets``.
     """
     day, span = F.datediff("engagement_date", F.lit("1970-01-01")), 2 * APART_DAYS
     no_date = F.lit(NO_DATE if match_undated else None).cast("bigint")
-    facts = (facts.withColumn("comments_key", F.lower(F.trim(F.regexp_replace("comments", r"\s+", " "))))
+    text = F.lower(F.trim(F.regexp_replace("comments", r"\s+", " ")))
+    fields = sorted({c for some in field_sets.values() for c in some} | {"comments_key", "revenue", "client_revenue"})
+    # Everything below reads the facts, so they are stored once, with a digest for the comment.
+    facts = (facts.withColumn("comments_key", F.unhex(F.md5(text)))
              .withColumn("customer", F.coalesce("customer_id", F.regexp_substr("customer_name", F.lit("[0-9]+")).try_cast("int")))
              .withColumn("fortnight_0", F.coalesce(F.floor(day / span), no_date))
-             .withColumn("fortnight_1", F.floor((day + APART_DAYS) / span)))
-    hashes = F.array(*[F.concat(F.lit(f"{name}:{calendar}:"), _key_text(["customer", calendar, *fields]))
-                       for name, fields in field_sets.items() for calendar in ("fortnight_0", "fortnight_1")])
-    # The hashes and the final lookup all read the facts; compute them once.
-    facts = materialize(facts.select(engagement_name().alias("name"), *S.KEY, *keep, F.array_compact(hashes).alias("hashes"),
-                                     F.col("engagement_date").isNull().alias("undated"),
-                                     _key_text(["customer", "comments_key", "revenue", "client_revenue"]).alias("all_fields")),
-                        "near-duplicate-facts")
-    edges = facts.select(F.col("name").alias("src"), F.explode("hashes").alias("dst"))
-    shared = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("dst")
-    others = (facts.where("all_fields is not null").groupBy("all_fields")
-              .agg(F.min(F.struct("undated", "name")).alias("first"), F.bool_or("undated").alias("wanted")).where("wanted"))
-    undated = facts.where("undated").join(others, "all_fields").select(F.col("name").alias("src"), F.col("first.name").alias("dst"))
-    components = connected_components(edges.join(shared, "dst").select("src", "dst").unionByName(undated))
-    engagements = components.where(~F.col("node").contains(":"))
-    sizes = engagements.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"),
-                                                 F.min("node").alias("cluster_id"))
-    clusters = engagements.join(sizes.where(F.col("cluster_size") > 1), "component")
-    return (facts.join(clusters, facts["name"] == clusters["node"]).select(*S.KEY, "cluster_id", "cluster_size", *keep))
+             .withColumn("fortnight_1", F.floor((day + APART_DAYS) / span))
+             .withColumn("undated", F.col("engagement_date").isNull()))
+    facts = materialize(facts.select(F.xxhash64(engagement_name()).alias("node"), *S.KEY, *keep, "customer", "fortnight_0", "fortnight_1", "undated",
+                                     *[c for c in fields if c not in keep]), "near-duplicate-facts")
+
+    def hashes(*salts: str) -> DataFrame:
+        """``node`` and, for each set and calendar that it has in full, a hash for each salt."""
+        found = F.array(*[F.struct(*[_key_hash(["customer", calendar, *some], f"{salt}:{name}:{calendar}").alias(salt) for salt in salts])
+                          for name, some in field_sets.items() for calendar in ("fortnight_0", "fortnight_1")])
+        return facts.select("node", F.explode(found).alias("h")).select("node", "h.*").where(F.col(salts[0]).isNotNull())
+
+    repeated = materialize(hashes("first").groupBy("first").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("first"), "repeated-hashes")
+    sharing = materialize(hashes("first", "second").join(repeated, "first"), "sharing")
+    heads = sharing.groupBy("first", "second").agg(F.min("node").alias("head"))
+    links = sharing.join(heads, ["first", "second"]).where("node != head").select(F.col("node").alias("src"), F.col("head").alias("dst"))
+
+    same = ["customer", "comments_key", "revenue", "client_revenue"]
+    wanted = materialize(facts.where("undated").select(*same).dropna().distinct(), "undated")
+    others = (facts.join(wanted, same, "left_semi").groupBy(*same)
+              .agg(F.min_by("node", F.struct("undated", engagement_name())).alias("head")))
+    undated = facts.where("undated").join(others, same).select(F.col("node").alias("src"), F.col("head").alias("dst"))
+
+    components = materialize(connected_components(links.unionByName(undated)), "components")
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size")).where("cluster_size > 1")
+    members = materialize(facts.select("node", *S.KEY, *keep).join(components, "node"), "members")
+    names = members.groupBy("component").agg(F.min(engagement_name()).alias("cluster_id"))
+    return members.join(sizes, "component").join(names, "component").select(*S.KEY, "cluster_id", "cluster_size", *keep)
 
 
 # From the widest group to the closest one; ``product_id`` comes from the project dimension.
