@@ -15,7 +15,7 @@ from tidymart import schemas as S
 from tidymart.jobs import ingest
 from tidymart.operators.checks import not_null
 from tidymart.plans import pipeline
-from tidymart.sources import csv_extract, jdbc, landing, seed
+from tidymart.sources import csv_extract, jdbc, landing, merge, seed
 from tidymart.sources import publish as P
 from tidymart.sources.merge import copy_differences, merge_by_key, read_by_key, store_by_key
 
@@ -376,3 +376,22 @@ def test_only_partitions_that_differ_are_copied(spark):
     assert copied[1:3] == [0, 0] and copied[3:5] == [1, 2] and copied[5] <= 2
     copy_differences(spark, spark.createDataFrame([("a", 1, "x")], "k string, v int, more string"), schema, "land", ["k"])
     assert read_by_key(spark, schema, "land").columns == ["k", "v", "more"]
+
+
+def test_rows_change_place_in_one_shuffle(spark):
+    held = spark.range(60).selectExpr("cast(id % 3 AS int) AS key_part", "id", "'old' AS value")
+    new = spark.createDataFrame([(0, 3, "new"), (1, 100, "new"), (1, None, "new")], "key_part int, id long, value string")
+    gone = spark.createDataFrame([(2, 5)], "key_part int, id long")
+    merged = merge._in_place_of(new, held, ["id"], [0, 1, 2], gone)
+    expected = [(n, "new" if n == 3 else "old") for n in range(60) if n != 5] + [(100, "new"), (None, "new")]
+    assert sorted(map(str, ((r.id, r.value) for r in merged.collect()))) == sorted(map(str, expected))
+    assert merged._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+
+
+@pytest.mark.parametrize("text, breaks", [("plain", False), ('a "" b', False), ("two\nlines", True)])
+def test_seed_files_are_split_unless_a_field_holds_a_line_break(spark, scratch, text, breaks):
+    with open(f"{scratch}/seed.csv", "w") as f:
+        f.write(f'id,name\n1,"{text}"\n2,x\n')
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("id", T.IntegerType())])
+    assert seed.holds_line_breaks(spark, f"{scratch}/seed.csv") == breaks
+    assert {tuple(r) for r in seed.read_seed(spark, f"{scratch}/seed.csv", schema).collect()} == {(text.replace('""', '"'), 1), ("x", 2)}

@@ -8,11 +8,11 @@ again changes nothing, so a merge that was stopped is finished by running it aga
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidymart.sources import publish as P
@@ -33,7 +33,7 @@ def same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
 
 def store_by_key(spark: SparkSession, df: DataFrame, schema: str, name: str, keys: Sequence[str], parts: int = PARTS) -> str:
     """Store ``df`` as the keyed table ``schema.name``, replacing any earlier version by a swap."""
-    side = P.write_side_table(spark, df.withColumn(PART, key_part(keys, parts)).repartition(PART), schema, name, [PART])
+    side = P.write_side_table(spark, df.withColumn(PART, key_part(keys, parts)).hint("rebalance", PART), schema, name, [PART])
     target = P.swap_in(spark, side)
     spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('{PART}s' = '{parts}')")
     return target
@@ -88,25 +88,52 @@ def merge_by_key(spark: SparkSession, source: DataFrame, schema: str, name: str,
                         key_part(keys, parts).alias(PART))
 
     # Partitions with a key that is new, gone or changed. There are few partitions, whatever the number of rows.
-    row = lambda df: F.struct(*[df[c] for c in columns])
-    both = new.join(held, (new[PART] == held[PART]) & same_key(new, held, keys), "full" if delete_missing else "left")
-    changed = both.where(~row(new).eqNullSafe(row(held))).select(F.coalesce(new[PART], held[PART]).alias(PART))
-    touched = sorted(r[PART] for r in changed.distinct().collect())
-    if not touched:
-        return []
-    merged = new.where(F.col(PART).isin(touched))
-    if not delete_missing:
-        rest = held.where(F.col(PART).isin(touched))
-        merged = merged.unionByName(rest.join(new, (new[PART] == rest[PART]) & same_key(new, rest, keys), "left_anti"))
-    _rewrite(spark, merged, target, touched)
+    touched = _differing(new, held) if delete_missing else _with_changes(new, held, keys)
+    if touched and delete_missing:
+        _rewrite(spark, new.where(F.col(PART).isin(touched)), target, touched)
+    elif touched:
+        _write_partitions(spark, _in_place_of(new, held, keys, touched), target)
     return touched
 
 
-def _checksums(rows: DataFrame, parts: Column, label: str) -> DataFrame:
-    """``part``, and a checksum of its rows that does not depend on their order and in which repeated rows count."""
+def _fingerprint(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*[c for name in columns for c in (F.col(name).isNull(), F.col(name))])
+
+
+def _with_changes(new: DataFrame, held: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The partitions for which ``new`` has a key that is not held, or held with other values. Only hashes are shuffled."""
+    prints = lambda rows, is_new: rows.select(PART, _fingerprint(keys).alias("key"), _fingerprint(new.columns).alias("row"), F.lit(is_new).alias("is_new"))
+    by_key = prints(new, True).unionByName(prints(held, False)).groupBy(PART, "key").agg(
+        F.bool_or("is_new").alias("is_new"), F.bool_and("is_new").alias("only_new"), (F.min("row") != F.max("row")).alias("differs"))
+    return sorted(r[PART] for r in by_key.where("is_new AND (only_new OR differs)").select(PART).distinct().collect())
+
+
+def _in_place_of(rows: DataFrame, held: DataFrame, keys: Sequence[str], touched: Sequence[int], affected: DataFrame | None = None) -> DataFrame:
+    """The ``touched`` partitions with ``rows`` in the place of all held rows that have their keys or ``affected`` ones.
+
+    Rows are shuffled once, into slices of partitions that can be written as they are.
+    """
+    spark = held.sparkSession
+    slices = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // len(touched))
+    both = rows.withColumn("__from", F.lit(0)).unionByName(held.withColumn("__from", F.lit(2)))
+    if affected is not None:  # these only take the place of held rows
+        both = both.unionByName(affected.withColumn("__from", F.lit(1)), allowMissingColumns=True)
+    dealt = both.where(F.col(PART).isin(list(touched))).withColumn("__slice", F.pmod(F.xxhash64(*keys), F.lit(slices))).repartition(PART, "__slice")
+    first = F.min("__from").over(Window.partitionBy(PART, "__slice", *keys).orderBy("__from"))
+    return dealt.withColumn("__first", first).where("__from = 0 OR (__from = 2 AND __first = 2)").select(*held.columns)
+
+
+def _differing(new: DataFrame, held: DataFrame) -> list[int]:
+    """The partitions whose rows are not the same on both sides."""
+    both = _checksums(held, "held").join(_checksums(new, "new"), PART, "full")
+    return sorted(r[PART] for r in both.where(~F.col("held").eqNullSafe(F.col("new"))).select(PART).collect())
+
+
+def _checksums(rows: DataFrame, label: str) -> DataFrame:
+    """``key_part``, and a checksum of its rows that does not depend on their order and in which repeated rows count."""
     columns = [c for c in rows.columns if c != PART]
     content = [c for name in sorted(columns) for c in (F.col(name).isNull(), F.col(name))]
-    return rows.groupBy(parts.alias("part")).agg(F.struct(
+    return rows.groupBy(PART).agg(F.struct(
         F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*content).cast("decimal(38,0)")).alias("total"),
         F.bit_xor(F.xxhash64(F.lit(1), *content)).alias("mixed")).alias(label))
 
@@ -123,11 +150,10 @@ def copy_differences(spark: SparkSession, source: DataFrame, schema: str, name:
     if parts is None or read_by_key(spark, schema, name).dtypes != source.dtypes:
         store_by_key(spark, source, schema, name, keys, parts or PARTS)
         return list(range(parts or PARTS))
-    ours, theirs = _checksums(spark.table(target), F.col(PART), "ours"), _checksums(source, key_part(keys, parts), "theirs")
-    differ = ours.join(theirs, "part", "full").where(~F.col("ours").eqNullSafe(F.col("theirs")))
-    touched = sorted(r["part"] for r in differ.select("part").collect())
+    new = source.withColumn(PART, key_part(keys, parts))
+    touched = _differing(new, spark.table(target))
     if touched:
-        _rewrite(spark, source.withColumn(PART, key_part(keys, parts)).where(F.col(PART).isin(touched)), target, touched)
+        _rewrite(spark, new.where(F.col(PART).isin(touched)), target, touched)
     return touched
 
 
@@ -142,9 +168,10 @@ def replace_keys(spark: SparkSession, rows: DataFrame, affected: DataFrame, sche
     affected = affected.select(*keys, key_part(keys, parts).alias(PART))
     touched = sorted(r[PART] for r in affected.select(PART).distinct().collect())
     if touched:
-        held = spark.table(target).where(F.col(PART).isin(touched))
-        rest = held.join(affected, (held[PART] == affected[PART]) & same_key(held, affected, keys), "left_anti")
-        _rewrite(spark, rest.unionByName(rows.withColumn(PART, key_part(keys, parts))), target, touched)
+        merged = _in_place_of(rows.withColumn(PART, key_part(keys, parts)), spark.table(target), keys, touched, affected)
+        left = {r[PART] for r in merged.select(PART).distinct().collect()}
+        _write_partitions(spark, merged, target)
+        _drop_partitions(spark, target, set(touched) - left)
     return touched
 
 
@@ -160,8 +187,17 @@ def rows_of_keys(spark: SparkSession, affected: DataFrame, schema: str, name: st
 def _rewrite(spark: SparkSession, rows: DataFrame, target: str, touched: Sequence[int]) -> None:
     """Make ``rows`` the contents of the ``touched`` partitions."""
     left = {r[PART] for r in rows.select(PART).distinct().collect()}
+    _write_partitions(spark, rows.hint("rebalance", PART), target)
+    _drop_partitions(spark, target, set(touched) - left)
+
+
+def _write_partitions(spark: SparkSession, rows: DataFrame, target: str) -> None:
     with _only_written_partitions(spark):
-        rows.select(*spark.table(target).columns).repartition(PART).write.insertInto(target, overwrite=True)
-    for part in sorted(set(touched) - left):
+        rows.select(*spark.table(target).columns).write.insertInto(target, overwrite=True)
+    spark.catalog.refreshTable(target)
+
+
+def _drop_partitions(spark: SparkSession, target: str, parts: Iterable[int]) -> None:
+    for part in sorted(parts):
         spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({PART} = {part})")
     spark.catalog.refreshTable(target)

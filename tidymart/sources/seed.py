@@ -26,13 +26,22 @@ def cast_strict(col: Column, dtype: T.DataType, name: str, on_error: str = "rais
     return fail_or_null(col.isNotNull() & value.isNull(), value, message, on_error)
 
 
+def holds_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of the CSV file runs over several lines, so that some line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_seed(spark: SparkSession, path: str, schema: T.StructType, uuid_columns: Sequence[str] = (),
-              on_error: str = "raise", multi_line: bool = True) -> DataFrame:
+              on_error: str = "raise", multi_line: bool | None = None) -> DataFrame:
     """The seed file at ``path`` with ``schema``'s columns, order and types.
 
     ``uuid_columns`` must hold UUIDs and come out lower-case hyphenated. A declared column the
-    header lacks is an error; header columns not declared are ignored.
+    header lacks is an error; header columns not declared are ignored. The file is read by many tasks
+    unless a field holds a line break, which is looked up first when ``multi_line`` isn't given.
     """
+    if multi_line is None:
+        multi_line = holds_line_breaks(spark, path)
     header = csv_header(spark, path)
     by_name = {c.lower(): c for c in header}
     missing = [f.name for f in schema.fields if f.name.lower() not in by_name]
