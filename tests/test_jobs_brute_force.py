@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidymart import schemas as S
 from tidymart.jobs import approximate, extracts, profiling, quality
+from tidymart.operators.materialize import materialize
 from tidymart.sources import tables
 
 # --- Plain-Python versions of the rules -------------------------------------------------------
@@ -271,3 +272,16 @@ def test_key_lookup_with_explicit_lists(spark, small_dir):
     expected = sum(1 for r in rows if r["project_id"] in projects and r["engagement_id"] in engagements)
     got = profiling.engagement_key_lookup(spark, small_dir, projects, engagements)
     assert got.count() == expected > 0 and len(got.columns) == 18
+
+
+def test_the_search_for_near_duplicates_stores_no_lists_of_hashes(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(quality, "materialize", lambda df, label: stored.append(df) or materialize(df, label))
+    # Made-up engagements: the first two are copies under different keys.
+    facts = spark.range(3).selectExpr("'p' AS project_id", "concat('e', id) AS engagement_id", "7 AS customer_id", "'customer_7' AS customer_name",
+                                      "date'2024-03-01' AS engagement_date", "concat('text ', id div 2) AS comments", "5 AS employee_count",
+                                      *[f"cast(100 + id div 2 AS decimal(12,2)) AS {c}" for c in S.MONEY_COLUMNS],
+                                      *[f"concat('c', id div 2) AS {c}" for c in S.CATEGORY_COLUMNS])
+    found = quality.near_duplicate_clusters(facts).collect()
+    assert sorted((r.engagement_id, r.cluster_id, r.cluster_size) for r in found) == [("e0", "p/e0", 2), ("e1", "p/e0", 2)]
+    assert not [c for df in stored for c, kind in df.dtypes if kind.startswith("array") or c == "comments"]
