@@ -388,6 +388,24 @@ def test_rows_change_place_in_one_shuffle(spark):
     assert merged._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
 
 
+def test_stored_rows_are_not_shuffled_when_others_change(spark, scratch):
+    spark.range(60).selectExpr("cast(id % 3 AS int) AS key_part", "id", "'old' AS value").write.parquet(f"{scratch}/held")
+    new = spark.createDataFrame([(0, 3, "new")], "key_part int, id long, value string")
+    merged = merge._in_place_of(new, spark.read.parquet(f"{scratch}/held"), ["id"], [0, 1, 2], new.select("key_part", "id"))
+    assert merged.where("value = 'new'").count() == 1 and merged.count() == 60
+    assert "hashpartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_new_keys_are_added_beside_the_stored_files(spark):
+    schema = f"t{uuid.uuid4().hex[:6]}"
+    rows = lambda *numbers: spark.createDataFrame([(f"k{n}", n) for n in numbers], "k string, v int")
+    store_by_key(spark, rows(*range(40)), schema, "f", ["k"], parts=2)
+    files = lambda: {r[0] for r in spark.table(P.quote(schema, "f")).select(F.input_file_name()).distinct().collect()}
+    before = files()
+    assert merge_by_key(spark, rows(5, *range(40, 60)), schema, "f", ["k"], delete_missing=False) == [0, 1]
+    assert before < files() and sorted(r["v"] for r in read_by_key(spark, schema, "f").collect()) == list(range(60))
+
+
 @pytest.mark.parametrize("text, breaks", [("plain", False), ('a "" b', False), ("two\nlines", True)])
 def test_seed_files_are_split_unless_a_field_holds_a_line_break(spark, scratch, text, breaks):
     with open(f"{scratch}/seed.csv", "w") as f:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidymart.operators.key_lists import KEY_HASHES, list_keys, rows_listed, with_hashes
+
 _RANK = "__rank_in_key"
 
 
@@ -41,6 +43,16 @@ def latest_row_per_key(df: DataFrame, keys: Sequence[str], stamp: str,
     return _keep_first(df, keys, order)
 
 
+def latest_where_repeated(df: DataFrame, keys: Sequence[str], stamp: str,
+                          tie_columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows of ``latest_row_per_key`` for a large table in which few keys repeat: the repeated keys are
+    listed first, and only their rows are shuffled whole. The table is read three times."""
+    repeated = with_hashes(df, keys).groupBy(*KEY_HASHES).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*KEY_HASHES)
+    repeated = list_keys(repeated, "repeated-keys")
+    latest = latest_row_per_key(rows_listed(df, keys, repeated), keys, stamp, tie_columns)
+    return rows_listed(df, keys, repeated, "left_anti").unionByName(latest)
+
+
 def first_row_per_key(df: DataFrame, keys: Sequence[str], stamp: str,
                       tie_columns: Sequence[str] | None = None) -> DataFrame:
     """The earliest stamped row of each key, ties broken as in ``latest_row_per_key``."""

@@ -18,7 +18,7 @@ from tidymart.functions.dates import parse_mixed_date
 from tidymart.functions.numbers import cast_int, parse_amount, parse_count
 from tidymart.functions.text import canonical_uuid, lower_text, normalize_customer_name, title_case, validated_uuid
 from tidymart.operators import checks as C
-from tidymart.operators.dedupe import dedupe_by_key, first_row_per_key, latest_row_per_key
+from tidymart.operators.dedupe import dedupe_by_key, first_row_per_key, latest_row_per_key, latest_where_repeated
 from tidymart.operators.relational import enrich
 
 
@@ -124,13 +124,14 @@ def project_mart(facts: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def latest_facts(raw: DataFrame, vocabularies: Mapping[str, Sequence[str]] | None = None,
-                 on_error: str = "raise", keep: Sequence[str] = ()) -> DataFrame:
+                 on_error: str = "raise", keep: Sequence[str] = (), few_repeats: bool = False) -> DataFrame:
     """Facts from the most recently synced row of each key, cleaned as the models are, with
     ``_synced_at`` and the ``keep`` columns at the end. The key is canonicalised before
     choosing, so the choice is made among every spelling of one engagement. Ties on the stamp go
-    to the row that sorts first on the source columns as received, then on the ``keep`` columns."""
+    to the row that sorts first on the source columns as received, then on the ``keep`` columns.
+    ``few_repeats`` spares most rows the shuffle, for tables that are stored as a whole."""
     extra = [S.SYNC_STAMP, *keep]
-    latest = latest_row_per_key(keyed(raw, on_error, keep=extra), S.KEY, S.SYNC_STAMP, [*S.SOURCE_COLUMNS, *keep])
+    latest = (latest_where_repeated if few_repeats else latest_row_per_key)(keyed(raw, on_error, keep=extra), S.KEY, S.SYNC_STAMP, [*S.SOURCE_COLUMNS, *keep])
     return clean(finish_staging(latest, on_error), vocabularies, on_error=on_error, keep=extra)
 
 

@@ -4,7 +4,8 @@ Three keyed tables carry the state: the facts with a fingerprint of the source r
 the project dimension, and the mart. A refresh compares the new inputs with the first two, which gives the
 engagements that are new, changed or gone and the projects whose rows changed. Only source rows that
 changed are cleaned again, only facts of these engagements and projects are joined again, and only the
-partitions of the mart that hold them are rewritten.
+partitions of the mart that hold them are rewritten. Inputs and tables are compared by hashes, so the rows that
+stay as they are are never shuffled.
 
 The mart is written before the tables it is compared with, so a refresh that was stopped finds the same
 changes when it runs again, and a repeated refresh finds none.
@@ -12,28 +13,44 @@ changes when it runs again, and a repeated refresh finds none.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidymart import schemas as S
-from tidymart.operators.dedupe import latest_row_per_key
+from tidymart.operators.dedupe import latest_where_repeated
+from tidymart.operators.key_lists import KEY_HASHES, list_keys, rows_listed, with_hashes
 from tidymart.operators.materialize import materialize
 from tidymart.plans import engagement as E
 from tidymart.plans.pipeline import DIM_TABLE, FACT_TABLE, MART_TABLE
 from tidymart.sources import publish as P
-from tidymart.sources.merge import merge_by_key, read_by_key, replace_keys, rows_of_keys, same_key, store_by_key
+from tidymart.sources.merge import merge_by_key, read_by_key, replace_keys, same_key, store_by_key
 
 SOURCE = "source_hash"
 MART_KEY = [*S.KEY, "dim_project_id"]
 DELETED = f"{MART_TABLE}__deleted"
 
 
+def _content(columns: Sequence[str]) -> Column:
+    """A hash of the values of ``columns``."""
+    return F.xxhash64(*[c for name in columns for c in (F.col(name).isNull(), F.col(name))])
+
+
 def changed_projects(held: DataFrame, projects: DataFrame) -> DataFrame:
     """``project_id`` of every project with a dimension row that is new, gone or different."""
-    columns = S.DIM_PROJECT_SCHEMA.fieldNames()
-    held, new = held.select(*columns), projects.select(*columns)
-    return new.exceptAll(held).unionByName(held.exceptAll(new)).select("project_id").where("project_id IS NOT NULL").distinct()
+    content = _content(S.DIM_PROJECT_SCHEMA.fieldNames())
+    prints = lambda rows, sign: rows.where("project_id IS NOT NULL").select("project_id", content.alias("row"), F.lit(sign).alias("sign"))
+    both = prints(projects, 1).unionByName(prints(held, -1))
+    return both.groupBy("project_id", "row").agg(F.sum("sign").alias("more")).where("more != 0").select("project_id").distinct()
+
+
+def changed_engagements(held: DataFrame, latest: DataFrame) -> DataFrame:
+    """The key hashes of every engagement that is new, gone or comes from another source row than before."""
+    prints = lambda rows, label: with_hashes(rows, S.KEY).select(*KEY_HASHES, F.col(SOURCE).alias(label))
+    both = prints(latest, "new").unionByName(prints(held, "held"), allowMissingColumns=True)
+    return both.groupBy(*KEY_HASHES).agg(F.max("new").alias("new"), F.max("held").alias("held")).where("NOT new <=> held").select(*KEY_HASHES)
 
 
 def refresh_mart(spark: SparkSession, landing: DataFrame, projects: DataFrame, schema: str) -> DataFrame:
@@ -43,49 +60,49 @@ def refresh_mart(spark: SparkSession, landing: DataFrame, projects: DataFrame, s
     'updated' or 'unchanged'), by engagement and dimension row. Rows that left the mart are listed by key in
     ``project_engagement__deleted`` until they come back. The first refresh builds everything.
     """
-    latest = latest_row_per_key(E.keyed(landing, keep=[S.SYNC_STAMP]), S.KEY, S.SYNC_STAMP, S.SOURCE_COLUMNS).drop(S.SYNC_STAMP)
-    latest = materialize(latest.withColumn(SOURCE, F.xxhash64(F.struct(*[F.struct(F.col(c).isNull(), F.col(c)) for c in S.SOURCE_COLUMNS]))), "latest")
-    _prepare(spark, schema)
+    latest = latest_where_repeated(E.keyed(landing, keep=[S.SYNC_STAMP]), S.KEY, S.SYNC_STAMP, S.SOURCE_COLUMNS).drop(S.SYNC_STAMP)
+    latest = latest.withColumn(SOURCE, _content(S.SOURCE_COLUMNS))
+    if not P.table_exists(spark, schema, MART_TABLE):
+        return _build(spark, latest, projects, schema).withColumn("change", F.lit("inserted"))
 
     facts = read_by_key(spark, schema, FACT_TABLE)
-    fresh = latest.join(facts, same_key(latest, facts, S.KEY) & (latest[SOURCE] == facts[SOURCE]), "left_anti")
-    fresh = materialize(E.clean(E.finish_staging(fresh), keep=[SOURCE]), "fresh")
-    gone = facts.join(latest, same_key(facts, latest, S.KEY), "left_anti").select(*S.KEY)
-    moved = changed_projects(read_by_key(spark, schema, DIM_TABLE), projects)
-    direct = materialize(fresh.select(*S.KEY).unionByName(gone), "changed-keys")
+    direct = list_keys(changed_engagements(facts, latest), "changed-keys")
+    fresh = materialize(E.clean(E.finish_staging(rows_listed(latest, S.KEY, direct)), keep=[SOURCE]), "fresh")
+    moved = materialize(changed_projects(read_by_key(spark, schema, DIM_TABLE), projects), "changed-projects")
     # Facts that stay as they are, of projects that don't.
-    joined_anew = facts.join(moved, "project_id", "left_semi")
-    joined_anew = materialize(joined_anew.join(direct, same_key(joined_anew, direct, S.KEY), "left_anti").select(*fresh.columns), "joined-anew")
-    affected = materialize(direct.unionByName(joined_anew.select(*S.KEY)), "affected")
+    joined_anew = rows_listed(facts.join(moved, "project_id", "left_semi"), S.KEY, direct, "left_anti")
+    joined_anew = materialize(joined_anew.select(*fresh.columns), "joined-anew")
+    affected = list_keys(direct.unionByName(with_hashes(joined_anew, S.KEY).select(*KEY_HASHES)), "affected")
 
-    before = materialize(rows_of_keys(spark, affected, schema, MART_TABLE, S.KEY).withColumn("was_there", F.lit(True)), "before")
+    before = materialize(rows_listed(read_by_key(spark, schema, MART_TABLE), S.KEY, affected), "before")
     rows = materialize(E.project_mart(fresh.unionByName(joined_anew).drop(SOURCE), projects), "rows")
     _list_deleted(spark, before, rows, schema)
     replace_keys(spark, rows, affected, schema, MART_TABLE, S.KEY)
     merge_by_key(spark, projects, schema, DIM_TABLE, ["id"])
     replace_keys(spark, fresh, direct, schema, FACT_TABLE, S.KEY)
 
-    whole = lambda df: F.struct(*[df[c] for c in S.MART_COLUMNS])
-    change = (F.when(before["was_there"].isNull(), "inserted").when(~whole(rows).eqNullSafe(whole(before)), "updated"))
-    changes = rows.join(before, same_key(rows, before, MART_KEY), "left").select(*[rows[c] for c in MART_KEY], change.alias("change"))
-    mart = read_by_key(spark, schema, MART_TABLE)
-    return (mart.join(changes, same_key(mart, changes, MART_KEY), "left")
-            .select(*[mart[c] for c in S.MART_COLUMNS], F.coalesce(changes["change"], F.lit("unchanged")).alias("change")))
+    prints = lambda df, label: with_hashes(df, MART_KEY).select(*KEY_HASHES, _content(S.MART_COLUMNS).alias(label))
+    change = F.when(F.col("was").isNull(), "inserted").when(F.col("now") != F.col("was"), "updated")
+    changes = prints(rows, "now").join(prints(before, "was"), KEY_HASHES, "left").select(*KEY_HASHES, change.alias("change"))
+    changes = list_keys(changes.where("change IS NOT NULL"), "changes")
+    mart = with_hashes(read_by_key(spark, schema, MART_TABLE), MART_KEY).join(changes, KEY_HASHES, "left")
+    return mart.select(*S.MART_COLUMNS, F.coalesce("change", F.lit("unchanged")).alias("change"))
 
 
-def _prepare(spark: SparkSession, schema: str) -> None:
-    """Create the tables that a first refresh finds missing, empty."""
+def _build(spark: SparkSession, latest: DataFrame, projects: DataFrame, schema: str) -> DataFrame:
+    """Store everything for the first time, the mart last, so that a build that was stopped starts again."""
+    store_by_key(spark, E.clean(E.finish_staging(latest), keep=[SOURCE]), schema, FACT_TABLE, S.KEY, gather=False)
+    store_by_key(spark, projects, schema, DIM_TABLE, ["id"], gather=False)
     mart = S.mart_schema()
-    tables = {FACT_TABLE: ([*S.CLEANED_SCHEMA, T.StructField(SOURCE, T.LongType())], S.KEY), DIM_TABLE: (S.DIM_PROJECT_SCHEMA, ["id"]),
-              MART_TABLE: (mart, S.KEY), DELETED: ([mart[c] for c in MART_KEY], MART_KEY)}
-    for name, (columns, keys) in tables.items():
-        if not P.table_exists(spark, schema, name):
-            store_by_key(spark, spark.createDataFrame([], T.StructType(list(columns))), schema, name, keys)
+    store_by_key(spark, spark.createDataFrame([], T.StructType([mart[c] for c in MART_KEY])), schema, DELETED, MART_KEY)
+    facts = read_by_key(spark, schema, FACT_TABLE).drop(SOURCE)
+    store_by_key(spark, E.project_mart(facts, read_by_key(spark, schema, DIM_TABLE)), schema, MART_TABLE, S.KEY, gather=False)
+    return read_by_key(spark, schema, MART_TABLE).select(*S.MART_COLUMNS)
 
 
 def _list_deleted(spark: SparkSession, before: DataFrame, rows: DataFrame, schema: str) -> None:
     """Add the keys that leave the mart to the list of deleted rows, and take those that came back off it."""
     deleted = before.join(rows, same_key(before, rows, MART_KEY), "left_anti").select(*MART_KEY)
     merge_by_key(spark, deleted, schema, DELETED, MART_KEY, delete_missing=False)
-    back = rows_of_keys(spark, rows.select(*MART_KEY), schema, DELETED, MART_KEY)
-    replace_keys(spark, back.limit(0), materialize(back, "back"), schema, DELETED, MART_KEY)
+    back = list_keys(with_hashes(rows, MART_KEY).select(*KEY_HASHES).distinct(), "back")
+    replace_keys(spark, rows.select(*MART_KEY).limit(0), back, schema, DELETED, MART_KEY)

@@ -4,6 +4,9 @@ A keyed table is partitioned by a hash of its key (the column ``key_part``). A m
 differ, and rewrites only the partitions that hold one of them, by Spark's dynamic partition overwrite: the
 new partitions are written completely before they take the place of the old ones. Merging the same rows
 again changes nothing, so a merge that was stopped is finished by running it again.
+
+The keys that changed are sent to the tasks that read the table (``operators.key_lists``), so its rows are not
+shuffled when a part of them changes.
 """
 
 from __future__ import annotations
@@ -12,9 +15,10 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidymart.operators.key_lists import KEY_HASHES, list_keys, rows_listed, with_hashes
 from tidymart.sources import publish as P
 
 PART = "key_part"
@@ -31,9 +35,14 @@ def same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def store_by_key(spark: SparkSession, df: DataFrame, schema: str, name: str, keys: Sequence[str], parts: int = PARTS) -> str:
-    """Store ``df`` as the keyed table ``schema.name``, replacing any earlier version by a swap."""
-    side = P.write_side_table(spark, df.withColumn(PART, key_part(keys, parts)).hint("rebalance", PART), schema, name, [PART])
+def store_by_key(spark: SparkSession, df: DataFrame, schema: str, name: str, keys: Sequence[str], parts: int = PARTS,
+                 gather: bool = True) -> str:
+    """Store ``df`` as the keyed table ``schema.name``, replacing any earlier version by a swap.
+
+    Rows are gathered by partition first. Without ``gather`` each task writes to all partitions, which spares
+    a large table one shuffle of all its rows and gives it more files."""
+    rows = df.withColumn(PART, key_part(keys, parts))
+    side = P.write_side_table(spark, rows.hint("rebalance", PART) if gather else rows, schema, name, [PART])
     target = P.swap_in(spark, side)
     spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('{PART}s' = '{parts}')")
     return target
@@ -88,39 +97,44 @@ def merge_by_key(spark: SparkSession, source: DataFrame, schema: str, name: str,
                         key_part(keys, parts).alias(PART))
 
     # Partitions with a key that is new, gone or changed. There are few partitions, whatever the number of rows.
-    touched = _differing(new, held) if delete_missing else _with_changes(new, held, keys)
-    if touched and delete_missing:
-        _rewrite(spark, new.where(F.col(PART).isin(touched)), target, touched)
-    elif touched:
-        _write_partitions(spark, _in_place_of(new, held, keys, touched), target)
-    return touched
+    if delete_missing:
+        touched = _differing(new, held)
+        if touched:
+            _rewrite(spark, new.where(F.col(PART).isin(touched)), target, touched)
+        return touched
+    changes = list_keys(_changes(new, held, keys), "changes")
+    replaced = {r[PART]: r["replaces"] for r in changes.groupBy(PART).agg(F.bool_or("replaces").alias("replaces")).collect()}
+    rewritten, added_to = ([part for part, replaces in sorted(replaced.items()) if replaces == wanted] for wanted in (True, False))
+    rows = rows_listed(new, keys, changes).select(*held.columns)
+    if rewritten:
+        _write_partitions(spark, _in_place_of(rows, held, keys, rewritten, changes), target)
+    if added_to:  # nothing there gives way, so its files stay
+        _write_partitions(spark, rows.where(F.col(PART).isin(added_to)), target, overwrite=False)
+    return sorted(replaced)
 
 
 def _fingerprint(columns: Sequence[str]) -> Column:
     return F.xxhash64(*[c for name in columns for c in (F.col(name).isNull(), F.col(name))])
 
 
-def _with_changes(new: DataFrame, held: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The partitions for which ``new`` has a key that is not held, or held with other values. Only hashes are shuffled."""
-    prints = lambda rows, is_new: rows.select(PART, _fingerprint(keys).alias("key"), _fingerprint(new.columns).alias("row"), F.lit(is_new).alias("is_new"))
-    by_key = prints(new, True).unionByName(prints(held, False)).groupBy(PART, "key").agg(
-        F.bool_or("is_new").alias("is_new"), F.bool_and("is_new").alias("only_new"), (F.min("row") != F.max("row")).alias("differs"))
-    return sorted(r[PART] for r in by_key.where("is_new AND (only_new OR differs)").select(PART).distinct().collect())
+def _changes(new: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The partition and hashes of each key of ``new`` that is not held, or held with other values, which it ``replaces``.
+
+    Only hashes are shuffled."""
+    prints = lambda rows, is_new: with_hashes(rows, keys).select(PART, *KEY_HASHES, _fingerprint(new.columns).alias("row"), F.lit(is_new).alias("is_new"))
+    by_key = prints(new, True).unionByName(prints(held, False)).groupBy(PART, *KEY_HASHES).agg(
+        F.bool_or("is_new").alias("is_new"), (~F.bool_and("is_new")).alias("replaces"), (F.min("row") != F.max("row")).alias("differs"))
+    return by_key.where("is_new AND (NOT replaces OR differs)").select(PART, *KEY_HASHES, "replaces")
 
 
-def _in_place_of(rows: DataFrame, held: DataFrame, keys: Sequence[str], touched: Sequence[int], affected: DataFrame | None = None) -> DataFrame:
+def _in_place_of(rows: DataFrame, held: DataFrame, keys: Sequence[str], touched: Sequence[int], affected: DataFrame) -> DataFrame:
     """The ``touched`` partitions with ``rows`` in the place of all held rows that have their keys or ``affected`` ones.
 
-    Rows are shuffled once, into slices of partitions that can be written as they are.
-    """
-    spark = held.sparkSession
-    slices = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // len(touched))
-    both = rows.withColumn("__from", F.lit(0)).unionByName(held.withColumn("__from", F.lit(2)))
-    if affected is not None:  # these only take the place of held rows
-        both = both.unionByName(affected.withColumn("__from", F.lit(1)), allowMissingColumns=True)
-    dealt = both.where(F.col(PART).isin(list(touched))).withColumn("__slice", F.pmod(F.xxhash64(*keys), F.lit(slices))).repartition(PART, "__slice")
-    first = F.min("__from").over(Window.partitionBy(PART, "__slice", *keys).orderBy("__from"))
-    return dealt.withColumn("__first", first).where("__from = 0 OR (__from = 2 AND __first = 2)").select(*held.columns)
+    ``affected`` has the keys, or their hashes as a list of ``list_keys``. Held rows stay in the tasks that read them."""
+    if KEY_HASHES[0] not in affected.columns:
+        affected = list_keys(with_hashes(affected.select(*keys).unionByName(rows.select(*keys)), keys).select(*KEY_HASHES).distinct(), "affected")
+    kept = rows_listed(held.where(F.col(PART).isin(list(touched))), keys, affected, "left_anti")
+    return kept.unionByName(rows.where(F.col(PART).isin(list(touched))))
 
 
 def _differing(new: DataFrame, held: DataFrame) -> list[int]:
@@ -160,30 +174,21 @@ def copy_differences(spark: SparkSession, source: DataFrame, schema: str, name:
 def replace_keys(spark: SparkSession, rows: DataFrame, affected: DataFrame, schema: str, name: str, keys: Sequence[str]) -> list[int]:
     """Put ``rows`` in the place of all rows that the keyed table has for the ``affected`` keys; return the partitions rewritten.
 
-    Unlike a merge, a key may have any number of rows, also none. ``affected`` has the key columns, and
-    holds the keys of all ``rows``.
+    Unlike a merge, a key may have any number of rows, also none. ``affected`` is a list of ``list_keys`` with
+    the keys of all ``rows``.
     """
     target = P.quote(schema, name)
-    parts = _parts(spark, target)
-    affected = affected.select(*keys, key_part(keys, parts).alias(PART))
-    touched = sorted(r[PART] for r in affected.select(PART).distinct().collect())
+    held, rows = spark.table(target), rows.withColumn(PART, key_part(keys, _parts(spark, target)))
+    leaving = rows_listed(held, keys, affected)
+    touched = sorted(r[PART] for r in leaving.select(PART).unionByName(rows.select(PART)).distinct().collect())
     if touched:
-        merged = _in_place_of(rows.withColumn(PART, key_part(keys, parts)), spark.table(target), keys, touched, affected)
+        merged = _in_place_of(rows.select(*held.columns), held, keys, touched, affected)
         left = {r[PART] for r in merged.select(PART).distinct().collect()}
         _write_partitions(spark, merged, target)
         _drop_partitions(spark, target, set(touched) - left)
     return touched
 
 
-def rows_of_keys(spark: SparkSession, affected: DataFrame, schema: str, name: str, keys: Sequence[str]) -> DataFrame:
-    """The rows that a keyed table has for the ``affected`` keys; other partitions are not read."""
-    target = P.quote(schema, name)
-    affected = affected.select(*keys, key_part(keys, _parts(spark, target)).alias(PART))
-    touched = [r[PART] for r in affected.select(PART).distinct().collect()]
-    held = spark.table(target).where(F.col(PART).isin(touched))
-    return held.join(affected, (held[PART] == affected[PART]) & same_key(held, affected, keys), "left_semi").drop(PART)
-
-
 def _rewrite(spark: SparkSession, rows: DataFrame, target: str, touched: Sequence[int]) -> None:
     """Make ``rows`` the contents of the ``touched`` partitions."""
     left = {r[PART] for r in rows.select(PART).distinct().collect()}
@@ -191,9 +196,9 @@ def _rewrite(spark: SparkSession, rows: DataFrame, target: str, touched: Sequenc
     _drop_partitions(spark, target, set(touched) - left)
 
 
-def _write_partitions(spark: SparkSession, rows: DataFrame, target: str) -> None:
+def _write_partitions(spark: SparkSession, rows: DataFrame, target: str, overwrite: bool = True) -> None:
     with _only_written_partitions(spark):
-        rows.select(*spark.table(target).columns).write.insertInto(target, overwrite=True)
+        rows.select(*spark.table(target).columns).write.insertInto(target, overwrite=overwrite)
     spark.catalog.refreshTable(target)
 
 

@@ -72,7 +72,7 @@ def write_side_table(spark: SparkSession, df: DataFrame, schema: str, name: str,
     side = SideTable(schema, name, f"{name}__build_{run}",
                      f"{_schema_location(spark, schema)}/{name}/v-{run}")
     try:
-        df.write.format("parquet").option("path", side.path).saveAsTable(side.qualified_side, partitionBy=list(partition_by) or None)
+        df.write.format("parquet").option("compression", "zstd").option("path", side.path).saveAsTable(side.qualified_side, partitionBy=list(partition_by) or None)
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {side.qualified_side}")
         raise
