@@ -11,7 +11,7 @@ from tidymart import schemas as S
 from tidymart.operators import checks as C
 from tidymart.operators import profile as P
 from tidymart.operators import relational as R
-from tidymart.operators.dedupe import dedupe_by_key, latest_row_per_key
+from tidymart.operators.dedupe import dedupe_by_key, latest_row_per_key, latest_where_repeated
 from tidymart.operators.graph import component_sizes, connected_components
 
 
@@ -196,3 +196,10 @@ def test_checks_taken_while_writing_equal_those_of_a_pass(spark, scratch):
             watched, judge = C.watch(some, checks)
             watched.write.mode("overwrite").parquet(f"{scratch}/stored")
             assert judge(spark.read.parquet(f"{scratch}/stored")).collect() == C.run_checks(some, checks).collect()
+
+
+def test_latest_rows_are_the_same_when_only_repeated_keys_are_shuffled(spark):
+    rows = [(f"k{n % 50}" if n % 9 else None, n % 4 or None, n % 3, n) for n in range(70)]
+    df = spark.createDataFrame(rows, "k string, part int, stamp int, v int")
+    expected = latest_row_per_key(df, ["k", "part"], "stamp").collect()
+    assert sorted(map(str, latest_where_repeated(df, ["k", "part"], "stamp").collect())) == sorted(map(str, expected))

@@ -25,10 +25,10 @@ def all_facts(spark: SparkSession, data_dir: str, schema: str) -> DataFrame:
     ('extract'), and engagements of the retired tracker are added unless a fact stands for them ('migrated').
     Malformed extract lines and tracker rows left out are stored beside the table. It starts from the sources
     each time, so a run that is repeated or stopped and started again ends with the same table."""
-    resync = E.latest_facts(tables.read_table(spark, data_dir, "engagement_metrics_resync"), keep=["contract_tier"]).drop(S.SYNC_STAMP)
-    store_by_key(spark, resync.withColumn("source", F.lit("landing")), schema, pipeline.FACT_TABLE, S.KEY)
+    resync = E.latest_facts(tables.read_table(spark, data_dir, "engagement_metrics_resync"), keep=["contract_tier"], few_repeats=True).drop(S.SYNC_STAMP)
+    store_by_key(spark, resync.withColumn("source", F.lit("landing")), schema, pipeline.FACT_TABLE, S.KEY, gather=False)
     fold_extracts_into_facts(spark, tables.read_table(spark, data_dir, "engagement_csv"), schema, pipeline.FACT_TABLE)
-    tracker = E.latest_facts(tables.landing(spark, data_dir, "engagement_metrics_migrated")).drop(S.SYNC_STAMP)
+    tracker = E.latest_facts(tables.landing(spark, data_dir, "engagement_metrics_migrated"), few_repeats=True).drop(S.SYNC_STAMP)
     return merge_migrated(spark, tracker, schema, pipeline.FACT_TABLE)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidymart import schemas as S
 from tidymart.jobs.quality import engagement_name, near_duplicate_clusters
+from tidymart.operators.key_lists import KEY_HASHES, list_keys, rows_listed, with_hashes
 from tidymart.operators.materialize import materialize
 from tidymart.sources import publish as P
 from tidymart.sources.merge import merge_by_key, read_by_key
@@ -24,7 +25,9 @@ def merge_migrated(spark: SparkSession, candidates: DataFrame, schema: str, name
     """
     facts = read_by_key(spark, schema, name).withColumn("name", engagement_name())
     candidates = candidates.withColumn("name", engagement_name())
-    held = candidates.join(facts.select("name", F.col("source").alias("held_as")), "name", "left")
+    wanted = list_keys(with_hashes(candidates, S.KEY).select(*KEY_HASHES).distinct(), "candidate-keys")
+    same = rows_listed(facts.select(*S.KEY, "name", F.col("source").alias("held_as")), S.KEY, wanted).drop(*S.KEY)
+    held = candidates.join(materialize(same, "held-candidates"), "name", "left")
     fresh = materialize(held.where("held_as is null").drop("held_as"), "candidates")
 
     columns = S.CLEANED_COLUMNS
