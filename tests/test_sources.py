@@ -413,3 +413,33 @@ def test_seed_files_are_split_unless_a_field_holds_a_line_break(spark, scratch,
     schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("id", T.IntegerType())])
     assert seed.holds_line_breaks(spark, f"{scratch}/seed.csv") == breaks
     assert {tuple(r) for r in seed.read_seed(spark, f"{scratch}/seed.csv", schema).collect()} == {(text.replace('""', '"'), 1), ("x", 2)}
+
+
+# Fields made up for the test: line breaks, quotes and empty values in every place.
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("slice_lines", [1, 3, 1000])
+def test_records_with_line_breaks_are_put_together_by_many_tasks(spark, scratch, monkeypatch, end, slice_lines):
+    from tidymart.sources import csv_files
+    monkeypatch.setattr(csv_files, "SLICE", slice_lines)
+    texts = ['"two\nlines"', '"a ""quoted"" word"', '', '""', '"\n"', '"""\n\n"""', 'plain', '"x,\ny"', '"kept\r\nbreak"', ' spaced ']
+    rows = [f"{n},{one},{other}" for n, (one, other) in enumerate((a, b) for a in texts for b in texts)]
+    path = f"{scratch}/seed.csv"
+    with open(path, "w", newline="") as f:
+        f.write(end.join(["id,one,other", *rows[:50], "", *rows[50:]]) + end)
+    names = ["id", "one", "other"]
+    whole = csv_files.read_csv(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in names]), multi_line=True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        split = csv_files.read_csv_text(spark, path, names, multi_line=True)
+        assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str) and split.count() == 100
+        assert csv_files.read_records(spark, path).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("row", ['1,12" pipe', '1,"never closed'])
+def test_records_with_stray_quotes_are_left_to_the_reader(spark, scratch, row):
+    from tidymart.sources import csv_files
+    _write(scratch, "stray.csv", ["id,name", row])
+    assert csv_files.read_records(spark, f"{scratch}/stray.csv") is None
+    assert csv_files.read_csv_text(spark, f"{scratch}/stray.csv", ["id", "name"], multi_line=True).count() == 1

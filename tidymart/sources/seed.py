@@ -37,8 +37,8 @@ def read_seed(spark: SparkSession, path: str, schema: T.StructType, uuid_columns
     """The seed file at ``path`` with ``schema``'s columns, order and types.
 
     ``uuid_columns`` must hold UUIDs and come out lower-case hyphenated. A declared column the
-    header lacks is an error; header columns not declared are ignored. The file is read by many tasks
-    unless a field holds a line break, which is looked up first when ``multi_line`` isn't given.
+    header lacks is an error; header columns not declared are ignored. The file is read by many tasks.
+    If a field holds a line break, which is looked up first when ``multi_line`` isn't given, records are put together from lines.
     """
     if multi_line is None:
         multi_line = holds_line_breaks(spark, path)
