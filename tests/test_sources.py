@@ -443,3 +443,15 @@ def test_records_with_stray_quotes_are_left_to_the_reader(spark, scratch, row):
     _write(scratch, "stray.csv", ["id,name", row])
     assert csv_files.read_records(spark, f"{scratch}/stray.csv") is None
     assert csv_files.read_csv_text(spark, f"{scratch}/stray.csv", ["id", "name"], multi_line=True).count() == 1
+
+
+def test_the_project_seed_is_read_by_many_tasks_despite_line_breaks(spark, scratch):
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("id", T.IntegerType())])
+    _write(scratch, "seed.csv", ["id,name", *[f'{n},"two\nlines"' if n % 5 == 0 else f"{n},one line" for n in range(200)]])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        read = seed.read_seed(spark, f"{scratch}/seed.csv", schema)
+        assert read.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, read.collect()), key=lambda r: r[1]) == [("one line" if n % 5 else "two\nlines", n) for n in range(200)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
